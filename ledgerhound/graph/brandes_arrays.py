@@ -1,0 +1,131 @@
+"""Shortest-path dependencies when the edges are few enough to broadcast.
+
+Spark deals the sources out to tasks and adds up their results. A task searches from several
+sources at once, in flat arrays where vertex ``v`` of search ``i`` is cell ``i * n + v``.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerhound.distributed.scratch import checkpointed
+from ledgerhound.graph.indexed import IndexedGraph
+
+# Tasks receive this code with their closure, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A distance in cents that no path may reach. Twice this still fits in 64 bits.
+UNREACHABLE = 2**61
+_EDGES_PER_BATCH = 2**19
+
+
+def _slots(starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from ``starts[row]`` up to ``starts[row + 1]``, and their number per row."""
+    counts = starts[rows + 1] - starts[rows]
+    shifts = starts[rows] - (np.cumsum(counts) - counts)
+    return np.repeat(shifts, counts) + np.arange(counts.sum()), counts
+
+
+def _row_starts(sorted_rows: np.ndarray, row_count: int) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(np.bincount(sorted_rows, minlength=row_count))))
+
+
+def _distinct(cells: np.ndarray, workspace: np.ndarray) -> np.ndarray:
+    positions = np.arange(len(cells))
+    workspace[cells] = positions
+    return cells[workspace[cells] == positions]
+
+
+class _Edges:
+    """Edges sorted by their tail."""
+
+    def __init__(self, tails: np.ndarray, heads: np.ndarray, cents: np.ndarray, vertex_count: int):
+        order = np.argsort(tails, kind="stable")
+        self.tails, self.heads, self.cents = tails[order], heads[order], cents[order]
+        self.vertex_count = vertex_count
+        self.starts = _row_starts(self.tails, vertex_count)
+
+    def distances(self, sources: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+        """One row of distances per source, improving on ``known`` routes if there are any."""
+        n = self.vertex_count
+        best = np.full(len(sources) * n, UNREACHABLE) if known is None else known.ravel()
+        workspace = np.empty_like(best)
+        frontier = np.arange(len(sources)) * n + sources
+        best[frontier] = 0
+        while len(frontier):
+            vertices = frontier % n
+            edges, counts = _slots(self.starts, vertices)
+            cells = np.repeat(frontier - vertices, counts) + self.heads[edges]
+            offers = np.repeat(best[frontier], counts) + self.cents[edges]
+            shorter = np.flatnonzero(offers < best[cells])
+            np.minimum.at(best, cells[shorter], offers[shorter])
+            frontier = _distinct(cells[shorter], workspace)
+        return best.reshape(-1, n)
+
+    def dependencies(self, sources: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """Each vertex's share in the shortest paths from the sources to all other vertices."""
+        n, size = self.vertex_count, distances.size
+        gaps = distances.take(self.heads, axis=1) - distances.take(self.tails, axis=1)
+        search, edges = np.divmod(np.flatnonzero(gaps == self.cents), len(self.cents))
+        tails, heads = search * n + self.tails[edges], search * n + self.heads[edges]
+        starts, waiting = _row_starts(tails, size), np.bincount(heads, minlength=size)
+
+        roots = frontier = np.arange(len(sources)) * n + sources
+        paths, workspace, layers = np.zeros(size), np.empty_like(waiting), []
+        paths[roots] = 1
+        while len(frontier):
+            layer, _ = _slots(starts, frontier)
+            before, after = tails[layer], heads[layer]
+            np.add.at(paths, after, paths[before])
+            np.subtract.at(waiting, after, 1)
+            frontier = _distinct(after[waiting[after] == 0], workspace)
+            layers.append((before, after))
+
+        shares = np.zeros(size)
+        for before, after in reversed(layers):
+            np.add.at(shares, before, paths[before] / paths[after] * (1 + shares[after]))
+        shares[roots] = 0
+        return shares.reshape(-1, n).sum(axis=0)
+
+
+def _summed_dependencies(edges: _Edges, sources: np.ndarray) -> np.ndarray:
+    # Most shortest paths run through a hub of small payments. Every search starts from the
+    # routes through that hub and explores only where it can beat them.
+    n = edges.vertex_count
+    hub = np.bincount(edges.tails, 1 / edges.cents, n).argmax(keepdims=True)
+    from_hub = edges.distances(hub)
+    to_hub = _Edges(edges.heads, edges.tails, edges.cents, n).distances(hub)[0]
+
+    total = np.zeros(n)
+    batch_size = max(1, _EDGES_PER_BATCH // (len(edges.cents) + n))
+    for first in range(0, len(sources), batch_size):
+        batch = sources[first : first + batch_size]
+        via_hub = np.minimum(to_hub[batch, None] + from_hub, UNREACHABLE)
+        total += edges.dependencies(batch, edges.distances(batch, via_hub))
+    return total
+
+
+def dependencies(graph: IndexedGraph, sources: DataFrame) -> DataFrame:
+    """Each vertex's ``dependency`` summed over the sources. The caller checks the graph's size."""
+    context, vertex_count = sources.sparkSession.sparkContext, graph.vertex_count
+    flows = graph.flows.selectExpr("src", "dst", "bigint(weight * 100)").toArrow()
+    shared = context.broadcast([column.to_numpy() for column in flows.columns])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = _Edges(*shared.value, vertex_count)
+        for batch in batches:
+            total = _summed_dependencies(edges, batch.column("id").to_numpy())
+            passed = np.flatnonzero(total)
+            yield pa.record_batch({"id": passed, "dependency": total[passed]})
+
+    dealt = sources.select("id").repartition(context.defaultParallelism, "id")
+    partial = dealt.mapInArrow(search, "id bigint, dependency double")
+    try:
+        return checkpointed(partial.groupBy("id").agg(F.sum("dependency").alias("dependency")))
+    finally:
+        shared.unpersist()
