@@ -32,16 +32,16 @@ def _earlier_slices() -> WindowSpec:
 
 
 def running_totals(rows: DataFrame, order: Order, values: Mapping[str, Column]) -> DataFrame:
-    """Add running sums over all rows in the given order, skipping nulls.
+    """Add running sums over all rows in the given order, counting nulls as 0.
 
     Each name in ``values`` becomes two columns: ``name``, the sum up to and including the
-    row (0 before the first value), and ``name_overall``, the sum of all rows.
+    row, and ``name_overall``, the sum of all rows.
     """
     sliced = _sliced(rows, order)
     all_slices = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summaries = (
         sliced.groupBy("_slice")
-        .agg(*[F.sum(value).alias(name) for name, value in values.items()])
+        .agg(*[F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in values.items()])
         .select(
             "_slice",
             F.struct(*[F.sum(n).over(_earlier_slices()).alias(n) for n in values]).alias("_before"),

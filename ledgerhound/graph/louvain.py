@@ -1,11 +1,12 @@
 """Communities of the undirected, unweighted graph by the Louvain method (Blondel et al., 2008).
 
-Merging the best pair of communities, one pair at a time, is sequential. Louvain reaches the
-same modularity or more in a few dozen parallel steps: vertices move to the neighbouring
+Merging the best pair of communities, one pair at a time, is sequential. Louvain reaches about
+the same modularity in a few dozen parallel steps: vertices move to the neighbouring
 community that suits them best, communities are contracted to vertices, and both are repeated.
 Seeded hashes make every choice, and sums are exact, so the result is repeatable.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -23,11 +24,17 @@ from ledgerhound.graph.indexed import IndexedGraph
 # Vertices that all move at once chase each other, so only this share moves in a step.
 MOVING_SHARE = 0.7
 SMALLEST_MOVING_SHARE = 0.1
-STEPS_PER_LEVEL = 12
-ATTEMPTS_PER_LEVEL = 60
+STEPS_PER_LEVEL = 8
+ATTEMPTS_PER_LEVEL = 20
 # A level ends, or is not begun, when all wanted moves together promise less modularity than this.
-GAIN_TO_CONTINUE = 0.01
-GAIN_TO_BEGIN = 0.002
+GAIN_TO_CONTINUE = 0.02
+GAIN_TO_BEGIN = 0.004
+# Luck evens out on a large graph but not on a small one. That is solved in as many independent
+# copies as fit in this many links, all in the same steps, and the best result is kept.
+TRIAL_VOLUME = 16_000
+MOST_TRIALS = 32
+
+_EXACT_SUM = "double(sum(CAST({} AS DECIMAL(28, 9))))"
 
 
 @dataclass(frozen=True)
@@ -60,43 +67,32 @@ def _assess(adjacency: Adjacency, members: DataFrame, volume: int, seed: int) ->
         F.expr("2 * (max(fit) - max(fit) FILTER (WHERE own)) AS gain"),
         F.expr(f"max(weight - degree / {volume} * total) FILTER (WHERE own) AS surplus"),
     )
-    choices, sums = measured(
-        stored,
-        choices,
-        surplus=F.expr("double(sum(CAST(surplus AS DECIMAL(28, 9))))"),
-        gain=F.expr("double(sum(CAST(gain AS DECIMAL(28, 9))))"),
-    )
-    return _Partition(choices, sums["surplus"] / volume, sums["gain"] / volume)
+    sums = {name: F.expr(_EXACT_SUM.format(name)) for name in ("surplus", "gain", "degree")}
+    choices, total = measured(stored, choices, **sums)
+    return _Partition(choices, total["surplus"] / total["degree"], total["gain"] / total["degree"])
 
 
-def _after_moves(choices: DataFrame, share: float, seed: int) -> DataFrame:
-    moves = f"pmod(xxhash64(id, {seed}), 1000) < {share * 1000}"
-    members = choices.selectExpr("id", "degree", f"IF({moves}, best, community) AS community")
+def _with_community_degree(members: DataFrame) -> DataFrame:
     totals = members.groupBy("community").agg(F.expr("sum(degree) AS community_degree"))
     return skew_join(members.drop("degree"), totals, "community")
 
 
-def _move_vertices(links: DataFrame, volume: int, seed: int) -> DataFrame | None:
-    """Improve on one community per vertex; ``None`` if that cannot be done."""
-    alone = links.where("src = dst").selectExpr(
-        "dst AS id", "dst AS community", "dst_degree AS community_degree"
-    )
-    with Adjacency(links) as adjacency:
-        first = best = _assess(adjacency, alone, volume, seed)
-        if first.promised_gain < GAIN_TO_BEGIN:
-            return None
-        share = MOVING_SHARE
-        for step in range(1, ATTEMPTS_PER_LEVEL + 1):
-            members = _after_moves(best.choices, share, seed + step)
-            attempt = _assess(adjacency, members, volume, seed + step)
-            if attempt.modularity > best.modularity + 1e-8:
-                best = attempt
-            else:
-                share = max(share * MOVING_SHARE, SMALLEST_MOVING_SHARE)
-            settled = best.promised_gain < GAIN_TO_CONTINUE or step >= STEPS_PER_LEVEL
-            if settled and best is not first:
-                return best.choices.select("id", "community")
-    return None
+def _improved(adjacency: Adjacency, start: _Partition, volume: int, seed: int) -> _Partition:
+    """Move vertices for as long as it pays; returns ``start`` itself if it never does."""
+    if start.promised_gain < GAIN_TO_BEGIN and start.modularity > -GAIN_TO_BEGIN:
+        return start
+    best, share = start, MOVING_SHARE
+    for step in range(1, ATTEMPTS_PER_LEVEL + 1):
+        moves = f"pmod(xxhash64(id, {seed + step}), 1000) < {share * 1000}"
+        members = best.choices.selectExpr("id", "degree", f"IF({moves}, best, community) AS community")
+        attempt = _assess(adjacency, _with_community_degree(members), volume, seed + step)
+        if attempt.modularity > best.modularity + 1e-8:
+            best = attempt
+        else:
+            share = max(share * MOVING_SHARE, SMALLEST_MOVING_SHARE)
+        if best is not start and (best.promised_gain < GAIN_TO_CONTINUE or step >= STEPS_PER_LEVEL):
+            break
+    return best
 
 
 def _level_links(pairs: DataFrame) -> DataFrame:
@@ -115,20 +111,43 @@ def _with_communities(links: DataFrame, members: DataFrame) -> DataFrame:
     return links
 
 
-def _louvain(pairs: DataFrame, members: DataFrame, volume: int, seed: int) -> DataFrame:
-    """Coarsen ``members`` (``id, community``), where ``pairs`` link their communities."""
-    for level in count():
-        links = _level_links(pairs)
-        merged = _move_vertices(links, volume, seed + level * (ATTEMPTS_PER_LEVEL + 1))
-        if merged is None:
-            return members
-        parents = merged.selectExpr("id AS community", "community AS parent")
-        members = skew_join(members, parents, "community").selectExpr("id", "parent AS community")
-        pairs = (
-            _with_communities(links, merged)
-            .groupBy(F.expr("src_community AS src"), F.expr("dst_community AS dst"))
-            .agg(F.expr("sum(weight) AS weight"))
-        )
+def _coarsened(links: DataFrame, volume: int, seeds: Iterator[int]) -> DataFrame:
+    """Each vertex's ``id, degree, community`` after moving and contracting level upon level."""
+    vertices = links.where("src = dst").selectExpr("dst AS id", "dst_degree AS degree")
+    alone = vertices.selectExpr("id", "id AS community", "degree AS community_degree")
+    with Adjacency(links) as adjacency:
+        start = _assess(adjacency, alone, volume, next(seeds))
+        found = _improved(adjacency, start, volume, next(seeds))
+    members = found.choices.select("id", "degree", "community")
+    if found is start:
+        return members
+    contracted = (
+        _with_communities(links, members)
+        .groupBy(F.expr("src_community AS src"), F.expr("dst_community AS dst"))
+        .agg(F.expr("sum(weight) AS weight"))
+    )
+    parents = _coarsened(_level_links(contracted), volume, seeds)
+    parents = parents.selectExpr("id AS community", "community AS parent")
+    return skew_join(members, parents, "community").selectExpr("id", "degree", "parent AS community")
+
+
+def _louvain(links: DataFrame, volume: int, seed: int) -> DataFrame:
+    """Each vertex's ``id, community``, for links given in both directions."""
+    trials = max(1, min(MOST_TRIALS, TRIAL_VOLUME // volume))
+    copies = links.selectExpr("*", f"explode(sequence(0, {trials - 1})) AS trial").selectExpr(
+        f"src * {trials} + trial AS src", f"dst * {trials} + trial AS dst", "1L AS weight"
+    )
+    links, seeds = _level_links(copies), count(seed * 2**20, ATTEMPTS_PER_LEVEL + 1)
+    members = _with_community_degree(stored(_coarsened(links, volume, seeds)))
+    # Contraction ties vertices together for good, so in the end each may move once more.
+    with Adjacency(links) as adjacency:
+        coarse = _assess(adjacency, members, volume, next(seeds))
+        choices = _improved(adjacency, coarse, volume, next(seeds)).choices
+    if trials > 1:
+        results = choices.groupBy(F.col("id") % trials).agg(F.expr(_EXACT_SUM.format("surplus")))
+        _, winner = max((surplus, trial) for trial, surplus in results.collect())
+        choices = choices.where(F.col("id") % trials == winner)
+    return choices.selectExpr(f"id DIV {trials} AS id", "community")
 
 
 def communities(graph: IndexedGraph, seed: int = 0) -> DataFrame:
@@ -137,10 +156,9 @@ def communities(graph: IndexedGraph, seed: int = 0) -> DataFrame:
     Communities are numbered from 0 by falling size, then by their smallest vertex.
     """
     links, size = measured(checkpointed, both_directions(graph.edges), volume=F.count("*"))
-    members = graph.vertices.selectExpr("id", "id AS community")
-    if size["volume"]:
-        pairs = links.selectExpr("src", "dst", "1L AS weight")
-        members = stored(_louvain(pairs, members, size["volume"], seed))
+    if not size["volume"]:
+        return graph.vertices.selectExpr("id", "id AS community_id", "1L AS community_size")
+    members = _louvain(links, size["volume"], seed)
 
     # A community falls apart when the vertex that held it together moves away. Its pieces
     # become communities of their own, which can only raise the modularity.

@@ -91,7 +91,8 @@ def _is_trip(path: Column, rules: TripRules) -> Column:
         return leg.isNull() | (in_time & leg["amount"].between(sent * rules.min_share, sent))
 
     each_follows = F.array_min(F.zip_with(path, F.slice(path, 2, _MOST_LEGS), follows))
-    return each_follows & (F.size(F.array_distinct(path["account_from"])) == F.size(path))
+    distinct_senders = F.size(F.array_distinct(path["account_from"])) == F.size(path)
+    return (sent >= rules.min_amount) & each_follows & distinct_senders
 
 
 def round_trips(transfers: DataFrame, rules: TripRules = TripRules()) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerhound.distributed.scratch import checkpointed, scratch_path
 from ledgerhound.operators import ingest, quality
 from ledgerhound.plans import backfill, loading
 from ledgerhound.sources.dataset import load, table_path, working_copy
-from ledgerhound.sources.feeds import read_feed_lines
+from ledgerhound.sources.feeds import read_payloads
 from ledgerhound.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ def export_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after being exported as JSON, read back and validated."""
     source = table_path(data_dir, "transfers")
     folder = loading.export_ledger(spark, source, scratch_path(spark, "export"))
-    return ingest.require_valid(ingest.conform_lines(read_feed_lines(spark, folder)))
+    return ingest.require_valid(ingest.conform_lines(read_payloads(spark, folder)))
 
 
 def conform_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

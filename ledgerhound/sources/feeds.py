@@ -3,10 +3,12 @@
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
+from ledgerhound.distributed.joins import fits_broadcast
+from ledgerhound.distributed.scratch import checkpointed
 from ledgerhound.functions.records import FEED_KEYS
 
 RECORDS_PER_ARRAY = 20_000
@@ -41,22 +43,31 @@ def read_feed_archive(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(schemas.FEED_FILES).parquet(location)
 
 
+def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in a folder as ``payload``, which is null unless it is UTF-8."""
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    return lines.select(F.try_validate_utf8("value").alias("payload"))
+
+
 def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of JSON Lines files as ``line_id, received_at, payload``.
 
-    Large files are split among tasks. ``line_id`` sorts by file and then by place in the file.
+    ``line_id`` is the file's path and the line's number. Large files are split among tasks, so
+    a first pass counts the lines of each split.
     """
-    place = F.format_string(
-        "%s#%019d-%019d",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id(),
-    )
-    return spark.read.text(folder, recursiveFileLookup=True).select(
-        place.alias("line_id"),
+    lines = read_payloads(spark, folder).select(
+        "payload",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
         _in_utc("_metadata.file_modification_time").alias("received_at"),
-        F.try_validate_utf8("value").alias("payload"),
+        F.monotonically_increasing_id().alias("serial"),
     )
+    splits = lines.groupBy("file", "split").agg(F.expr("count(*) AS lines"), F.expr("max(serial) AS last"))
+    shift = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("last")
+    shifts = checkpointed(splits.select("file", "split", shift.alias("shift")))
+    line_id = F.format_string("%s:%012d", "file", F.col("serial") + F.col("shift"))
+    numbered = lines.join(F.broadcast(shifts) if fits_broadcast(shifts) else shifts, ["file", "split"])
+    return numbered.select(line_id.alias("line_id"), "received_at", "payload")
 
 
 def _record_text() -> Column:

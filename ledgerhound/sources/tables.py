@@ -34,12 +34,10 @@ class Table(Output):
         """The rows in some of the table's folders."""
         if not folders:
             return no_rows(self.spark, self.schema)
+        # The first folder may come from another tool and be partitioned, unlike those added since.
         reader = self.spark.read.schema(self.schema)
-        if self.location in folders and len(folders) > 1:
-            # Files written by another tool may be partitioned, unlike the folders added since.
-            added = [folder for folder in folders if folder != self.location]
-            return reader.parquet(self.location).unionByName(reader.parquet(*added))
-        return reader.parquet(*folders)
+        first = reader.parquet(folders[0]).select(*self.columns)
+        return first.unionByName(reader.parquet(*folders[1:])) if folders[1:] else first
 
     def write_folder(self, rows: DataFrame) -> str:
         """Write rows to a new folder of the table without publishing it."""
