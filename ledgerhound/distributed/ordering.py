@@ -18,12 +18,18 @@ type Order = Sequence[Column | str]
 
 
 def _sliced(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's ``_slice`` and a ``_place`` that rises by 1 within a slice."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    return checkpointed(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    return checkpointed(
+        in_order.selectExpr(
+            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"
+        )
+    )
 
 
-def _up_to_row(order: Order) -> WindowSpec:
-    within = Window.partitionBy("_slice").orderBy(*order)
+def _up_to_row(*keys: str) -> WindowSpec:
+    within = Window.partitionBy(*keys, "_slice").orderBy("_place")
     return within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -37,44 +43,53 @@ def running_totals(rows: DataFrame, order: Order, values: Mapping[str, Column])
     Each name in ``values`` becomes two columns: ``name``, the sum up to and including the
     row, and ``name_overall``, the sum of all rows.
     """
-    sliced = _sliced(rows, order)
+    zero = F.lit(0)
+    sliced = _sliced(rows, order).withColumns({n: F.coalesce(v, zero) for n, v in values.items()})
     all_slices = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier, so_far = _earlier_slices(), _up_to_row()
     summaries = (
         sliced.groupBy("_slice")
-        .agg(*[F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in values.items()])
+        .agg(*[F.sum(name).alias(name) for name in values])
         .select(
             "_slice",
-            F.struct(*[F.sum(n).over(_earlier_slices()).alias(n) for n in values]).alias("_before"),
+            F.struct(*[F.sum(name).over(earlier).alias(name) for name in values]).alias("_before"),
             *[F.sum(name).over(all_slices).alias(f"{name}_overall") for name in values],
         )
     )
-    totals = {
-        name: F.coalesce(F.sum(value).over(_up_to_row(order)), F.lit(0))
-        + F.coalesce(f"_before.{name}", F.lit(0))
-        for name, value in values.items()
-    }
+    totals = {n: F.sum(n).over(so_far) + F.coalesce(f"_before.{n}", zero) for n in values}
     joined = sliced.join(F.broadcast(summaries), "_slice")
-    return joined.withColumns(totals).drop("_slice", "_before")
+    return joined.withColumns(totals).drop("_slice", "_place", "_before")
 
 
-def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 0 without gaps, in the given order."""
-    counted = running_totals(rows, order, {name: F.lit(1)})
-    return counted.select(*rows.columns, (F.col(name) - 1).alias(name))
+def numbered(rows: DataFrame, order: Order, name: str, first: int = 0) -> DataFrame:
+    """Number all rows without gaps, in the given order."""
+    sliced = _sliced(rows, order)
+    shifts = (
+        sliced.groupBy("_slice")
+        .agg(F.expr("count(*) AS size"), F.expr("max(_place) + 1 AS end"))
+        .selectExpr("_slice", "sum(size) OVER (ORDER BY _slice) - end AS _shift")
+    )
+    joined = sliced.join(F.broadcast(shifts), "_slice")
+    return joined.select(*rows.columns, F.expr(f"_place + _shift + {first}").alias(name))
 
 
-def carry_forward(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the last non-null value up to each row, in ascending order of the named columns."""
-    sliced = _sliced(rows, order)
-    position = F.when(value.isNotNull(), F.struct(*order))
+def carry_forward(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
+) -> DataFrame:
+    """Add the last non-null value up to each row, among the rows with the same keys."""
+    sliced = _sliced(rows, [*keys, *order]).withColumn(name, value)
+    key, place = F.struct(*keys), F.when(F.col(name).isNotNull(), F.col("_place"))
     summaries = (
         sliced.groupBy("_slice")
-        .agg(F.max_by(value, position).alias("_last"))
+        .agg(F.max_by(F.struct(key.alias("key"), name), place).alias("_last"))
         .select("_slice", F.last("_last", True).over(_earlier_slices()).alias("_before"))
     )
-    latest = F.coalesce(F.last(value, True).over(_up_to_row(order)), "_before")
-    joined = sliced.join(F.broadcast(summaries), "_slice")
-    return joined.withColumn(name, latest).drop("_slice", "_before")
+    inherited = F.when(F.col("_before.key") == key, F.col(f"_before.{name}"))
+    return (
+        sliced.withColumn(name, F.last(name, True).over(_up_to_row(*keys)))
+        .join(F.broadcast(summaries), "_slice")
+        .select(*rows.columns, F.coalesce(name, inherited).alias(name))
+    )
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:

@@ -5,17 +5,22 @@ the solution, so the iteration leaves it out and normalises once at the end. No
 global sum, and several steps run as one Spark job with one shuffle each.
 """
 
+from collections import deque
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.distributed.joins import skew_join
-from ledgerhound.distributed.scratch import checkpointed, measured
+from ledgerhound.distributed.scratch import checkpointed, measured, stored
 from ledgerhound.graph.adjacency import Adjacency
 from ledgerhound.graph.indexed import IndexedGraph
 from ledgerhound.rules import HIGH
 
 DAMPING = 0.85
-STEPS_PER_JOB = 8
+STEPS_PER_JOB = 6
+# The ranks are extrapolated over two jobs, first after this many steps and then periodically.
+FIRST_EXTRAPOLATION = 24
+EXTRAPOLATION_PERIOD = 36
 
 # Ranks below this fraction of one restart need not settle relative to their own size.
 _NEGLIGIBLE = 1e-15
@@ -34,6 +39,19 @@ def _transitions(graph: IndexedGraph, restarts: DataFrame, damping: float) -> Da
     return checkpointed(loops.union(moves))
 
 
+def _extrapolated(ranks: DataFrame, earlier: DataFrame, damping: float) -> DataFrame:
+    """Skip the slowest part of the convergence (power extrapolation, Haveliwala et al., 2003).
+
+    The error left in closed groups shrinks by exactly the damping factor per step, so two
+    iterates tell what remains of it. That is stable only if most of it went in between.
+    """
+    left = damping ** (2 * STEPS_PER_JOB)
+    if left > 0.25:
+        return ranks
+    both = ranks.join(earlier.selectExpr("id", "rank AS earlier"), "id")
+    return both.selectExpr("id", f"greatest(0, (rank - {left}D * earlier) / {1 - left}D) AS rank")
+
+
 def _stationary(
     graph: IndexedGraph, restarts: DataFrame, damping: float, tolerance: float, max_steps: int
 ) -> DataFrame:
@@ -41,18 +59,22 @@ def _stationary(
     receiver = F.col("dst").alias("id")
     received = F.expr("sum(share * rank + restart) AS rank")
     previous = F.expr("sum(IF(src = dst, rank, 0)) AS previous")
-    growth = F.expr(f"coalesce(max((rank - previous) / greatest(rank, {_NEGLIGIBLE})), 0)")
+    change = F.expr(f"coalesce(max(abs(rank - previous) / greatest(rank, {_NEGLIGIBLE})), 0)")
 
     ranks = restarts.selectExpr("id", "restart AS rank")
+    history = deque(maxlen=3)
     size = graph.edge_count + graph.vertex_count
     with Adjacency(_transitions(graph, restarts, damping), size) as adjacency:
         for done in range(0, max_steps, STEPS_PER_JOB):
             for _ in range(min(STEPS_PER_JOB, max_steps - done)):
                 ranks = adjacency.follow(ranks).groupBy(receiver).agg(received, previous)
-            ranks, seen = measured(checkpointed, ranks, growth=growth, total=F.sum("rank"))
-            # The growth still to come is a geometric series in the damping factor.
-            if seen["growth"] * damping / (1 - damping) <= tolerance:
+            ranks, seen = measured(checkpointed, ranks, change=change, total=F.sum("rank"))
+            # The change still to come is a geometric series in the damping factor.
+            if seen["change"] * damping / (1 - damping) <= tolerance:
                 return ranks.select("id", (F.col("rank") / (seen["total"] or 1.0)).alias("rank"))
+            history.append(ranks)
+            if (done + STEPS_PER_JOB) % EXTRAPOLATION_PERIOD == FIRST_EXTRAPOLATION:
+                ranks = stored(_extrapolated(ranks, history[0], damping))
     raise NotConverged(f"The ranks did not settle to {tolerance} within {max_steps} steps")
 
 

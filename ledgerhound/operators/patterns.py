@@ -3,11 +3,13 @@
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhound.distributed.joins import rows_matching
 from ledgerhound.distributed.ordering import carry_forward, running_totals
-from ledgerhound.functions.conditions import between_accounts, has_sender, in_band
+from ledgerhound.distributed.scratch import checkpointed
+from ledgerhound.functions.conditions import between_accounts, in_band
 from ledgerhound.functions.times import day_of, interval
 from ledgerhound.operators.scoring import sender_days, sender_totals
 from ledgerhound.rules import DEFAULT_RULES, Rules
@@ -32,41 +34,58 @@ def smurfing_collectors(
     )
 
 
-def rolling_velocity_alerts(
-    transfers: DataFrame, window: timedelta = timedelta(hours=24), rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Senders with too many transfers in any sliding window, with their first fullest window.
+def _days_near_peak(transfers: DataFrame, rules: Rules) -> DataFrame:
+    """The sender-days that can be part of an alerting sender's fullest 24 hours.
 
-    Each transfer enters its sender's window and later leaves it. Entries and exits cancel out
-    by the end of every sender, so one running sum over all senders gives the content of each
-    window, and a busy sender can be spread over many tasks.
+    Those hours hold at least the sender's busiest day and at most two adjacent days.
     """
-    dated = transfers.where(has_sender() & F.col("ts").isNotNull())
-    step, ts = F.col("step"), F.col("ts")
-    events = (
-        dated.select("account_from", "ts", "amount", F.hash("txn_id").alias("tie"))
-        .withColumn("step", F.explode(F.lit([1, -1])))
-        .withColumn("ts", F.when(step > 0, ts).otherwise(ts + interval(window)))
+    sender = Window.partitionBy("account")
+    by_day, count = sender.orderBy(F.unix_date("txn_date")), F.sum("dated_count")
+    with_neighbour = F.greatest(
+        count.over(by_day.rangeBetween(-1, 0)), count.over(by_day.rangeBetween(0, 1))
+    )
+    days = sender_days(transfers, rules).select(
+        "account",
+        "txn_date",
+        with_neighbour.alias("most"),
+        F.max("dated_count").over(sender).alias("max_daily"),
     )
-    windows = running_totals(
-        events,
-        ["account_from", "ts", "step", "tie"],
-        {
-            "held": step,
-            "held_amounts": F.expr("IF(amount IS NULL, 0, step)"),
-            "held_sum": F.expr("IF(step > 0, amount, -amount)"),
-        },
+    return days.where(F.expr("most >= max_daily") & (F.col("most") > rules.max_per_day))
+
+
+def rolling_velocity_alerts(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Senders with too many transfers in any 24 hours, with their first fullest window.
+
+    Each transfer enters its sender's window and leaves it a day later. Entries and exits cancel
+    out by the end of every sender, so one running sum over all senders gives the content of
+    each window, and a busy sender can be spread over many tasks.
+    """
+    dated = transfers.where(F.col("ts").isNotNull())
+    days = checkpointed(_days_near_peak(dated, rules))
+    keyed = dated.withColumns({"account": F.col("account_from"), "txn_date": day_of("ts")})
+    near_peak = rows_matching(keyed, days, ["account", "txn_date"])
+    events = checkpointed(near_peak.select("account", "ts", "amount")).selectExpr(
+        "account",
+        "amount",
+        "monotonically_increasing_id() AS tie",
+        "stack(2, ts, 1, ts + INTERVAL 24 HOURS, -1) AS (ts, step)",
     )
+    held = {
+        "peak_count": F.col("step"),
+        "amounts": F.expr("IF(amount IS NULL, 0, step)"),
+        "total": F.expr("IF(step > 0, amount, -amount)"),
+    }
     peaks = (
-        windows.where((step > 0) & (F.col("held") > rules.max_per_day))
-        .groupBy(F.col("account_from").alias("account"))
-        .agg(F.min(F.struct(-F.col("held"), "ts", "held", "held_amounts", "held_sum")).alias("peak"))
+        running_totals(events, ["account", "ts", "step", "tie"], held)
+        .where((F.col("step") > 0) & (F.col("peak_count") > rules.max_per_day))
+        .groupBy("account")
+        .agg(F.min(F.struct(-F.col("peak_count"), "ts", *held)).alias("peak"))
     )
-    return peaks.join(sender_totals(sender_days(dated, rules)), "account").select(
+    return peaks.join(days.select("account", "max_daily").distinct(), "account").select(
         F.col("account").alias("account_from"),
-        F.col("peak.held").alias("peak_count"),
+        "peak.peak_count",
         F.col("peak.ts").alias("window_end"),
-        F.expr("IF(peak.held_amounts > 0, peak.held_sum, NULL)").cast(TOTAL).alias("window_amount"),
+        F.expr("IF(peak.amounts > 0, peak.total, NULL)").cast(TOTAL).alias("window_amount"),
         (F.col("max_daily") <= rules.max_per_day).alias("missed_by_daily_rule"),
     )
 
@@ -89,12 +108,11 @@ def pass_through_transfers(
         "txn_id",
         "amount",
     )
-    receipt = F.when(F.col("incoming"), F.struct("account", "currency", "txn_id", "ts", "amount"))
-    order = ["account", "currency", "ts", "incoming", "txn_id"]
-    received = F.col("receipt.amount")
+    receipt = F.when(F.col("incoming"), F.struct("txn_id", "ts", "amount"))
+    order, received = ["ts", "incoming", "txn_id"], F.col("receipt.amount")
     return (
-        carry_forward(events, order, receipt, "receipt")
-        .where("NOT incoming AND account = receipt.account AND currency = receipt.currency")
+        carry_forward(events, ["account", "currency"], order, receipt, "receipt")
+        .where("NOT incoming")
         .where(F.col("ts") <= F.col("receipt.ts") + interval(within))
         .where(F.col("amount").between(received * min_share, received))
         .selectExpr(
