@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     They keep the caller's job group and scheduler pool. Results are returned in order, and an
     error is raised only after every job has ended.
     """
+    inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
     return [job.result() for job in running]

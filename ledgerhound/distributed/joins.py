@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.distributed.scratch import checkpointed, measured
+
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 24
 
@@ -31,10 +33,17 @@ def skew_join(
     )
 
 
-def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Measure whether flat rows are small enough to send to every executor."""
-    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_VALUE * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
+def _sized(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """Checkpoint rows and measure the bytes in some of their flat columns."""
+    row_bytes = F.octet_length(F.concat_ws("", *columns)) + _BYTES_PER_VALUE * len(columns)
+    rows, size = measured(checkpointed, rows, bytes=F.sum(row_bytes))
+    return rows, size["bytes"] or 0
+
+
+def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Compute rows once, and mark them for broadcast only if they measure small."""
+    rows, size = _sized(rows, rows.columns)
+    return F.broadcast(rows) if size <= limit_bytes else rows
 
 
 def rows_matching(
@@ -43,15 +52,16 @@ def rows_matching(
     on: str | Sequence[str],
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """The facts whose key occurs in ``wanted``, which is read twice.
+    """The facts whose key occurs in ``wanted``.
 
     If the keys measure small they are broadcast, and the facts are only scanned. Otherwise
     both sides are shuffled.
     """
-    keys = wanted.select(*_names(on))
-    if fits_broadcast(keys, limit_bytes):
-        return facts.join(F.broadcast(keys), _names(on), "left_semi")
-    return skew_join(facts, keys.distinct(), on, "left_semi")
+    names = _names(on)
+    keys, size = _sized(wanted.select(*names), names)
+    if size <= limit_bytes:
+        return facts.join(F.broadcast(keys), names, "left_semi")
+    return skew_join(facts, keys.distinct(), names, "left_semi")
 
 
 def rows_absent_from(
@@ -62,9 +72,10 @@ def rows_absent_from(
     An anti-join cannot broadcast the batch. So if the batch's keys measure small, they first
     narrow the history, which is then scanned but not shuffled.
     """
-    known, keys = history.select(key), batch.select(key)
-    if fits_broadcast(keys, limit_bytes):
-        known = known.join(F.broadcast(keys), key, "left_semi")
+    batch, size = _sized(batch, [key])
+    known = history.select(key)
+    if size <= limit_bytes:
+        known = known.join(F.broadcast(batch.select(key)), key, "left_semi")
     return batch.join(known, key, "left_anti")
 
 

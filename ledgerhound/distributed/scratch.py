@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgerhound.distributed.files import Files
 
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that the session names in ``spark.checkpoint.dir``.
@@ -39,27 +42,31 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table and read that.
+def stored(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a Parquet table and read that, by default in their own session.
 
     Unlike a checkpoint, the table is pruned by column and has its true size. The latter
     matters in loops that join a result with itself, which squares its estimated size.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = scratch_path(spark, "table")
+    _tables_in_scope.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`stored`, but read in the given session and removed after the block."""
-    path = scratch_path(spark, "table")
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stored` makes within the block, which must not outlive it."""
+    made: list[str] = []
+    outer = _tables_in_scope.set(made)
     try:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield
     finally:
-        Files(spark, path).remove(path)
+        _tables_in_scope.reset(outer)
+        files = Files(spark, scratch_root(spark))
+        for path in made:
+            files.remove(path)
 
 
 def measured[Result](

@@ -119,13 +119,15 @@ def dependencies(graph: IndexedGraph, sources: DataFrame) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = _Edges(*shared.value, vertex_count)
         for batch in batches:
-            total = _summed_dependencies(edges, batch.column("id").to_numpy())
-            passed = np.flatnonzero(total)
-            yield pa.record_batch({"id": passed, "dependency": total[passed]})
+            shares = _summed_dependencies(edges, batch.column("id").to_numpy())
+            passed = np.flatnonzero(shares)
+            yield pa.record_batch({"id": passed, "dependency": shares[passed]})
 
+    # A fixed order within tasks and an exact sum across them make the result repeatable.
     dealt = sources.select("id").repartition(context.defaultParallelism, "id")
-    partial = dealt.mapInArrow(search, "id bigint, dependency double")
+    total = F.expr("double(sum(CAST(dependency AS DECIMAL(38, 18)))) AS dependency")
+    partial = dealt.sortWithinPartitions("id").mapInArrow(search, "id bigint, dependency double")
     try:
-        return checkpointed(partial.groupBy("id").agg(F.sum("dependency").alias("dependency")))
+        return checkpointed(partial.groupBy("id").agg(total))
     finally:
         shared.unpersist()

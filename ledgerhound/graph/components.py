@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.distributed.joins import skew_join
-from ledgerhound.distributed.scratch import checkpointed, measured, stored
+from ledgerhound.distributed.scratch import checkpointed, stored
 from ledgerhound.graph.adjacency import Adjacency
 from ledgerhound.graph.build import both_directions
 from ledgerhound.graph.indexed import index_graph
+from ledgerhound.graph.pieces import solve_small_pieces
 from ledgerhound.graph.propagation import spread_minimum
 
 
@@ -78,23 +79,20 @@ def circular_flow_groups(edges: DataFrame) -> DataFrame:
 
     Members of a group share their smallest ancestor and their smallest descendant. Where these
     are the same vertex, its group is complete. Elsewhere, edges between vertices that disagree
-    lie on no cycle and are removed, and all remaining pieces are searched again together.
+    lie on no cycle and are removed. Pieces that are still large are searched again, together.
     """
     # Busy vertices come first, so that the largest group is found in the first pass.
     order = [F.least("in_degree", "out_degree").desc(), F.xxhash64("account"), "account"]
     graph = index_graph(edges, order)
     remaining, found = graph.edges.select("src", "dst"), []
-    while True:
+    while remaining is not None:
         relatives = _smallest_relatives(remaining)
         found.append(relatives.where("ancestor = descendant").selectExpr("id", "ancestor AS label"))
         undecided = relatives.where("ancestor <> descendant")
-        from_undecided = skew_join(remaining, undecided.withColumnRenamed("id", "src"), "src")
-        within_piece = skew_join(
-            from_undecided,
-            undecided.withColumnRenamed("id", "dst"),
-            ["dst", "ancestor", "descendant"],
-        )
-        remaining, left = measured(stored, within_piece.select("src", "dst"), edges=F.count("*"))
-        if not left["edges"]:
-            members = graph.vertices.join(reduce(DataFrame.union, found), "id")
-            return _named_groups(members.select("account", "label"))
+        pieces = undecided.select("id", F.array("ancestor", "descendant"))
+        from_undecided = skew_join(remaining, pieces.toDF("src", "piece"), "src")
+        within_piece = skew_join(from_undecided, pieces.toDF("dst", "piece"), ["dst", "piece"])
+        labels, remaining = solve_small_pieces(within_piece)
+        found.append(labels)
+    members = graph.vertices.join(reduce(DataFrame.union, found), "id")
+    return _named_groups(checkpointed(members.select("account", "label")))

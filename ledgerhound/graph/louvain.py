@@ -20,6 +20,7 @@ from ledgerhound.graph.adjacency import Adjacency
 from ledgerhound.graph.build import both_directions
 from ledgerhound.graph.components import smallest_reaching
 from ledgerhound.graph.indexed import IndexedGraph
+from ledgerhound.graph.pieces import solve_small_pieces
 
 # Vertices that all move at once chase each other, so only this share moves in a step.
 MOVING_SHARE = 0.7
@@ -163,8 +164,10 @@ def communities(graph: IndexedGraph, seed: int = 0) -> DataFrame:
     # A community falls apart when the vertex that held it together moves away. Its pieces
     # become communities of their own, which can only raise the modularity.
     inside = _with_communities(links, members).where("src_community = dst_community")
-    pieces = smallest_reaching(checkpointed(inside.select("src", "dst")), symmetric=True)
-    labels = members.join(pieces, "id", "left").selectExpr("id", "coalesce(value, id) AS smallest")
+    connected, large = solve_small_pieces(inside.withColumnRenamed("src_community", "piece"))
+    if large is not None:
+        connected = connected.union(smallest_reaching(large, symmetric=True))
+    labels = members.join(connected, "id", "left").selectExpr("id", "coalesce(label, id) AS smallest")
 
     sizes = labels.groupBy("smallest").agg(F.count("*").alias("community_size"))
     ranked = numbered(sizes, [F.desc("community_size"), "smallest"], "community_id")

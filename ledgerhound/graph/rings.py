@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhound.distributed.concurrency import side_by_side
 from ledgerhound.distributed.joins import skew_join
 from ledgerhound.distributed.scratch import stored
 from ledgerhound.functions.conditions import between_accounts, is_risky
@@ -40,6 +41,9 @@ class RingRules:
     min_layers: int = 3
 
 
+DEFAULT_RING_RULES = RingRules()
+
+
 def _relay_buckets(moves: DataFrame, rules: RingRules) -> DataFrame:
     """The ``account, currency, bucket`` of every fragment of a relaying episode."""
     keys = ["account", "currency"]
@@ -79,15 +83,15 @@ def _layered_relays(moves: DataFrame) -> DataFrame:
     """Each relay's ``ring_id`` and ``layer``, counted from 1 at those paid from outside."""
     links = moves.where("src_relays AND dst_relays").select("src", "dst")
     entries = moves.where("NOT src_relays").selectExpr("dst AS account").distinct()
-    return (
-        connected_groups(links)
-        .join(hops_from(links, entries), "account")
-        .selectExpr("account", "group_id AS ring_id", "hops + 1 AS layer")
+    groups, hops = side_by_side(
+        moves.sparkSession, lambda: connected_groups(links), lambda: hops_from(links, entries)
     )
+    placed = groups.join(hops, "account")
+    return placed.selectExpr("account", "group_id AS ring_id", "hops + 1 AS layer")
 
 
 def laundering_rings(
-    transfers: DataFrame, scores: DataFrame, rules: RingRules = RingRules()
+    transfers: DataFrame, scores: DataFrame, rules: RingRules = DEFAULT_RING_RULES
 ) -> DataFrame:
     """One row per ring, account and role (SOURCE, RELAY or EXIT).
 

@@ -47,11 +47,10 @@ def transfer_flag_model(
 
     hits = " + ".join(f"int({slot} = i)" for slot in slots)
     patterns = described.where(earlier).groupBy("label", *slots).agg(F.count("*").alias("weight"))
+    features = F.expr(f"transform(sequence(0, {HASH_SLOTS - 1}), i -> double({hits}))")
     probability = learn_probability(
-        checkpointed(patterns).withColumn(
-            "features", F.expr(f"transform(sequence(0, {HASH_SLOTS - 1}), i -> double({hits}))")
-        ),
-        LogisticRegression(regParam=1e-5, standardization=False, maxIter=40, tol=1e-4),
+        checkpointed(patterns.sortWithinPartitions("label", *slots).withColumn("features", features)),
+        LogisticRegression(regParam=1e-5, standardization=False, maxIter=25, tol=1e-4),
         lambda coefficients: sum(F.get(coefficients, slot) for slot in slots),
     )
     scored = described.where(~earlier).withColumn("probability", probability)

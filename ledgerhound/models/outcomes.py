@@ -57,7 +57,7 @@ def case_outcome_model(
         .join(case_outcomes(decisions), "account", "left")
         .select("account", "features", subset.alias("subset"), F.expr("int(confirmed) AS label"))
     )
-    training = senders.where("subset = 'train'").withColumn("weight", F.lit(1))
+    training = senders.where("subset = 'train'").sortWithinPartitions("account").withColumn("weight", F.lit(1))
     learner = LogisticRegression(regParam=0.05, tol=1e-4)
     scored = senders.withColumn("probability", learn_probability(training, learner, _weighted_sum))
     quality = quality_of(scored.where("subset = 'test'"))

@@ -42,7 +42,7 @@ TRANSFER_LINE = "  {ts}  {amount} {currency}  {country}  {channel}"
 FINDING_LINE = "{position}. {typology}: {narrative}"
 
 DRAFT_TEMPLATE = """\
-DRAFT SUSPICIOUS ACTIVITY REPORT
+SUSPICIOUS ACTIVITY REPORT
 Prepared: {run_time}
 Status: DRAFT, not to be filed until an analyst has completed part F
 Reference: {reference}

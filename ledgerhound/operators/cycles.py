@@ -32,6 +32,9 @@ class TripRules:
     max_stop: timedelta = timedelta(hours=24)
 
 
+DEFAULT_TRIP_RULES = TripRules()
+
+
 def _legs(transfers: DataFrame, rules: TripRules) -> DataFrame:
     """The transfers that could be part of a trip, with how busy each end is.
 
@@ -55,58 +58,73 @@ def _legs(transfers: DataFrame, rules: TripRules) -> DataFrame:
     return stored(legs)
 
 
-def _joined(first: DataFrame, second: DataFrame, on: list[str]) -> DataFrame:
-    """Continue the paths of ``first`` with those of ``second`` that are near in time and amount."""
+def _nearby(first: DataFrame, second: DataFrame, on: list[str]) -> DataFrame:
+    """Pair paths that are near in time and amount; the second is named ``other``."""
     for axis in ("moment", "size"):
         near = f"explode(array(floor({axis} - 0.5), floor({axis} - 0.5) + 1))"
         first = first.selectExpr("*", f"{near} AS {axis}_cell")
         second = second.selectExpr("*", f"floor({axis}) AS {axis}_cell").drop(axis)
     cells = ["moment_cell", "size_cell"]
-    return (
-        skew_join(first, second.withColumnRenamed("path", "onward"), [*on, "currency", *cells])
-        .withColumn("path", F.concat("path", "onward"))
-        .drop("onward", *cells)
-    )
+    second = second.withColumnRenamed("path", "other")
+    return skew_join(first, second, [*on, "currency", *cells]).drop(*cells)
+
+
+def _in_time(previous: Column, leg: Column, rules: TripRules) -> Column:
+    return (leg["ts"] > previous["ts"]) & (leg["ts"] <= previous["ts"] + interval(rules.max_stop))
+
 
+def _carries(leg: Column, opening: Column, rules: TripRules) -> Column:
+    sent = opening["amount"]
+    return (sent >= rules.min_amount) & leg["amount"].between(sent * rules.min_share, sent)
 
-def _halves(legs: DataFrame, near: str, far: str) -> DataFrame:
-    """Paths of one or two legs between a ``pivot`` at their near end and quieter accounts."""
+
+def _can_precede(before: str, after: str, rules: TripRules) -> Column:
+    """Whether one path can lead into another, within a trip or from its end to its start."""
+    last, following = F.element_at(before, -1), F.element_at(after, 1)
+    closes = (following["ts"] < last["ts"]) & _carries(last, following, rules)
+    return _in_time(last, following, rules) | closes
+
+
+def _halves(legs: DataFrame, rules: TripRules, outward: bool) -> DataFrame:
+    """Paths of one or two legs from or to a ``pivot``, through quieter accounts only."""
+    near, far = ("src", "dst") if outward else ("dst", "src")
+    before, after = ("path", "other") if outward else ("other", "path")
     shared = ["currency", "moment", "size", "path"]
     single = legs.where(f"{near}_traffic > {far}_traffic").selectExpr(
         f"{near} AS pivot", f"{near}_traffic AS pivot_traffic", f"{far} AS meeting", *shared
     )
-    onward = legs.selectExpr(f"{near} AS via", f"{far} AS meeting", f"{far}_traffic", *shared)
-    double = _joined(single.withColumnRenamed("meeting", "via"), onward, ["via"])
-    quieter = double.where(f"pivot_traffic > {far}_traffic").select(*single.columns)
-    return single.union(quieter).drop("pivot_traffic")
+    further = legs.selectExpr(f"{near} AS via", f"{far} AS meeting", f"{far}_traffic", *shared)
+    double = (
+        _nearby(single.withColumnRenamed("meeting", "via"), further, ["via"])
+        .where(F.expr(f"pivot_traffic > {far}_traffic") & _can_precede(before, after, rules))
+        .withColumn("path", F.concat(before, after))
+    )
+    return single.union(double.select(*single.columns)).drop("pivot_traffic")
 
 
 def _is_trip(path: Column, rules: TripRules) -> Column:
-    sent = path[0]["amount"]
-
     def follows(previous: Column, leg: Column) -> Column:
-        in_time = (leg["ts"] > previous["ts"]) & (
-            leg["ts"] <= previous["ts"] + interval(rules.max_stop)
-        )
-        return leg.isNull() | (in_time & leg["amount"].between(sent * rules.min_share, sent))
+        return leg.isNull() | (_in_time(previous, leg, rules) & _carries(leg, path[0], rules))
 
     each_follows = F.array_min(F.zip_with(path, F.slice(path, 2, _MOST_LEGS), follows))
-    distinct_senders = F.size(F.array_distinct(path["account_from"])) == F.size(path)
-    return (sent >= rules.min_amount) & each_follows & distinct_senders
+    return each_follows & (F.size(F.array_distinct(path["account_from"])) == F.size(path))
 
 
-def round_trips(transfers: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
+def round_trips(transfers: DataFrame, rules: TripRules = DEFAULT_TRIP_RULES) -> DataFrame:
     """Every trip in one currency through distinct senders, with its ids joined by ``>``."""
     legs = _legs(transfers, rules)
     # A cycle of three legs must be found once, so the outward half is never the shorter.
-    outward = _halves(legs, "src", "dst").selectExpr("*", "explode(sequence(1, size(path))) AS back")
-    homeward = _halves(legs, "dst", "src").withColumns(
-        {"path": F.reverse("path"), "back": F.size("path")}
-    )
-    earliest = "int(array_position(path.ts, array_min(path.ts)))"
+    legs_back = F.explode(F.sequence(F.lit(1), F.size("path")))
+    outward = _halves(legs, rules, outward=True).withColumn("legs_back", legs_back)
+    homeward = _halves(legs, rules, outward=False).withColumn("legs_back", F.size("path"))
+    earliest = "int(array_position(cycle.ts, array_min(cycle.ts)))"
+    from_earliest = f"slice(concat(cycle, cycle), {earliest}, size(cycle))"
     return (
-        _joined(outward, homeward, ["pivot", "meeting", "back"])
-        .selectExpr(f"slice(concat(path, path), {earliest}, size(path)) AS path")
+        _nearby(outward, homeward, ["pivot", "meeting", "legs_back"])
+        .where(_can_precede("path", "other", rules) & _can_precede("other", "path", rules))
+        .selectExpr("concat(path, other) AS cycle")
+        # The generator keeps the rotation from being repeated in every part of the filter.
+        .selectExpr(f"explode(array({from_earliest})) AS path")
         .where(_is_trip(F.col("path"), rules))
         .selectExpr(
             "array_join(path.txn_id, '>') AS txn_path",

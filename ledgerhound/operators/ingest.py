@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerhound.distributed.joins import rows_absent_from, skew_join
 from ledgerhound.distributed.ordering import first_per_key, running_totals
-from ledgerhound.distributed.scratch import checkpointed
 from ledgerhound.functions import records
 from ledgerhound.functions.text import fill
 from ledgerhound.schemas import TRANSFER_COLUMNS
@@ -98,8 +97,7 @@ def loadable_records(conformed: DataFrame) -> DataFrame:
 
 def new_transfers(ledger: DataFrame, batch: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows of a batch to append: the first of each ``txn_id`` that the ledger lacks."""
-    firsts = checkpointed(first_per_key(batch, ["txn_id"], order))
-    return rows_absent_from(firsts, ledger, "txn_id")
+    return rows_absent_from(first_per_key(batch, ["txn_id"], order), ledger, "txn_id")
 
 
 def ledger_count(ledger: DataFrame) -> DataFrame:

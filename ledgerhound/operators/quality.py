@@ -57,7 +57,7 @@ def double_postings(transfers: DataFrame) -> DataFrame:
         .dropna(subset=list(PAYMENT))
         .withColumn("fingerprint", F.xxhash64(*PAYMENT))
     )
-    repeated = checkpointed(payments.groupBy("fingerprint").count().where("count > 1"))
+    repeated = payments.groupBy("fingerprint").count().where("count > 1")
     suspects = checkpointed(rows_matching(payments, repeated, "fingerprint"))
     originals = suspects.groupBy(*PAYMENT).agg(
         F.min("txn_id").alias("original_txn_id"), F.count("*").alias("postings")

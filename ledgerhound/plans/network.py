@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
-from ledgerhound.distributed.scratch import checkpointed
+from ledgerhound.distributed.scratch import scratch_scope, stored
 from ledgerhound.graph import build
 from ledgerhound.graph.brandes import SAMPLED_SOURCES
 from ledgerhound.graph.metrics import graph_metrics
@@ -28,8 +28,9 @@ class GraphReport:
 def build_graph(spark: SparkSession, ledger: str, scores: str, graph: str) -> GraphReport:
     """Build the flow graph with each account's stored risk, and save it in place of the last."""
     risk = read_table(spark, scores, schemas.SCORES)
-    edges = checkpointed(build.graph_edges(read_table(spark, ledger, schemas.TRANSFERS)))
-    save_graph(build.attach_risk(build.graph_vertices(edges), risk), edges, graph)
+    with scratch_scope(spark):
+        edges = stored(build.graph_edges(read_table(spark, ledger, schemas.TRANSFERS)))
+        save_graph(build.attach_risk(build.graph_vertices(edges), risk), edges, graph)
     vertices, edges = load_graph(spark, graph)
     return GraphReport(
         build.graph_summary(edges), build.top_connected(edges, risk), build.alerted_vertices(vertices)
@@ -56,8 +57,9 @@ def refresh_metrics(
 
     Betweenness is exact if ``sources`` is at least the number of vertices.
     """
-    measured = graph_metrics(*load_graph(spark, graph), role_rules, sources)
-    fresh = Table(spark, metrics, schemas.METRICS).upsert(measured, "account")
+    with scratch_scope(spark):
+        measured = graph_metrics(*load_graph(spark, graph), role_rules, sources)
+        fresh = Table(spark, metrics, schemas.METRICS).upsert(measured, "account")
     return MetricsReport(
         fresh.orderBy(F.desc("pagerank"), "account"),
         role_distribution(fresh).orderBy(F.desc("accounts"), "network_role"),

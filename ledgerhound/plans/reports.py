@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
-from ledgerhound.distributed.scratch import stored
+from ledgerhound.distributed.scratch import checkpointed
 from ledgerhound.operators import alerts, cases, flows, lookups, profiles, trends
 from ledgerhound.rules import DEFAULT_RULES, Rules
 from ledgerhound.sources import drafts
@@ -56,7 +56,7 @@ def run_analysis(
 ) -> DataFrame:
     """Publish the five analyst reports on one state of the ledger; return their control totals."""
     transfers = read_table(spark, ledger, schemas.TRANSFERS)
-    activity = stored(profiles.sender_activity(transfers, rules))
+    activity = checkpointed(profiles.sender_activity(transfers, rules))
     risk_view = profiles.account_risk_view(activity, read_table(spark, scores, schemas.SCORES))
     by_turnover = [F.desc("total_amount"), "account_from"]
     reports = {

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
-from ledgerhound.distributed.scratch import checkpointed
 from ledgerhound.operators.ingest import ARRIVAL_ORDER, new_transfers
 from ledgerhound.operators.scoring import risk_scores, scores_of
 from ledgerhound.rules import DEFAULT_RULES, Rules
@@ -45,7 +44,7 @@ def rescore_delivery(
 
     folders, scored = source.manifest().folders, set(target.manifest().notes["scored"])
     if unscored := [folder for folder in folders if folder not in scored]:
-        senders = checkpointed(_senders(source.read_folders(unscored)))
+        senders = _senders(source.read_folders(unscored))
         fresh = scores_of(source.read_folders(folders), senders, rules)
         target.upsert(fresh, "account", {"scored": folders, "last_delivery": unscored})
 

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
-from ledgerhound.distributed.joins import fits_broadcast
-from ledgerhound.distributed.scratch import checkpointed
+from ledgerhound.distributed.joins import broadcast_if_small
 from ledgerhound.functions.records import FEED_KEYS
 
 RECORDS_PER_ARRAY = 20_000
@@ -64,9 +63,9 @@ def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     splits = lines.groupBy("file", "split").agg(F.expr("count(*) AS lines"), F.expr("max(serial) AS last"))
     shift = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("last")
-    shifts = checkpointed(splits.select("file", "split", shift.alias("shift")))
+    shifts = broadcast_if_small(splits.select("file", "split", shift.alias("shift")))
     line_id = F.format_string("%s:%012d", "file", F.col("serial") + F.col("shift"))
-    numbered = lines.join(F.broadcast(shifts) if fits_broadcast(shifts) else shifts, ["file", "split"])
+    numbered = lines.join(shifts, ["file", "split"])
     return numbered.select(line_id.alias("line_id"), "received_at", "payload")
 
 

@@ -10,6 +10,7 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from typing import Any
 from uuid import uuid4
 
@@ -46,7 +47,7 @@ class Output:
 
     def new_folder(self) -> str:
         """An unused folder, which readers ignore until it is published."""
-        return f"{self.location}/_data/{uuid4().hex}"
+        return f"{self.location}/_data/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 
     def publish(
         self, after: Manifest, folders: Sequence[str], notes: Mapping[str, Any] | None = None

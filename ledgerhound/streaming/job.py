@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerhound.distributed.scratch import scratch_table
+from ledgerhound.distributed.scratch import scratch_scope, stored
 from ledgerhound.rules import DEFAULT_RULES, Rules
 
 
@@ -60,5 +60,5 @@ class StreamJob(ABC):
     def _receive(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch out commits Spark's state exactly once, also for a batch that the
         # tables will skip. Read back in the job's own session, it gets adaptive execution.
-        with scratch_table(self.spark, batch) as rows:
-            self.process(rows, batch_id)
+        with scratch_scope(self.spark):
+            self.process(stored(batch, self.spark), batch_id)

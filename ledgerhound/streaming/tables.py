@@ -50,7 +50,7 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._current(self.table.read()).drop("batch_id")
+        return self.table.read().drop("batch_id")
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -66,6 +66,13 @@ class LiveTable(BatchLog):
         super().__init__(spark, location, schema)
         self.keys = list(keys)
 
+    def read(self) -> DataFrame:
+        """The current rows. The first folder, often by far the largest, is only filtered."""
+        folders, key = self.table.manifest().folders, F.struct(*self.keys).alias("key")
+        first, changes = self.table.read_folders(folders[:1]), self.table.read_folders(folders[1:])
+        unchanged = first.select("*", key).join(changes.select(key), "key", "left_anti").drop("key")
+        return unchanged.union(self._current(changes)).drop("batch_id")
+
     def rows_for(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that agree with a wanted row in the given key columns."""
         return self._current(rows_matching(self.table.read(), wanted, on)).drop("batch_id")

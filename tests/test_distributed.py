@@ -4,6 +4,7 @@ from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate
 from math import floor
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerhound import schemas
 from ledgerhound.distributed import joins, ordering
-from ledgerhound.distributed.scratch import scratch_root
+from ledgerhound.distributed.concurrency import side_by_side
+from ledgerhound.distributed.scratch import scratch_root, scratch_scope, stored
 from ledgerhound.functions.money import rounded_ratio
 from ledgerhound.queries import casework, risk
 from tests.builders import frame
@@ -36,14 +38,18 @@ def final_plan(rows) -> str:
 @few_examples
 @given(st.lists(st.none() | st.none() | st.integers(-9, 9), min_size=30, max_size=60))
 def test_scans_equal_a_sequential_pass(spark, many_slices, values):
-    rows = frame(spark, "place int, value int", list(enumerate(values))[::-1])
+    keyed = [(place, place >= 20, value) for place, value in enumerate(values)]
+    rows = frame(spark, "place int, key boolean, value int", keyed[::-1])
     totals = ordering.running_totals(rows, ["place"], {"total": F.col("value")})
     sums = list(accumulate(value or 0 for value in values))
-    assert [row[2:] for row in rows_of(totals)] == [(sums[-1], total) for total in sums]
+    expected = [(place, total, sums[-1]) for place, total in enumerate(sums)]
+    assert rows_of(totals, "place", "total", "total_overall") == expected
 
-    carried = ordering.carry_forward(rows, ["place"], F.col("value"), "latest")
-    latest = accumulate(values, lambda last, value: last if value is None else value)
-    assert [row[2] for row in rows_of(carried)] == list(latest)
+    def latest(part: list) -> list:
+        return list(accumulate(part, lambda last, value: last if value is None else value))
+
+    carried = ordering.carry_forward(rows, ["key"], ["place"], F.col("value"), "latest")
+    assert [row[-1] for row in rows_of(carried)] == latest(values[:20]) + latest(values[20:])
 
 
 @few_examples
@@ -102,6 +108,18 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    def tables() -> set[Path]:
+        return set(Path(scratch_root(spark)).glob("table-*"))
+
+    stored(spark.range(1))
+    before = tables()
+    with scratch_scope(spark):
+        side_by_side(spark, lambda: stored(spark.range(1)), lambda: stored(spark.range(2)))
+        assert len(tables() - before) == 2
+    assert tables() == before
+
+
 def test_scoring_scans_five_columns_of_the_ledger_once(spark, sample_dir):
     plan = final_plan(risk.risk_scores(spark, sample_dir))
     assert plan.count("FileScan") == 1 and "Python" not in plan

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerhound import schemas
 from ledgerhound.graph import adjacency, brandes, brandes_joins, build, components, louvain
-from ledgerhound.graph import metrics, random_walks, reach
+from ledgerhound.graph import metrics, pieces, random_walks, reach
 from ledgerhound.graph.indexed import index_graph
 from ledgerhound.queries import network
 from tests import brute_force
@@ -174,13 +174,25 @@ def test_planted_communities_are_recovered(spark):
     assert found == [(name, i, len(group)) for i, group in enumerate(groups) for name in group]
 
 
-def test_communities_do_not_depend_on_partitioning(tangled, request):
+def test_communities_do_not_depend_on_partitioning(tangled, request, monkeypatch):
     first = rows_of(tangled.by_account(louvain.communities(tangled)))
     assert_good_communities(first, tangled_graph())
     request.getfixturevalue("many_slices")
+    monkeypatch.setattr(pieces, "SMALL_PIECE_EDGES", 10)
     assert rows_of(tangled.by_account(louvain.communities(tangled))) == first
 
 
+def test_cycles_are_found_in_large_and_small_pieces_alike(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "SMALL_PIECE_EDGES", 3)
+    random = Random(7)
+    pairs = {(f"{v:02d}", f"{v + random.choice([-2, -1, 1, 2, 3, 4]):02d}") for v in [*range(2, 40)] * 2}
+    graph = dict.fromkeys(pairs, 1)
+    reached = {v: brute_force.reachable(pairs, v) for v in brute_force.vertices(graph)}
+    groups = {v: [other for other in reached[v] if v in reached[other]] for v in reached}
+    expected = [(v, min(group), len(group)) for v, group in groups.items() if len(group) > 1]
+    assert rows_of(components.circular_flow_groups(edges(spark, graph))) == expected
+
+
 def test_groups_follow_chains_of_any_length(spark):
     names = Random(2).sample([f"{number:03d}" for number in range(300)], 300)
     loop, tail = names[:200], names[200:]
