@@ -71,7 +71,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         reading = {"action": "store_true"}
     else:
         reading = _OPTION_TYPES.get(kind, {"type": kind})
-    return {**reading, "required": parameter.default is parameter.empty, "default": parameter.default}
+    required = parameter.default is parameter.empty
+    return {**reading, "required": required, "default": parameter.default}
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,4 +1,4 @@
-"""Exact decimal arithmetic and formats for amounts, which are never converted between currencies."""
+"""Exact decimal arithmetic and formats for amounts. Currencies are never converted."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

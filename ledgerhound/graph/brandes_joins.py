@@ -54,7 +54,7 @@ def _sum_over_paths(steps: DataFrame, start: DataFrame) -> DataFrame:
 
 
 def _batch_dependencies(steps: DataFrame, sources: DataFrame) -> DataFrame:
-    """A vertex's paths from the source, times its paths on to each target over all of that target's."""
+    """A vertex's paths from the source, times its share of the paths on to each target."""
     roots = sources.selectExpr("id AS source", "id", "1D AS value")
     paths = _sum_over_paths(steps, roots).where("id <> source").withColumnRenamed("total", "paths")
     onward = _sum_over_paths(

@@ -26,7 +26,8 @@ def graph_edges(transfers: DataFrame) -> DataFrame:
 
 def transfer_pairs(transfers: DataFrame) -> DataFrame:
     """``src, dst`` once per transfer. Saves a shuffle where repeated edges do not matter."""
-    return transfers.where(between_accounts()).selectExpr("account_from AS src", "account_to AS dst")
+    moves = transfers.where(between_accounts())
+    return moves.selectExpr("account_from AS src", "account_to AS dst")
 
 
 def graph_vertices(edges: DataFrame) -> DataFrame:

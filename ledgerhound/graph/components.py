@@ -52,7 +52,7 @@ def _named_groups(members: DataFrame) -> DataFrame:
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
-    """Accounts joined by any chain of edges in either direction: ``account, group_id, group_size``."""
+    """Accounts joined by any undirected chain of edges: ``account, group_id, group_size``."""
     labels = smallest_reaching(checkpointed(both_directions(edges)), symmetric=True)
     return _named_groups(labels.selectExpr("id AS account", "value AS label"))
 

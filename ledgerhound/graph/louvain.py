@@ -84,8 +84,8 @@ def _improved(adjacency: Adjacency, start: _Partition, volume: int, seed: int) -
         return start
     best, share = start, MOVING_SHARE
     for step in range(1, ATTEMPTS_PER_LEVEL + 1):
-        moves = f"pmod(xxhash64(id, {seed + step}), 1000) < {share * 1000}"
-        members = best.choices.selectExpr("id", "degree", f"IF({moves}, best, community) AS community")
+        chosen = f"IF(pmod(xxhash64(id, {seed + step}), 1000) < {share * 1000}, best, community)"
+        members = best.choices.selectExpr("id", "degree", f"{chosen} AS community")
         attempt = _assess(adjacency, _with_community_degree(members), volume, seed + step)
         if attempt.modularity > best.modularity + 1e-8:
             best = attempt
@@ -129,7 +129,8 @@ def _coarsened(links: DataFrame, volume: int, seeds: Iterator[int]) -> DataFrame
     )
     parents = _coarsened(_level_links(contracted), volume, seeds)
     parents = parents.selectExpr("id AS community", "community AS parent")
-    return skew_join(members, parents, "community").selectExpr("id", "degree", "parent AS community")
+    merged = skew_join(members, parents, "community")
+    return merged.selectExpr("id", "degree", "parent AS community")
 
 
 def _louvain(links: DataFrame, volume: int, seed: int) -> DataFrame:
@@ -167,7 +168,8 @@ def communities(graph: IndexedGraph, seed: int = 0) -> DataFrame:
     connected, large = solve_small_pieces(inside.withColumnRenamed("src_community", "piece"))
     if large is not None:
         connected = connected.union(smallest_reaching(large, symmetric=True))
-    labels = members.join(connected, "id", "left").selectExpr("id", "coalesce(label, id) AS smallest")
+    smallest = F.coalesce("label", "id").alias("smallest")
+    labels = members.join(connected, "id", "left").select("id", smallest)
 
     sizes = labels.groupBy("smallest").agg(F.count("*").alias("community_size"))
     ranked = numbered(sizes, [F.desc("community_size"), "smallest"], "community_id")

@@ -90,39 +90,43 @@ def _layered_relays(moves: DataFrame) -> DataFrame:
     return placed.selectExpr("account", "group_id AS ring_id", "hops + 1 AS layer")
 
 
-def laundering_rings(
-    transfers: DataFrame, scores: DataFrame, rules: RingRules = DEFAULT_RING_RULES
-) -> DataFrame:
-    """One row per ring, account and role (SOURCE, RELAY or EXIT).
-
-    A ring is named after its smallest relay. Each row has the member's layer, the money that it
-    received and sent within the ring, its period and its stored level. It repeats the ring's
-    number of relay layers, the money that entered it and its number of risky members.
-    """
-    moves = stored(_ring_transfers(transfers, rules))
-    relays = _layered_relays(moves)
-    anchored = skew_join(moves.selectExpr("*", "IF(src_relays, src, dst) AS account"), relays, "account")
-    ends = anchored.selectExpr(
+def _members(moves: DataFrame, relays: DataFrame) -> DataFrame:
+    """Sum the transfers at each ring's relays by account and role."""
+    anchored = moves.selectExpr("*", "IF(src_relays, src, dst) AS account")
+    ends = skew_join(anchored, relays, "account").selectExpr(
         "ring_id",
         "ts",
         """stack(2,
-            src, IF(src_relays, 'RELAY', 'SOURCE'), 0, NULL, amount,
+            src, IF(src_relays, 'RELAY', 'SOURCE'), NULL, NULL, amount,
             dst, IF(dst_relays, 'RELAY', 'EXIT'), IF(src_relays, layer + 1, 1), amount, NULL
         ) AS (account, role, layer, received, sent)""",
     )
-    members = ends.groupBy("ring_id", "account", "role").agg(
-        F.expr("coalesce(min(nullif(layer, 0)), 0) AS layer"),
+    return ends.groupBy("ring_id", "account", "role").agg(
+        F.expr("coalesce(min(layer), 0) AS layer"),
         sum_or_zero("received").alias("received"),
         sum_or_zero("sent").alias("sent"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
+
+
+def laundering_rings(
+    transfers: DataFrame, scores: DataFrame, rules: RingRules = DEFAULT_RING_RULES
+) -> DataFrame:
+    """One row per ring, account and role (SOURCE, RELAY or EXIT).
+
+    A ring is named after its smallest relay. Each row has the member's layer, the money that it
+    received and sent within the ring, its period and its stored level. It repeats the ring's
+    number of relay layers, the money that entered it and its number of risky members.
+    """
+    moves = stored(_ring_transfers(transfers, rules))
+    members = _members(moves, _layered_relays(moves))
     levels = scores.selectExpr("account", "level AS risk_level")
     rated = stored(skew_join(members, levels, "account", "left").fillna({"risk_level": NO_ALERT}))
+    risky_account = F.when(is_risky("risk_level"), F.col("account"))
     rings = rated.groupBy("ring_id").agg(
         F.expr("max(layer) FILTER (WHERE role = 'RELAY') AS ring_layers"),
         sum_or_zero(F.expr("IF(role = 'SOURCE', sent, NULL)")).alias("ring_inflow"),
-        F.count_distinct(F.when(is_risky("risk_level"), F.col("account"))).alias("ring_risky_members"),
+        F.count_distinct(risky_account).alias("ring_risky_members"),
     )
-    deep = rings.where(F.col("ring_layers") >= rules.min_layers)
-    return skew_join(rated, deep, "ring_id").select(*members.columns, "risk_level", *deep.columns[1:])
+    return skew_join(rated, rings.where(F.col("ring_layers") >= rules.min_layers), "ring_id")

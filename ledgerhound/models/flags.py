@@ -48,8 +48,9 @@ def transfer_flag_model(
     hits = " + ".join(f"int({slot} = i)" for slot in slots)
     patterns = described.where(earlier).groupBy("label", *slots).agg(F.count("*").alias("weight"))
     features = F.expr(f"transform(sequence(0, {HASH_SLOTS - 1}), i -> double({hits}))")
+    training = patterns.sortWithinPartitions("label", *slots).withColumn("features", features)
     probability = learn_probability(
-        checkpointed(patterns.sortWithinPartitions("label", *slots).withColumn("features", features)),
+        checkpointed(training),
         LogisticRegression(regParam=1e-5, standardization=False, maxIter=25, tol=1e-4),
         lambda coefficients: sum(F.get(coefficients, slot) for slot in slots),
     )

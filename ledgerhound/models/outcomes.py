@@ -30,7 +30,8 @@ def sender_features(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         .groupBy(F.col("account_from").alias("account"), day_of("ts"))
         .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
-    values = [F.expr(f"log1p(coalesce({of}({name}), 0))") for name in measures for of in ("sum", "max")]
+    totals_and_peaks = [aggregate(name) for name in measures for aggregate in (F.sum, F.max)]
+    values = [F.log1p(F.zeroifnull(value)) for value in totals_and_peaks]
     return days.groupBy("account").agg(F.array(*values).alias("features"))
 
 
@@ -57,7 +58,8 @@ def case_outcome_model(
         .join(case_outcomes(decisions), "account", "left")
         .select("account", "features", subset.alias("subset"), F.expr("int(confirmed) AS label"))
     )
-    training = senders.where("subset = 'train'").sortWithinPartitions("account").withColumn("weight", F.lit(1))
+    training = senders.where("subset = 'train'").sortWithinPartitions("account")
+    training = training.withColumn("weight", F.lit(1))
     learner = LogisticRegression(regParam=0.05, tol=1e-4)
     scored = senders.withColumn("probability", learn_probability(training, learner, _weighted_sum))
     quality = quality_of(scored.where("subset = 'test'"))

@@ -11,7 +11,7 @@ from ledgerhound.distributed.ordering import carry_forward, running_totals
 from ledgerhound.distributed.scratch import checkpointed
 from ledgerhound.functions.conditions import between_accounts, in_band
 from ledgerhound.functions.times import day_of, interval
-from ledgerhound.operators.scoring import sender_days, sender_totals
+from ledgerhound.operators.scoring import sender_days
 from ledgerhound.rules import DEFAULT_RULES, Rules
 from ledgerhound.schemas import TOTAL
 

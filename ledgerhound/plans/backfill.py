@@ -1,8 +1,8 @@
 """Catching up on missed daily loads of the typed feed."""
 
+import json
 from datetime import date
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +38,22 @@ def _append_days(ledger: Table, deliveries: DataFrame, received: dict[str, int])
         state = ledger.publish(state, [*state.folders, *added], {"load_log": {**log, day: entry}})
 
 
+def _log_rows(spark: SparkSession, log: dict[str, dict[str, int]]) -> DataFrame:
+    entries = "map<string, struct<received: bigint, inserted: bigint, ledger: bigint>>"
+    days = F.explode(F.from_json(F.lit(json.dumps(log)), entries)).alias("load_date", "entry")
+    return (
+        spark.range(0, 1, numPartitions=1)
+        .select(days)
+        .selectExpr(
+            "load_date",
+            "entry.received AS received_count",
+            "entry.inserted AS inserted_count",
+            "entry.received - entry.inserted AS ignored_count",
+            "entry.ledger AS ledger_count",
+        )
+    )
+
+
 def backfill_daily_loads(
     spark: SparkSession, pending: str, ledger: str, log: str, until: date | None = None
 ) -> DataFrame:
@@ -59,14 +75,5 @@ def backfill_daily_loads(
         _append_days(table, deliveries, unfinished)
 
     log_table = Table(spark, log, schemas.LOAD_LOG)
-    entries = pd.DataFrame(
-        [{"day": day, **entry} for day, entry in table.manifest().notes.get("load_log", {}).items()],
-        columns=["day", "received", "inserted", "ledger"],
-    )
-    log_table.replace(
-        spark.createDataFrame(entries, "day string, received long, inserted long, ledger long")
-        .selectExpr("day", "received", "inserted", "received - inserted", "ledger")
-        .toDF(*log_table.columns)
-        .coalesce(1)
-    )
+    log_table.replace(_log_rows(spark, table.manifest().notes.get("load_log", {})))
     return log_table.read()

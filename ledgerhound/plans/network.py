@@ -33,7 +33,9 @@ def build_graph(spark: SparkSession, ledger: str, scores: str, graph: str) -> Gr
         save_graph(build.attach_risk(build.graph_vertices(edges), risk), edges, graph)
     vertices, edges = load_graph(spark, graph)
     return GraphReport(
-        build.graph_summary(edges), build.top_connected(edges, risk), build.alerted_vertices(vertices)
+        build.graph_summary(edges),
+        build.top_connected(edges, risk),
+        build.alerted_vertices(vertices),
     )
 
 

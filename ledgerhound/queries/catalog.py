@@ -24,7 +24,9 @@ QUERIES = {
 }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run a ready-made query on a folder of tables, and publish its result if asked to."""
     if name not in QUERIES:
         raise ValueError(f"There is no query {name!r}. Choose from: {', '.join(sorted(QUERIES))}")

@@ -2,17 +2,17 @@
 
 from ledgerhound.queries.shared_sql import LEDGER_COLUMNS, NEW_ARRIVALS, total
 
+_TIME = r"'^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|\+(\d\d:\d\d)|-(\d\d:\d\d))?$'"
+
 
 def _validated(records: str) -> str:
     """Add the verdict and the typed values to rows that have a JSON ``doc``."""
-    return rf"""(
+    return f"""(
     SELECT *, doc ->> 'txn_id' AS txn_id,
-        CASE WHEN regexp_full_match(
-                doc ->> 'timestamp', '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
-            THEN try_cast(regexp_replace(doc ->> 'timestamp', '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
-                - ifnull(try_cast(regexp_extract(doc ->> 'timestamp', '\+(\d\d:\d\d)$', 1) AS INTERVAL), INTERVAL 0 HOUR)
-                + ifnull(try_cast(regexp_extract(doc ->> 'timestamp', '-(\d\d:\d\d)$', 1) AS INTERVAL), INTERVAL 0 HOUR)
-        END AS ts,
+        regexp_extract(doc ->> 'timestamp', {_TIME}, ['clock', 'east', 'west']) AS parts,
+        try_cast(parts['clock'] AS TIMESTAMP)
+            - ifnull(try_cast(parts['east'] AS INTERVAL), INTERVAL 0 HOURS)
+            + ifnull(try_cast(parts['west'] AS INTERVAL), INTERVAL 0 HOURS) AS ts,
         doc ->> 'account_from' AS account_from, doc ->> 'account_to' AS account_to,
         try_cast(doc ->> 'amount' AS DECIMAL(18, 2)) AS amount,
         doc ->> 'currency' AS currency, doc ->> 'country' AS country, doc ->> 'channel' AS channel,

@@ -81,7 +81,7 @@ SELECT 'velocity', account_from, NULL, NULL, first_ts::DATE, txn_count, total_am
 FROM ({VELOCITY_ALERTS})"""
 
 ACCOUNT_SIGNALS = f"SELECT * EXCLUDE (level) FROM {_POINTS}"
-STRUCTURING_SIGNAL = f"SELECT account, in_band_count AS txn_count FROM {_POINTS} WHERE txn_count > 0"
+STRUCTURING_SIGNAL = f"SELECT account_from AS account, txn_count FROM ({STRUCTURING_ALERTS})"
 JURISDICTION_SIGNAL = f"SELECT account, exposure FROM {_POINTS} WHERE exposure IS NOT NULL"
 VELOCITY_SIGNAL = f"SELECT account, max_daily FROM {_POINTS} WHERE max_daily IS NOT NULL"
 RISK_SCORES = scores_of("transfers")
@@ -161,7 +161,8 @@ WITH outcomes AS ({CASE_OUTCOMES}), members AS (
     FROM outcomes LEFT JOIN {_POINTS} USING (account))
 SELECT segment, count(hit) AS reviewed, count(*) FILTER (hit) AS confirmed,
     count(*) FILTER (hit) / nullif(count(hit), 0) AS hit_rate,
-    count(*) FILTER (hit) / (SELECT nullif(count(*), 0) FROM outcomes o WHERE o.confirmed) AS coverage
+    count(*) FILTER (hit) / (SELECT nullif(count(*), 0) FROM outcomes o WHERE o.confirmed)
+        AS coverage
 FROM unnest(['structuring', 'jurisdiction', 'velocity', 'HIGH', 'MEDIUM', 'LOW', 'NO ALERT'])
     AS segments(segment)
 LEFT JOIN members USING (segment)

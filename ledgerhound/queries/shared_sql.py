@@ -24,7 +24,8 @@ def total(amount: str = "amount") -> str:
 def ratio(numerator: str, denominator: str, digits: int = 28) -> str:
     """A quotient to two places, half away from zero. DuckDB's own division gives doubles."""
     top, bottom = (f"CAST(abs({part}) * 100 AS HUGEINT)" for part in (numerator, denominator))
-    hundredths = f"sign({numerator}) * sign({denominator}) * ((200 * {top} + {bottom}) // nullif(2 * {bottom}, 0))"
+    magnitude = f"((200 * {top} + {bottom}) // nullif(2 * {bottom}, 0))"
+    hundredths = f"sign({numerator}) * sign({denominator}) * {magnitude}"
     return f"CAST(CAST({hundredths} AS DECIMAL(34, 0)) * 0.01 AS DECIMAL({digits}, 2))"
 
 

@@ -61,5 +61,6 @@ def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's edges after the typed feed has been merged into them."""
-    job = reports.EdgeStream(spark, scratch_path(spark, "stream"), table_path(data_dir, "transfers"))
+    ledger = table_path(data_dir, "transfers")
+    job = reports.EdgeStream(spark, scratch_path(spark, "stream"), ledger)
     return replay(job, load(spark, data_dir, "pending_transfers"), ARRIVAL_ORDER)

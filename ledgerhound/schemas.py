@@ -39,4 +39,9 @@ def column_types(schema: str) -> dict[str, str]:
     return dict(column.split(" ", 1) for column in schema.split(", "))
 
 
+def casts(schema: str) -> list[str]:
+    """Select expressions that give a DataFrame exactly the columns and types of a schema."""
+    return [f"CAST({name} AS {kind}) AS {name}" for name, kind in column_types(schema).items()]
+
+
 TRANSFER_COLUMNS = tuple(column_types(TRANSFERS))

@@ -38,8 +38,11 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_feed_archive(spark: SparkSession, location: str) -> DataFrame:
-    """Delivered files that were packed into a Parquet table, one row each."""
-    return spark.read.schema(schemas.FEED_FILES).parquet(location)
+    """Delivered files that were packed into a Parquet table, one row each.
+
+    JSON compresses so well that the table's own splits are too coarse for parsing.
+    """
+    return spark.read.schema(schemas.FEED_FILES).parquet(location).hint("rebalance")
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +64,9 @@ def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
         _in_utc("_metadata.file_modification_time").alias("received_at"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    splits = lines.groupBy("file", "split").agg(F.expr("count(*) AS lines"), F.expr("max(serial) AS last"))
+    splits = lines.groupBy("file", "split").agg(
+        F.count("*").alias("lines"), F.max("serial").alias("last")
+    )
     shift = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("last")
     shifts = broadcast_if_small(splits.select("file", "split", shift.alias("shift")))
     line_id = F.format_string("%s:%012d", "file", F.col("serial") + F.col("shift"))

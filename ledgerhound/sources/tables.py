@@ -6,9 +6,9 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.distributed.scratch import measured
-from ledgerhound.schemas import column_types
 from ledgerhound.distributed.files import Files
+from ledgerhound.distributed.scratch import measured
+from ledgerhound.schemas import casts, column_types
 from ledgerhound.sources.outputs import Output
 
 
@@ -42,8 +42,7 @@ class Table(Output):
     def write_folder(self, rows: DataFrame) -> str:
         """Write rows to a new folder of the table without publishing it."""
         folder = self.new_folder()
-        typed = [f"CAST({n} AS {kind}) AS {n}" for n, kind in column_types(self.schema).items()]
-        rows.selectExpr(*typed).write.parquet(folder)
+        rows.selectExpr(*casts(self.schema)).write.parquet(folder)
         return folder
 
     def start_from(self, source: str) -> Self:

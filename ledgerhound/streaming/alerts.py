@@ -12,8 +12,8 @@ from ledgerhound.functions.conditions import has_sender, in_band
 from ledgerhound.functions.times import interval
 from ledgerhound.operators.alerts import busy_days, jurisdiction_alerts
 from ledgerhound.operators.episodes import fragments, with_episode
-from ledgerhound.streaming.job import StreamJob
-from ledgerhound.streaming.tables import BatchLog, LiveTable, SeenTransfers
+from ledgerhound.streaming.job import StreamJob, TypedFeedJob
+from ledgerhound.streaming.tables import BatchLog, LiveTable
 
 _VOLUME = f"txn_count bigint, total_amount {schemas.TOTAL}"
 _SUMMED_VOLUME = ("sum(txn_count) AS txn_count", "sum(total_amount) AS total_amount")
@@ -31,10 +31,11 @@ class StructuringStream(StreamJob):
     @cached_property
     def _senders(self) -> LiveTable:
         schema = f"account_from string, {_VOLUME}, earliest array<timestamp_ntz>"
-        return LiveTable(self.spark, f"{self.location}/senders", schema, ["account_from"])
+        return self.live_table("senders", schema, "account_from")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(has_sender() & in_band(self.rules)).select("account_from", "ts", "amount")
+        banded = stream.where(has_sender() & in_band(self.rules))
+        return banded.select("account_from", "ts", "amount")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         needed = self.rules.min_band_count
@@ -71,7 +72,7 @@ class VelocityStream(StreamJob):
             f"account_from string, txn_date date, {_VOLUME}, "
             "first_ts timestamp_ntz, last_ts timestamp_ntz"
         )
-        return LiveTable(self.spark, f"{self.location}/alerts", schema, ["account_from", "txn_date"])
+        return self.live_table("alerts", schema, "account_from", "txn_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return busy_days(stream, self.rules)
@@ -83,49 +84,46 @@ class VelocityStream(StreamJob):
         return self._alerts.read()
 
 
-class JurisdictionStream(StreamJob):
+class JurisdictionStream(TypedFeedJob):
     """Running exposure to high-risk countries from the typed feed, which repeats transfers."""
 
-    input_schema = schemas.PENDING_TRANSFERS
-
     @cached_property
     def _exposure(self) -> LiveTable:
         schema = f"account_from string, country string, currency string, {_VOLUME}"
-        return LiveTable(self.spark, f"{self.location}/exposure", schema, ["account_from", "country"])
+        return self.live_table("exposure", schema, "account_from", "country")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def combine(rows: DataFrame) -> DataFrame:
             by_corridor = rows.groupBy("account_from", "country", "currency")
             return by_corridor.agg(*map(F.expr, _SUMMED_VOLUME))
 
-        counted = SeenTransfers(self.spark, f"{self.location}/seen").first_arrivals(batch, batch_id)
+        counted = self.first_arrivals(batch, batch_id)
         self._exposure.merge(jurisdiction_alerts(counted, self.rules), combine, batch_id)
 
     def result(self) -> DataFrame:
         return self._exposure.read()
 
 
-class BurstStream(StreamJob):
+class BurstStream(TypedFeedJob):
     """Unbroken runs of too many transfers by one sender, regardless of calendar days.
 
     Transfers that lack a sender or a time, or come more than ``max_delay`` late, are set aside.
     Short runs are kept too, because a later transfer may bridge two of them.
     """
 
-    input_schema = schemas.PENDING_TRANSFERS
     max_gap = timedelta(hours=3)
     max_delay = timedelta(hours=24)
 
     @cached_property
     def _runs(self) -> LiveTable:
         schema = f"account_from string, first_ts timestamp_ntz, last_ts timestamp_ntz, {_VOLUME}"
-        return LiveTable(self.spark, f"{self.location}/runs", schema, ["account_from"])
+        return self.live_table("runs", schema, "account_from")
 
     @cached_property
     def set_aside(self) -> BatchLog:
         """The transfers that were left out, with the ``reason``."""
         schema = f"{self.input_schema}, reason string"
-        return BatchLog(self.spark, f"{self.location}/set_aside", schema)
+        return self.batch_log("set_aside", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reason = (
@@ -133,7 +131,7 @@ class BurstStream(StreamJob):
             .when(F.col("ts").isNull(), "no_time")
             .when(F.col("received_at") > F.col("ts") + interval(self.max_delay), "late")
         )
-        counted = SeenTransfers(self.spark, f"{self.location}/seen").first_arrivals(batch, batch_id)
+        counted = self.first_arrivals(batch, batch_id)
         self.set_aside.add(counted.withColumn("reason", reason).dropna(subset="reason"), batch_id)
 
         volume = {"txn_count": F.count("*"), "total_amount": F.sum("amount")}

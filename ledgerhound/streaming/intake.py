@@ -7,8 +7,8 @@ from ledgerhound.operators.screening import screen_transfers
 from ledgerhound.plans.loading import load_lines
 from ledgerhound.rules import DEFAULT_RULES, Rules
 from ledgerhound.sources.tables import Table, existing_table
-from ledgerhound.streaming.job import StreamJob
-from ledgerhound.streaming.tables import BatchLog, SeenTransfers, merge_small_folders
+from ledgerhound.streaming.job import StreamJob, TypedFeedJob
+from ledgerhound.streaming.tables import merge_small_folders
 
 
 class LedgerStream(StreamJob):
@@ -33,14 +33,12 @@ class LedgerStream(StreamJob):
         return self.ledger.read()
 
 
-class ScreeningStream(StreamJob):
+class ScreeningStream(TypedFeedJob):
     """Puts each transfer of the typed feed that hits a screening test up for review, once.
 
     Every batch is tested against the score and network tables as they are at that time.
     """
 
-    input_schema = schemas.PENDING_TRANSFERS
-
     def __init__(
         self,
         spark: SparkSession,
@@ -56,11 +54,10 @@ class ScreeningStream(StreamJob):
         )
         self._scores = existing_table(spark, scores, schemas.SCORES)
         self._metrics = existing_table(spark, metrics, schemas.METRICS)
-        self._seen = SeenTransfers(spark, f"{self.location}/seen")
-        self._hits = BatchLog(spark, f"{self.location}/hits", schema)
+        self._hits = self.batch_log("hits", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counted = self._seen.first_arrivals(batch, batch_id)
+        counted = self.first_arrivals(batch, batch_id)
         hits = screen_transfers(counted, self._scores.read(), self._metrics.read(), self.rules)
         self._hits.add(hits, batch_id)
 

@@ -8,10 +8,14 @@ from abc import ABC, abstractmethod
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerhound.distributed.scratch import scratch_scope, stored
+from ledgerhound import schemas
+from ledgerhound.distributed.scratch import checkpointed, scratch_scope, stored
+from ledgerhound.operators.ingest import ARRIVAL_ORDER, new_transfers
 from ledgerhound.rules import DEFAULT_RULES, Rules
+from ledgerhound.streaming.tables import BatchLog, LiveTable
 
 
 class StreamJob(ABC):
@@ -25,6 +29,14 @@ class StreamJob(ABC):
         self.location = location.rstrip("/")
         self.rules = rules
 
+    def live_table(self, name: str, schema: str, *keys: str) -> LiveTable:
+        """One of the job's tables whose rows are replaced by key."""
+        return LiveTable(self.spark, f"{self.location}/{name}", schema, keys)
+
+    def batch_log(self, name: str, schema: str) -> BatchLog:
+        """One of the job's tables that are only appended to."""
+        return BatchLog(self.spark, f"{self.location}/{name}", schema)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as a streaming plan."""
         return stream
@@ -62,3 +74,25 @@ class StreamJob(ABC):
         # tables will skip. Read back in the job's own session, it gets adaptive execution.
         with scratch_scope(self.spark):
             self.process(stored(batch, self.spark), batch_id)
+
+
+class TypedFeedJob(StreamJob):
+    """A job on the typed feed, which delivers each transfer at least once."""
+
+    input_schema = schemas.PENDING_TRANSFERS
+
+    def first_arrivals(
+        self, batch: DataFrame, batch_id: int, ledger: DataFrame | None = None
+    ) -> DataFrame:
+        """The first row of each transfer that neither an earlier batch nor ``ledger`` has.
+
+        ``dropDuplicates`` would keep any copy within a batch, but copies may differ. A repeated
+        batch gets the same answer as before.
+        """
+        seen = self.batch_log("seen", "txn_id string")
+        known = seen.table.read().where(F.col("batch_id") < batch_id).select("txn_id")
+        if ledger is not None:
+            known = known.union(ledger.select("txn_id"))
+        counted = checkpointed(new_transfers(known, batch, ARRIVAL_ORDER))
+        seen.add(counted, batch_id)
+        return counted

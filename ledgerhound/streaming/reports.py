@@ -12,8 +12,8 @@ from ledgerhound.operators.scoring import scores_from_days, sender_days
 from ledgerhound.operators.trends import daily_trend, daily_volume
 from ledgerhound.schemas import TOTAL
 from ledgerhound.sources.tables import Table
-from ledgerhound.streaming.job import StreamJob
-from ledgerhound.streaming.tables import LiveTable, SeenTransfers
+from ledgerhound.streaming.job import StreamJob, TypedFeedJob
+from ledgerhound.streaming.tables import LiveTable
 
 
 class ScoreStream(StreamJob):
@@ -32,11 +32,11 @@ class ScoreStream(StreamJob):
             "account string, txn_date date, dated_count bigint, in_band_count bigint, "
             f"exposure {TOTAL}"
         )
-        return LiveTable(self.spark, f"{self.location}/days", schema, ["account", "txn_date"])
+        return self.live_table("days", schema, "account", "txn_date")
 
     @cached_property
     def _scores(self) -> LiveTable:
-        return LiveTable(self.spark, f"{self.location}/scores", schemas.SCORES, ["account"])
+        return self.live_table("scores", schemas.SCORES, "account")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sender_days(stream, self.rules)
@@ -90,30 +90,30 @@ def _pair_totals(transfers: DataFrame) -> DataFrame:
     )
 
 
-class EdgeStream(StreamJob):
+class EdgeStream(TypedFeedJob):
     """The graph's edges over a ledger and the typed feed that continues it.
 
     The ledger is taken as it was when the job was first created. Transfers that it or the feed
     already had do not count again.
     """
 
-    input_schema = schemas.PENDING_TRANSFERS
     _LEDGER_BATCH = -1
 
     def __init__(self, spark: SparkSession, location: str, ledger: str):
         super().__init__(spark, location)
-        history = Table(spark, f"{self.location}/ledger", schemas.TRANSFERS).start_from(ledger).read()
+        history = Table(spark, f"{self.location}/ledger", schemas.TRANSFERS).start_from(ledger)
         schema = f"src string, dst string, weight {TOTAL}, txn_count bigint, amount_count bigint"
-        self._seen = SeenTransfers(spark, f"{self.location}/seen", history)
-        self._edges = LiveTable(spark, f"{self.location}/edges", schema, ["src", "dst"])
-        self._edges.add(_pair_totals(history), self._LEDGER_BATCH)
+        self._ledger = history.read()
+        self._edges = self.live_table("edges", schema, "src", "dst")
+        self._edges.add(_pair_totals(self._ledger), self._LEDGER_BATCH)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def combine(rows: DataFrame) -> DataFrame:
             sums = [F.sum(name).alias(name) for name in ("weight", "txn_count", "amount_count")]
             return rows.groupBy("src", "dst").agg(*sums)
 
-        self._edges.merge(_pair_totals(self._seen.first_arrivals(batch, batch_id)), combine, batch_id)
+        counted = self.first_arrivals(batch, batch_id, self._ledger)
+        self._edges.merge(_pair_totals(counted), combine, batch_id)
 
     def result(self) -> DataFrame:
         mean = mean_of(F.col("weight"), F.col("amount_count"))

@@ -1,4 +1,4 @@
-"""Tables that take each batch of a stream once, at a cost that follows the batch."""
+"""Tables that take each batch of a stream once, writing only what it changes."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from ledgerhound.distributed.joins import rows_matching
 from ledgerhound.distributed.scratch import checkpointed
-from ledgerhound.operators.ingest import ARRIVAL_ORDER, new_transfers
 from ledgerhound.sources.tables import Table
 
 FOLDERS_PER_MERGE = 16
 
 
-def merge_small_folders(table: Table, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+def merge_small_folders(
+    table: Table, reduce: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
     """Keep a growing table's folders few by merging the newest, once enough are of one generation.
 
     The first folder, which may hold all earlier history, is left alone.
@@ -88,24 +89,3 @@ class LiveTable(BatchLog):
     def _current(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
         return rows.withColumn("age", age).where("age = 1").drop("age")
-
-
-class SeenTransfers:
-    """The ids that a feed with at-least-once delivery has brought so far.
-
-    ``dropDuplicates`` would keep any copy within a batch. Copies may differ, and the first to
-    arrive must win.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, ledger: DataFrame | None = None):
-        self._ids = BatchLog(spark, location, "txn_id string")
-        self._ledger = ledger
-
-    def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of a batch that count, the same ones if the batch is repeated."""
-        known = self._ids.table.read().where(F.col("batch_id") < batch_id).select("txn_id")
-        if self._ledger is not None:
-            known = known.union(self._ledger.select("txn_id"))
-        counted = checkpointed(new_transfers(known, batch, ARRIVAL_ORDER))
-        self._ids.add(counted, batch_id)
-        return counted

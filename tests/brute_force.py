@@ -101,7 +101,8 @@ def greedy_modularity(graph: dict) -> float:
         ends = [sorted((community[a], community[b])) for a, b in undirected]
         degrees = Counter(end for pair in ends for end in pair)
         between = Counter((a, b) for a, b in ends if a != b)
-        losses = [(degrees[a] * degrees[b] - 2 * len(ends) * n, a, b) for (a, b), n in between.items()]
+        volume = 2 * len(ends)
+        losses = [(degrees[a] * degrees[b] - volume * n, a, b) for (a, b), n in between.items()]
         loss, kept, merged = min(losses, default=(1, None, None))
         if loss > 0:
             return modularity(graph, community)
@@ -122,4 +123,5 @@ def roles(graph: dict) -> dict:
     """Each vertex's payers, payees and role."""
     payers, payees = Counter(dst for _, dst in graph), Counter(src for src, _ in graph)
     ranks, passages = pagerank(graph), betweenness(graph)
-    return {v: (payers[v], payees[v], role(payers[v], payees[v], ranks[v], passages[v])) for v in ranks}
+    degrees = {v: (payers[v], payees[v]) for v in ranks}
+    return {v: (*degrees[v], role(*degrees[v], ranks[v], passages[v])) for v in ranks}

@@ -16,7 +16,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = table_path(data_dir, name)
-        connection.read_parquet(f"{path}/*.parquet" if Path(path).is_dir() else path).create_view(name)
+        files = f"{path}/*.parquet" if Path(path).is_dir() else path
+        connection.read_parquet(files).create_view(name)
     return connection
 
 
@@ -35,7 +36,7 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         relation = connection.sql(statement)
         kinds = [str(kind).lower() for kind in relation.types]
-        columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(relation.columns, kinds)]
+        columns = list(zip(relation.columns, [SPARK_TYPES.get(kind, kind) for kind in kinds]))
         expected = in_order(relation.fetchall())
     assert frame.dtypes == columns
     actual = rows_of(frame)

@@ -17,7 +17,7 @@ ACCOUNTS = [
     "it's \"quoted\" \\ 100%",
     "",
     " ",
-    "￮",
+    "\uffee",
     "\U0001f4b0",
     "DE33000000000000003\n",
     *[f"PL44{number:024d}" for number in range(10)],
@@ -26,6 +26,13 @@ AMOUNTS = [
     *[None, 0, "-0.30", -7500, "0.01", "0.50", 97, 100, 100, 100, "2500.50", "4999.99", 8000],
     *["9999.99", 10_000, 10_000, 12_000, 14_999, "14999.01", 48_500, 50_000, 50_000, 100_000],
 ]
+FAULTS = [
+    {"txn_id": None},
+    {"timestamp": "2025-02-30T00:00:00"},
+    {"amount": "n/a"},
+    {"flagged": None},
+]
+LEVELS = ["HIGH", "MEDIUM", "MEDIUM", "LOW", "high"]
 # Clocks in the tests' session time zone skip the hour after this moment.
 CLOCK_CHANGE = datetime(2025, 3, 30, 2, 0)
 
@@ -62,8 +69,7 @@ def _deliveries(random: Random, known: list[dict], count: int) -> list[tuple[int
 def _line(random: Random, row: dict) -> str | None:
     # The damaged payloads are made up for the test.
     whole = json.dumps(record(row))
-    faults = [{"txn_id": None}, {"timestamp": "2025-02-30T00:00:00"}, {"amount": "n/a"}, {"flagged": None}]
-    damaged = [None, "", whole[:-9], "[]", "{}", json.dumps(record(row, **random.choice(faults)))]
+    damaged = [None, "", whole[:-9], "[]", "{}", json.dumps(record(row, **random.choice(FAULTS)))]
     return whole if random.random() < 0.8 else random.choice(damaged)
 
 
@@ -85,7 +91,7 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
     filed = _deliveries(random, transfers, 120)
     signals = ["velocity (5 txn/day, +15)", "velocity | structuring", "high-risk country", "Other"]
     roles = ["HUB", "CENTRAL", "CONSOLIDATOR", "DISTRIBUTOR", "STANDARD", "hub"]
-    typed_ids = [None, "unknown", f" \t{HOT} \n", f"​{HOT}", *ACCOUNTS]
+    typed_ids = [None, "unknown", f"\u00a0\t{HOT}\u2003\n", f"\u200b{HOT}", *ACCOUNTS]
     return {
         "transfers": transfers,
         "pending_transfers": with_copies(
@@ -103,14 +109,21 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
         ],
         "stored_scores": [
             (account, random.randrange(101), level, random.choice(signals))
-            for account, level in zip(ACCOUNTS[1:17], ["HIGH", "MEDIUM", "MEDIUM", "LOW", "high"] * 4)
+            for account, level in zip(ACCOUNTS[1:17], LEVELS * 4)
         ],
         "stored_metrics": [
-            (
-                *(account, 0.5, random.randrange(6), random.randrange(6)),
-                *(random.choice([0.0314615, 0.25, random.random()]), random.choice([0, 0, 0.03125])),
-                *(random.randrange(4), random.choice(roles), 0, random.choice(["NO ALERT", "LOW"])),
-            )
+            {
+                "account": account,
+                "degree_centrality": 0.5,
+                "in_degree": random.randrange(6),
+                "out_degree": random.randrange(6),
+                "pagerank": random.choice([0.0314615, 0.25, random.random()]),
+                "betweenness": random.choice([0, 0, 0.03125]),
+                "community_id": random.randrange(4),
+                "network_role": random.choice(roles),
+                "risk_score": 0,
+                "risk_level": random.choice(["NO ALERT", "LOW"]),
+            }
             for account in ACCOUNTS[:9] + ACCOUNTS[13:]
         ],
         "lookup_requests": with_copies(

@@ -19,8 +19,8 @@ SPACED = "PL22 0000 0000 0000 0000 0000 0002/SUB"
 
 def test_findings_are_numbered_in_a_fixed_order_without_gaps(spark):
     trails = {"A": "velocity | structuring | velocity", "B": "high-risk country", "C": "Velocity"}
-    candidates = frame(spark, schemas.SCORES, [(a, 50, "MEDIUM", text) for a, text in trails.items()])
-    found = rows_of(cases.case_typologies(candidates))
+    candidates = [(account, 50, "MEDIUM", trail) for account, trail in trails.items()]
+    found = rows_of(cases.case_typologies(frame(spark, schemas.SCORES, candidates)))
     assert [row[:3] for row in found] == [
         ("A", 1, "STRUCTURING"),
         ("A", 2, "VELOCITY ANOMALY"),
@@ -57,7 +57,8 @@ def test_a_draft_shows_its_facts_in_order(spark):
 
 def test_the_template_can_be_replaced(spark):
     candidates = frame(spark, schemas.SCORES, [("idle", 70, "HIGH", "")])
-    drafts = cases.case_drafts(ledger(spark, []), candidates, RUN_TIME, "{total_txn} {total_amount}")
+    template = "{total_txn} {total_amount}"
+    drafts = cases.case_drafts(ledger(spark, []), candidates, RUN_TIME, template)
     assert rows_of(drafts, "content") == [("0 n/a",)]
 
 

@@ -6,8 +6,18 @@ from random import Random
 import pytest
 
 from ledgerhound import schemas
-from ledgerhound.graph import adjacency, brandes, brandes_joins, build, components, louvain
-from ledgerhound.graph import metrics, pieces, random_walks, reach
+from ledgerhound.graph import (
+    adjacency,
+    brandes,
+    brandes_joins,
+    build,
+    components,
+    louvain,
+    metrics,
+    pieces,
+    random_walks,
+    reach,
+)
 from ledgerhound.graph.indexed import index_graph
 from ledgerhound.queries import network
 from tests import brute_force
@@ -152,7 +162,8 @@ def assert_good_communities(found: list[tuple], graph: dict) -> None:
         members[community].append(account)
     assert [account for account, _, _ in found] == brute_force.vertices(graph)
     assert all(size == len(members[community]) for _, community, size in found)
-    assert sorted(members, key=lambda c: (-len(members[c]), members[c][0])) == [*range(len(members))]
+    largest_first = sorted(members, key=lambda c: (-len(members[c]), members[c][0]))
+    assert largest_first == list(range(len(members)))
 
     labels = {account: community for account, community, _ in found}
     inside = [(a, b) for pair in graph for a, b in (pair, pair[::-1]) if labels[a] == labels[b]]
@@ -184,8 +195,8 @@ def test_communities_do_not_depend_on_partitioning(tangled, request, monkeypatch
 
 def test_cycles_are_found_in_large_and_small_pieces_alike(spark, monkeypatch):
     monkeypatch.setattr(pieces, "SMALL_PIECE_EDGES", 3)
-    random = Random(7)
-    pairs = {(f"{v:02d}", f"{v + random.choice([-2, -1, 1, 2, 3, 4]):02d}") for v in [*range(2, 40)] * 2}
+    random, strides = Random(7), [-2, -1, 1, 2, 3, 4]
+    pairs = {(f"{v:02d}", f"{v + random.choice(strides):02d}") for v in [*range(2, 40)] * 2}
     graph = dict.fromkeys(pairs, 1)
     reached = {v: brute_force.reachable(pairs, v) for v in brute_force.vertices(graph)}
     groups = {v: [other for other in reached[v] if v in reached[other]] for v in reached}

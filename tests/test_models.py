@@ -71,7 +71,8 @@ def test_outcomes_are_split_by_date_and_predicted(spark, request, tables):
     senders = {row["account_from"] for row in read_rows(data_dir, "transfers")} - {None}
 
     found = rows_of(learning.case_outcome_model(spark, data_dir))
-    assert [row[:2] for row in found] == [(a, subsets.get(a, "unreviewed")) for a in sorted(senders)]
+    expected = [(account, subsets.get(account, "unreviewed")) for account in sorted(senders)]
+    assert [row[:2] for row in found] == expected
     assert all(0 <= probability <= 1 for *_, probability in found)
     if tables == "sample_dir":
         held_out = {a: label for a, time, label in decided if a in senders and time >= LATE_APRIL}
@@ -135,7 +136,7 @@ def test_unusual_accounts_rank_first_although_no_rule_fires(spark):
         for name in customers
         for day in random.sample(range(80), 20)
     ]
-    rows += [transfer("night owl", name, 251, 24 * day + 3) for day, name in enumerate(customers[:20])]
+    rows += [transfer("night owl", customers[day], 251, 24 * day + 3) for day in range(20)]
     rows += [transfer(None, None, None, None, currency=None, channel=None)]
     found = anomalies.account_anomaly_scores(ledger(spark, rows)).orderBy("anomaly_rank").collect()
     assert [row.anomaly_rank for row in found] == list(range(1, 202))

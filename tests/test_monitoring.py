@@ -23,8 +23,8 @@ from tests.interruptions import stopped_at
 def cycle(spark, small_dir, tmp_path_factory):
     """A run that was stopped while saving the graph and then resumed: its store and a rerun."""
     root = str(tmp_path_factory.mktemp("store"))
-    stored = [table_path(small_dir, name) for name in ("transfers", "stored_scores", "stored_metrics")]
-    open_store(spark, root, *stored)
+    stored = ("transfers", "stored_scores", "stored_metrics")
+    open_store(spark, root, *[table_path(small_dir, name) for name in stored])
 
     def run():
         feed = table_path(small_dir, "feed_files")
@@ -56,7 +56,8 @@ def test_the_overview_combines_every_stage(cycle, small_dir, loaded_graph):
         score, level, signals = scores.get(account, (0, "UNKNOWN", "No data for this account"))
         place = roles.get(account, (None, None, None))
         blind = level in ("LOW", "UNKNOWN") and place[2] in ("HUB", "CENTRAL", "CONSOLIDATOR")
-        expected.append((account, score, level, signals, level in ("HIGH", "MEDIUM"), *place, blind))
+        drafted = level in ("HIGH", "MEDIUM")
+        expected.append((account, score, level, signals, drafted, *place, blind))
     assert rows_of(cycle[1]()) == expected
 
 
@@ -79,8 +80,10 @@ def test_the_network_table_gets_fresh_measures_and_keeps_closed_accounts(
     for account, rank in ranks.items():
         row = table[account]
         assert abs(row.pagerank - rank) <= 0.001 * rank + 5e-7
-        assert (row.pagerank, row.betweenness) == (round(row.pagerank, 6), round(passages[account], 4))
-        assert row.degree_centrality == round((row.in_degree + row.out_degree) / (len(ranks) - 1), 4)
+        assert row.pagerank == round(row.pagerank, 6)
+        assert row.betweenness == round(passages[account], 4)
+        degree = row.in_degree + row.out_degree
+        assert row.degree_centrality == round(degree / (len(ranks) - 1), 4)
         assert (row.risk_score, row.risk_level) == risks.get(account, (0, "NO ALERT"))
 
     found = brute_force.modularity(loaded_graph, {a: table[a].community_id for a in ranks})
@@ -94,8 +97,9 @@ def test_jobs_run_from_the_command_line(spark, tmp_path, capsys):
         cli.main(command.replace("@", f"{tmp_path}/").split(), spark)
         return capsys.readouterr().out
 
+    delivered = feed_file(*[transfer(amount=14_000) for _ in range(8)])
     (tmp_path / "feed").mkdir()
-    (tmp_path / "feed" / "day.json").write_text(feed_file(*[transfer(amount=14_000) for _ in range(8)]))
+    (tmp_path / "feed" / "day.json").write_text(delivered)
     (tmp_path / "rules.json").write_text(json.dumps({"high_from": 60}))
 
     assert "ledger_count: 8" in run("load --feed @feed --ledger @ledger --quarantine @refused")
@@ -106,6 +110,7 @@ def test_jobs_run_from_the_command_line(spark, tmp_path, capsys):
 
 
 def test_a_query_runs_from_the_command_line(spark, small_dir, tmp_path):
-    cli.main(["query", "--name", "ledger_count", "--data-dir", small_dir, "--output", str(tmp_path)], spark)
+    options = ["--name", "ledger_count", "--data-dir", small_dir, "--output", str(tmp_path)]
+    cli.main(["query", *options], spark)
     count = len(read_rows(small_dir, "transfers"))
     assert rows_of(read_from_bundle(spark, str(tmp_path), "ledger_count")) == [(count,)]

@@ -8,9 +8,10 @@ from ledgerhound import schemas
 from ledgerhound.graph.reach import fund_tracing
 from ledgerhound.graph.rings import laundering_rings
 from ledgerhound.operators import patterns
-from ledgerhound.queries import activity, network
-from ledgerhound.queries import ledger as ledger_queries
 from ledgerhound.queries import patterns as pattern_queries
+from ledgerhound.queries.activity import account_ranking
+from ledgerhound.queries.ledger import feed_file_audit
+from ledgerhound.queries.network import percentile_roles
 from tests.builders import at, frame, ledger, transfer, write_dataset
 from tests.comparison import assert_matches_sql, rows_of
 from tests.stated_in_sql import STATEMENTS
@@ -51,9 +52,9 @@ def test_only_the_latest_strictly_earlier_receipt_can_be_passed_through(spark):
     [
         pattern_queries.rolling_velocity_alerts,
         pattern_queries.pass_through_transfers,
-        activity.account_ranking,
-        network.percentile_roles,
-        ledger_queries.feed_file_audit,
+        account_ranking,
+        percentile_roles,
+        feed_file_audit,
     ],
     ids=lambda query: query.__name__,
 )
@@ -64,7 +65,7 @@ def test_ordered_queries_are_right_across_slices(spark, odd_dir, many_slices, qu
 def test_trips_of_every_length_are_found_once_in_dense_traffic(spark, tmp_path):
     random, amounts = Random(3), [48_499, 48_500, 49_999, 50_000, 50_000, 51_500, 51_547]
     rows = [
-        transfer(*random.choices("AAABCDE", k=2), random.choice(amounts), random.randrange(0, 240, 6))
+        transfer(*random.choices("AAABCDE", k=2), random.choice(amounts), 6 * random.randrange(40))
         for _ in range(500)
     ]
     data_dir, query = write_dataset(tmp_path, transfers=rows), pattern_queries.round_trips
@@ -73,7 +74,7 @@ def test_trips_of_every_length_are_found_once_in_dense_traffic(spark, tmp_path):
     assert_matches_sql(found, STATEMENTS[query], data_dir)
 
 
-def test_similar_senders_are_all_found_despite_twins_and_popular_payees(spark, tmp_path, many_slices):
+def test_similar_senders_are_found_despite_twins_and_popular_payees(spark, tmp_path, many_slices):
     random, rows = Random(4), []
     for number in range(120):
         circle = [f"payee {number % 6} {i}" for i in range(4 + 2 * (number % 6))]
@@ -127,7 +128,8 @@ def test_rings_are_followed_through_splits_and_kept_apart_at_shared_exits(spark)
     rings = laundering_rings(ledger(spark, rows), scores)
     summary = "ring_id", "ring_layers", "ring_inflow", "ring_risky_members"
     assert set(rows_of(rings, *summary)) == {("r1", 3, 100_000, 1), ("x1", 4, 40_000, 0)}
-    assert rows_of(rings.where("ring_id = 'r1'"), "layer", "account", "role", "received", "sent") == [
+    first_ring = rings.where("ring_id = 'r1'")
+    assert rows_of(first_ring, "layer", "account", "role", "received", "sent") == [
         (0, "source", "SOURCE", 0, 100_000),
         (1, "r1", "RELAY", 100_000, 99_000),
         (2, "r2 left", "RELAY", 60_000, 59_000),

@@ -104,7 +104,8 @@ def test_values_are_converted_exactly_in_lines_and_in_files(spark):
 
 
 def test_a_file_is_one_complete_array_of_valid_records(spark):
-    unreadable = [None, "", "null", '"[]"', VALID, f"[{VALID}", f"[{VALID}] x", "[][]", "[],[]", "[1]]"]
+    unreadable = [None, "", "null", '"[]"', VALID, f"[{VALID}"]
+    unreadable += [f"[{VALID}] x", "[][]", "[],[]", "[1]]"]
     expected = dict.fromkeys(unreadable, ("unreadable", None, None)) | {
         " [ ]\n": ("loaded", 0, 0),
         f"[{VALID}, {VALID}]": ("loaded", 2, 0),

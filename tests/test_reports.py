@@ -36,7 +36,12 @@ def test_segments_and_daily_rates(spark):
     [
         (
             [50, 25, 25, None],
-            [(1, "50.0%", "50.0%"), (2, "25.0%", "75.0%"), (2, "25.0%", "100.0%"), (4, None, "100.0%")],
+            [
+                (1, "50.0%", "50.0%"),
+                (2, "25.0%", "75.0%"),
+                (2, "25.0%", "100.0%"),
+                (4, None, "100.0%"),
+            ],
         ),
         ([33, -1], [(1, "103.13%", "103.13%"), (2, "-3.13%", "100.0%")]),
         ([LARGEST_AMOUNT, "-0.01"], [(1, "100.0%", "100.0%"), (2, "0.0%", "100.0%")]),
@@ -86,7 +91,7 @@ def test_active_accounts_are_estimated_closely(spark, request, tables):
     found = rows_of(activity.approx_active_accounts(spark, data_dir))
     assert {row[0]: row[1] for row in found} == Counter(row["ts"].date() for row in dated)
     for day, _, that_day, trailing in found:
-        period = set().union(*[seen for past, seen in active.items() if 0 <= (day - past).days < 30])
+        period = set().union(*[active[past] for past in active if 0 <= (day - past).days < 30])
         assert that_day == pytest.approx(len(active[day]), rel=0.05, abs=2)
         assert trailing == pytest.approx(len(period), rel=0.05, abs=2)
 

@@ -13,9 +13,8 @@ SCHEMA = "account string, score int"
 
 
 def failing(spark):
-    return frame(spark, SCHEMA, [("A", 9)]).repartition(1).withColumn(
-        "score", F.raise_error(F.lit("stopped")).cast("int")
-    )
+    error = F.raise_error(F.lit("stopped")).cast("int")
+    return frame(spark, SCHEMA, [("A", 9)]).repartition(1).withColumn("score", error)
 
 
 def test_upsert_inserts_overwrites_and_keeps(spark, tmp_path):
@@ -28,7 +27,9 @@ def test_upsert_inserts_overwrites_and_keeps(spark, tmp_path):
     assert rows_of(before) == [("A", 1), ("B", 1)]
 
 
-@pytest.mark.parametrize("write", [Table.append, Table.replace, lambda t, rows: t.upsert(rows, "account")])
+@pytest.mark.parametrize(
+    "write", [Table.append, Table.replace, lambda table, rows: table.upsert(rows, "account")]
+)
 def test_a_failed_write_leaves_the_table_whole(spark, tmp_path, write):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.append(frame(spark, SCHEMA, [("A", 1)]))
