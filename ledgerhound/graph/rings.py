@@ -44,24 +44,45 @@ class RingRules:
 DEFAULT_RING_RULES = RingRules()
 
 
-def _relay_buckets(moves: DataFrame, rules: RingRules) -> DataFrame:
-    """The ``account, currency, bucket`` of every fragment of a relaying episode."""
+def _paying_episodes(moves: DataFrame, rules: RingRules) -> DataFrame:
+    """The buckets of each short episode that opens with a receipt, with what it ``sent``."""
     keys = ["account", "currency"]
-    events = moves.selectExpr("*", "stack(2, src, false, dst, true) AS (account, incoming)")
-    measures = {
-        "received": F.expr("sum(amount) FILTER (WHERE incoming)"),
-        "sent": F.expr("sum(amount) FILTER (WHERE NOT incoming)"),
-        "first_sent": F.expr("min(ts) FILTER (WHERE NOT incoming)"),
+    events = moves.selectExpr("*", "stack(2, src, true, dst, false) AS (account, paying)")
+    payments = {
+        "sent": F.expr("sum(amount) FILTER (WHERE paying)"),
+        "first_sent": F.expr("min(ts) FILTER (WHERE paying)"),
+        "last_sent": F.expr("max(ts) FILTER (WHERE paying)"),
     }
-    pieces = with_episode(fragments(events, keys, rules.quiet_gap, measures), keys, rules.quiet_gap)
-    episode, start = Window.partitionBy(*keys, "episode"), F.col("episode")
-    received = F.sum("received").over(episode)
-    relays = (
-        F.sum("sent").over(episode).between(received * rules.min_share, received)
-        & (F.min("first_sent").over(episode) > start)
-        & (F.max("last_ts").over(episode) <= start + interval(rules.longest_episode))
+    pieces = with_episode(fragments(events, keys, rules.quiet_gap, payments), keys, rules.quiet_gap)
+    whole, start = Window.partitionBy(*keys, "episode"), F.col("episode")
+    episodes = pieces.select(
+        *keys,
+        "episode",
+        "bucket",
+        F.sum("sent").over(whole).alias("sent"),
+        F.min("first_sent").over(whole).alias("first_sent"),
+        F.max("last_sent").over(whole).alias("last_sent"),
+    )
+    short = F.col("last_sent") <= start + interval(rules.longest_episode)
+    return episodes.where((F.col("first_sent") > start) & short)
+
+
+def _relay_buckets(moves: DataFrame, rules: RingRules) -> DataFrame:
+    """The ``account, currency, bucket, last_sent`` of the episodes that pass their receipts on.
+
+    Money that arrives after the last payment, as at the end of a loop, is not part of that.
+    """
+    episodes = stored(_paying_episodes(moves, rules))
+    bucket, episode = ["account", "currency", "bucket"], ["account", "currency", "episode"]
+    received = F.col("received")
+    balanced = (
+        skew_join(moves.withColumnRenamed("dst", "account"), episodes, bucket)
+        .where("ts < last_sent")
+        .groupBy(*episode, "sent")
+        .agg(F.sum("amount").alias("received"))
+        .where(F.col("sent").between(received * rules.min_share, received))
     )
-    return pieces.withColumn("relays", relays).where("relays").select(*keys, "bucket", "relays")
+    return episodes.join(balanced, episode, "left_semi").select(*bucket, "last_sent")
 
 
 def _ring_transfers(transfers: DataFrame, rules: RingRules) -> DataFrame:
@@ -70,13 +91,17 @@ def _ring_transfers(transfers: DataFrame, rules: RingRules) -> DataFrame:
         transfers.where(between_accounts() & (F.col("amount") >= rules.min_amount))
         .selectExpr("account_from AS src", "account_to AS dst", "currency", "ts", "amount")
         .dropna()
+        .withColumn("bucket", time_bucket(rules.quiet_gap))
     )
     relaying = stored(_relay_buckets(moves, rules))
-    marked = moves.withColumn("bucket", time_bucket(rules.quiet_gap))
-    for end in ("src", "dst"):
+    for end, condition in (("src", "ts <= last_sent"), ("dst", "ts < last_sent")):
         keys = [end, "currency", "bucket"]
-        marked = skew_join(marked, relaying.toDF(*keys, f"{end}_relays"), keys, "left")
-    return marked.fillna(False).where("src_relays OR dst_relays").drop("bucket")
+        moves = (
+            skew_join(moves, relaying.withColumnRenamed("account", end), keys, "left")
+            .withColumn(f"{end}_relays", F.expr(f"({condition}) IS TRUE"))
+            .drop("last_sent")
+        )
+    return moves.where("src_relays OR dst_relays").drop("bucket")
 
 
 def _layered_relays(moves: DataFrame) -> DataFrame:

@@ -139,5 +139,17 @@ def test_rings_are_followed_through_splits_and_kept_apart_at_shared_exits(spark)
     ]
 
 
+def test_a_ring_may_end_at_its_first_relay(spark):
+    loop = ledger(spark, chain(["source", "a", "b", "c", "a"]))
+    rings = laundering_rings(loop, frame(spark, schemas.SCORES, []))
+    assert rows_of(rings, "layer", "account", "role") == [
+        (0, "source", "SOURCE"),
+        (1, "a", "RELAY"),
+        (2, "b", "RELAY"),
+        (3, "c", "RELAY"),
+        (4, "a", "EXIT"),
+    ]
+
+
 def test_an_empty_ledger_has_no_rings(spark, empty_dir):
     assert pattern_queries.laundering_ring_discovery(spark, empty_dir).collect() == []
