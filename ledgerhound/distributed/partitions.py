@@ -2,7 +2,18 @@
 
 from pyspark.sql import SparkSession
 
+FEWEST_ROWS_PER_TASK = 100_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Partitions for data that adaptive execution cannot resize, such as a cached table.
+
+    That is the session's number, unless it leaves more tasks than cores nearly empty.
+    """
+    worthwhile = max(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS_PER_TASK)
+    return min(shuffle_partitions(spark), worthwhile)

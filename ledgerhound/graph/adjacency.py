@@ -5,7 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.distributed.partitions import shuffle_partitions
+from ledgerhound.distributed.partitions import partitions_for
 from ledgerhound.distributed.scratch import checkpointed, measured
 
 # A vertex with fewer edges than this is not worth splitting, whatever its share.
@@ -26,8 +26,9 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame, edge_count: int | None = None, values_per_vertex: int = 1):
-        partitions = shuffle_partitions(edges.sparkSession)
         edge_count = edges.count() if edge_count is None else edge_count
+        messages = edge_count * values_per_vertex
+        self._partitions = partitions = partitions_for(edges.sparkSession, messages)
         self._hubs = self._find_hubs(edges, edge_count, partitions)
         self._keys = ["src"]
         if self._hubs is not None:
@@ -35,7 +36,7 @@ class Adjacency:
             edges = self._with_shard(edges, "pmod(xxhash64(*), coalesce(_shards, 1))")
 
         edges = edges.repartition(partitions, *self._keys)
-        if edge_count * values_per_vertex <= HASH_JOIN_ROWS * partitions:
+        if messages <= HASH_JOIN_ROWS * partitions:
             self._strategy = "shuffle_hash"
         else:
             self._strategy, edges = "merge", edges.sortWithinPartitions(*self._keys)
@@ -53,6 +54,7 @@ class Adjacency:
         values = values.withColumnRenamed("id", "src")
         if self._hubs is not None:
             values = self._with_shard(values, "explode(sequence(0L, coalesce(_shards, 1) - 1))")
+        values = values.repartition(self._partitions, *self._keys)
         return self._edges.join(values.hint(self._strategy), self._keys)
 
     def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
