@@ -1,9 +1,13 @@
 """Communities of the undirected, unweighted graph by the Louvain method (Blondel et al., 2008).
 
 Merging the best pair of communities, one pair at a time, is sequential. Louvain reaches about
-the same modularity in a few dozen parallel steps: vertices move to the neighbouring
-community that suits them best, communities are contracted to vertices, and both are repeated.
-Seeded hashes make every choice, and sums are exact, so the result is repeatable.
+the same modularity in a few dozen parallel steps: vertices move to the neighbouring community
+that suits them best, communities are contracted to vertices, and both are repeated. Seeded
+hashes make every choice, and sums are exact, so the result is repeatable.
+
+``volume`` is the sum of all degrees. A vertex's ``fit`` in a community is the number of links
+that it has into it, less the number expected by chance. Its ``surplus`` is the same for its own
+community, itself included; the surpluses add up to the modularity times the volume.
 """
 
 from collections.abc import Iterator
@@ -91,7 +95,8 @@ def _improved(adjacency: Adjacency, start: _Partition, volume: int, seed: int) -
             best = attempt
         else:
             share = max(share * MOVING_SHARE, SMALLEST_MOVING_SHARE)
-        if best is not start and (best.promised_gain < GAIN_TO_CONTINUE or step >= STEPS_PER_LEVEL):
+        settled = best.promised_gain < GAIN_TO_CONTINUE or step >= STEPS_PER_LEVEL
+        if settled and best is not start:
             break
     return best
 

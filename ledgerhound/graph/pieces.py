@@ -68,7 +68,8 @@ def solve_small_pieces(edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         remaining = stored(skew_join(edges, too_large, "piece", "left_semi").drop("piece"))
         edges = skew_join(edges, too_large, "piece", "left_anti")
 
-    bundles = max(1, ceil(4 * size["edges"] / SMALL_PIECE_EDGES))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    bundles = max(cores, ceil(4 * size["edges"] / SMALL_PIECE_EDGES))
     dealt = edges.select("src", "dst", F.pmod(F.xxhash64("piece"), F.lit(bundles)).alias("bundle"))
     labels = dealt.groupBy("bundle").applyInArrow(_strong_components, "id bigint, label bigint")
     return stored(labels), remaining
