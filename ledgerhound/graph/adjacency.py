@@ -1,5 +1,6 @@
 """Edges held in place while an algorithm repeatedly sends values along them."""
 
+from math import ceil
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerhound.distributed.partitions import partitions_for
 from ledgerhound.distributed.scratch import checkpointed, measured
 
-# A vertex with fewer edges than this is not worth splitting, whatever its share.
+# A vertex that sends fewer rows than this is not worth splitting, whatever its share.
 SMALLEST_SHARD = 10_000
 # Up to this many rows per task are joined in a hash table; more need a join that can spill.
 HASH_JOIN_ROWS = 2_000_000
@@ -29,7 +30,8 @@ class Adjacency:
         edge_count = edges.count() if edge_count is None else edge_count
         messages = edge_count * values_per_vertex
         self._partitions = partitions = partitions_for(edges.sparkSession, messages)
-        self._hubs = self._find_hubs(edges, edge_count, partitions)
+        shard_size = ceil(max(SMALLEST_SHARD, messages / (2 * partitions)) / values_per_vertex)
+        self._hubs = self._find_hubs(edges, shard_size) if edge_count > shard_size else None
         self._keys = ["src"]
         if self._hubs is not None:
             self._keys.append("_shard")
@@ -62,10 +64,7 @@ class Adjacency:
         return marked.selectExpr(*rows.columns, f"{shard} AS _shard")
 
     @staticmethod
-    def _find_hubs(edges: DataFrame, edge_count: int, partitions: int) -> DataFrame | None:
-        shard_size = max(SMALLEST_SHARD, edge_count // (2 * partitions))
-        if edge_count <= shard_size:
-            return None
+    def _find_hubs(edges: DataFrame, shard_size: int) -> DataFrame | None:
         shards = edges.groupBy("src").agg(F.ceil(F.count("*") / shard_size).alias("_shards"))
         hubs, found = measured(checkpointed, shards.where("_shards > 1"), count=F.count("*"))
         return hubs if found["count"] else None

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.distributed.scratch import checkpointed
-from ledgerhound.graph.indexed import IndexedGraph
 
 # Tasks receive this code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -110,16 +109,18 @@ def _summed_dependencies(edges: _Edges, sources: np.ndarray) -> np.ndarray:
     return total
 
 
-def dependencies(graph: IndexedGraph, sources: DataFrame) -> DataFrame:
-    """Each vertex's ``dependency`` summed over the sources. The caller checks the graph's size."""
-    context, vertex_count = sources.sparkSession.sparkContext, graph.vertex_count
-    flows = graph.flows.selectExpr("src", "dst", "bigint(weight * 100)").toArrow()
-    shared = context.broadcast([column.to_numpy() for column in flows.columns])
+def dependencies(edges: DataFrame, vertex_count: int, sources: DataFrame) -> DataFrame:
+    """Each vertex's ``dependency`` summed over the sources, on edges ``src, dst, cents``.
+
+    The caller must have checked that the edges are few enough to broadcast.
+    """
+    context = edges.sparkSession.sparkContext
+    shared = context.broadcast([column.to_numpy() for column in edges.toArrow().columns])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = _Edges(*shared.value, vertex_count)
+        graph = _Edges(*shared.value, vertex_count)
         for batch in batches:
-            shares = _summed_dependencies(edges, batch.column("id").to_numpy())
+            shares = _summed_dependencies(graph, batch.column("id").to_numpy())
             passed = np.flatnonzero(shares)
             yield pa.record_batch({"id": passed, "dependency": shares[passed]})
 

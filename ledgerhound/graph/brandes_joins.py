@@ -1,81 +1,74 @@
-"""Shortest-path dependencies by joins alone, for graphs of any size."""
+"""Shortest-path dependencies by joins alone, for graphs of any size.
 
-from math import ceil
+A batch of searches runs as one search over as many copies of the graph. Vertex ``v`` of copy
+``i`` is the cell ``i * n + v``, and all copies share the one cached set of edges.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.distributed.joins import skew_join
+from ledgerhound.distributed.ordering import numbered
 from ledgerhound.distributed.partitions import shuffle_partitions
-from ledgerhound.distributed.scratch import checkpointed, measured, stored
+from ledgerhound.distributed.scratch import checkpointed, measured, scratch_scope, stored
 from ledgerhound.graph.adjacency import Adjacency
-from ledgerhound.graph.indexed import IndexedGraph
 from ledgerhound.graph.propagation import spread_minimum
 
 # Sources are taken in batches that keep about this many distances in each partition.
 DISTANCES_PER_PARTITION = 5_000_000
 
 
-def _shortest_path_edges(adjacency: Adjacency, sources: DataFrame) -> DataFrame:
-    """The edges ``source, src, dst`` that lie on a shortest path from each source."""
+def _shortest_path_steps(adjacency: Adjacency, roots: DataFrame, n: int) -> DataFrame:
+    """The edges between cells that lie on a shortest path from a root, whose ``value`` is 0."""
+    further = f"CAST(value + cents AS {dict(roots.dtypes)['value']}) AS value"
 
     def extended(distances: DataFrame) -> DataFrame:
-        return adjacency.follow(distances).selectExpr(
-            "source", "src", "dst AS id", "CAST(value + weight AS DECIMAL(36, 2)) AS value"
-        )
+        at_vertices = distances.selectExpr("id AS cell", f"id % {n} AS id", "value")
+        return adjacency.follow(at_vertices).selectExpr("cell", "cell - src + dst AS id", further)
 
-    start = sources.selectExpr("id AS source", "id", "CAST(0 AS DECIMAL(36, 2)) AS value")
-    keys = ["source", "id"]
-    distances = spread_minimum(start, lambda state: extended(state.where("fresh")), keys)
-    tight = skew_join(extended(distances), distances, [*keys, "value"], "left_semi")
-    return stored(tight.selectExpr("source", "src", "id AS dst"))
+    distances = spread_minimum(roots, lambda state: extended(state.where("fresh")))
+    tight = skew_join(extended(distances), distances, ["id", "value"], "left_semi")
+    return stored(tight.selectExpr("cell AS src", "id AS dst"))
 
 
 def _sum_over_paths(steps: DataFrame, start: DataFrame) -> DataFrame:
-    """For each ``source, id``, the ``total`` of the start values over all paths that end there.
-
-    ``steps`` are acyclic edges. A path of no edges does not count.
-    """
-    edges = steps.selectExpr("array(source, src) AS src", "source", "dst")
-    state = start.selectExpr("source", "id", "value", "0D AS total")
-    with Adjacency(edges) as adjacency:
+    """Sum each start ``value`` over the paths of one or more acyclic steps to each ``id``."""
+    wave, waves, total = start, [], F.expr("sum(value) AS value")
+    with Adjacency(steps) as adjacency:
         while True:
-            wave = state.where("value > 0").selectExpr("array(source, id) AS id", "value")
-            arriving = adjacency.follow(wave).selectExpr("source", "dst", "value", "value AS total")
-            merged = (
-                state.selectExpr("source", "id", "0D AS value", "total")
-                .union(arriving)
-                .groupBy("source", "id")
-                .agg(F.expr("sum(value) AS value"), F.expr("sum(total) AS total"))
-            )
-            state, progress = measured(checkpointed, merged, moving=F.expr("count_if(value > 0)"))
-            if not progress["moving"]:
-                return state.drop("value")
-
-
-def _batch_dependencies(steps: DataFrame, sources: DataFrame) -> DataFrame:
-    """A vertex's paths from the source, times its share of the paths on to each target."""
-    roots = sources.selectExpr("id AS source", "id", "1D AS value")
-    paths = _sum_over_paths(steps, roots).where("id <> source").withColumnRenamed("total", "paths")
-    onward = _sum_over_paths(
-        steps.selectExpr("source", "dst AS src", "src AS dst"),
-        paths.selectExpr("source", "id", "1 / paths AS value"),
-    )
-    return paths.join(onward, ["source", "id"]).selectExpr("id", "paths * total AS dependency")
-
-
-def dependencies(graph: IndexedGraph, sources: DataFrame) -> DataFrame:
-    """Each vertex's ``dependency`` summed over the sources."""
-    source_count = sources.count()
-    capacity = DISTANCES_PER_PARTITION * shuffle_partitions(sources.sparkSession)
-    batch_size = max(1, min(source_count, capacity // graph.vertex_count))
-    batch_count = ceil(source_count / batch_size)
-
-    total = graph.vertices.selectExpr("id", "0D AS dependency")
-    with Adjacency(graph.flows, graph.edge_count, values_per_vertex=batch_size) as adjacency:
-        for number in range(batch_count):
-            batch = sources.where(F.pmod(F.xxhash64("id"), batch_count) == number)
-            found = _batch_dependencies(_shortest_path_edges(adjacency, batch), batch)
-            summed = total.union(found).groupBy("id").agg(F.sum("dependency").alias("dependency"))
-            total = stored(summed)
-    return total
+            arriving = adjacency.follow(wave).groupBy(F.expr("dst AS id")).agg(total)
+            wave, size = measured(checkpointed, arriving, cells=F.count("*"))
+            waves.append(wave)
+            if not size["cells"]:
+                return stored(reduce(DataFrame.union, waves).groupBy("id").agg(total))
+
+
+def _cell_dependencies(steps: DataFrame, roots: DataFrame) -> DataFrame:
+    """A cell's paths from its root, times its share of the paths on to each target."""
+    paths = _sum_over_paths(steps, roots.selectExpr("id", "1D AS value")).toDF("id", "paths")
+    backward = steps.selectExpr("dst AS src", "src AS dst")
+    onward = _sum_over_paths(backward, paths.selectExpr("id", "1 / paths AS value"))
+    return paths.join(onward, "id").selectExpr("id", "paths * value AS dependency")
+
+
+def dependencies(edges: DataFrame, vertex_count: int, sources: DataFrame) -> DataFrame:
+    """Each vertex's ``dependency`` summed over the sources, on edges ``src, dst, cents``."""
+    spark, n = edges.sparkSession, vertex_count
+    searches = checkpointed(numbered(sources.select("id"), ["id"], "search"))
+    source_count = searches.count()
+    batch_size = max(1, min(source_count, DISTANCES_PER_PARTITION * shuffle_partitions(spark) // n))
+    zero = F.lit(0).cast(edges.schema["cents"].dataType).alias("value")
+    total = F.expr("sum(dependency) AS dependency")
+
+    sums = searches.selectExpr("id", "0D AS dependency")
+    with Adjacency(edges, values_per_vertex=batch_size) as adjacency:
+        for first in range(0, source_count, batch_size):
+            batch = searches.where(F.col("search").between(first, first + batch_size - 1))
+            roots = batch.select(F.expr(f"(search - {first}) * {n} + id AS id"), zero)
+            with scratch_scope(spark):
+                cells = _cell_dependencies(_shortest_path_steps(adjacency, roots, n), roots)
+                found = cells.selectExpr(f"id % {n} AS id", "dependency")
+                sums = checkpointed(sums.union(found).groupBy("id").agg(total))
+    return sums

@@ -31,6 +31,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the DataFrame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """Names, types and values must agree; only doubles may differ, in their last bits."""
     with connect(data_dir) as connection:

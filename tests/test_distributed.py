@@ -19,7 +19,7 @@ from ledgerhound.distributed.scratch import scratch_root, scratch_scope, stored
 from ledgerhound.functions.money import rounded_ratio
 from ledgerhound.queries import casework, risk
 from tests.builders import frame
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 few_examples = settings(
     max_examples=6,
@@ -32,7 +32,7 @@ few_examples = settings(
 
 def final_plan(rows) -> str:
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(rows)
 
 
 @few_examples
