@@ -112,3 +112,8 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int)
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key."""
     return top_per_key(rows, keys, order, 1).drop("position")
+
+
+def largest_first(report: DataFrame, *measures: str) -> DataFrame:
+    """Sort a report for reading: by falling measures, nulls last, then by its first column."""
+    return report.orderBy(*map(F.desc, measures), report.columns[0])

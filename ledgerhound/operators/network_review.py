@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.distributed.joins import skew_join
-from ledgerhound.distributed.ordering import running_totals
+from ledgerhound.distributed.ordering import largest_first, running_totals
 from ledgerhound.functions.conditions import is_blind_spot, is_prominent, is_risky
 from ledgerhound.functions.money import sum_or_zero
 from ledgerhound.graph.metrics import first_role
@@ -13,8 +13,9 @@ from ledgerhound.rules import DEFAULT_ROLE_RULES, DEFAULT_RULES, NO_ALERT, UNKNO
 
 
 def role_distribution(metrics: DataFrame) -> DataFrame:
-    """The number of accounts in each role that occurs."""
-    return metrics.groupBy("network_role").agg(F.count("*").alias("accounts"))
+    """The number of accounts in each role that occurs, most common first."""
+    counts = metrics.groupBy("network_role").agg(F.count("*").alias("accounts"))
+    return largest_first(counts, "accounts")
 
 
 def network_blind_spots(metrics: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerhound import schemas
+from ledgerhound.distributed.ordering import largest_first
 from ledgerhound.distributed.scratch import scratch_scope, stored
 from ledgerhound.graph import build
 from ledgerhound.graph.brandes import SAMPLED_SOURCES
@@ -63,7 +63,7 @@ def refresh_metrics(
         measured = graph_metrics(*load_graph(spark, graph), role_rules, sources)
         fresh = Table(spark, metrics, schemas.METRICS).upsert(measured, "account")
     return MetricsReport(
-        fresh.orderBy(F.desc("pagerank"), "account"),
-        role_distribution(fresh).orderBy(F.desc("accounts"), "network_role"),
+        largest_first(fresh, "pagerank"),
+        role_distribution(fresh),
         network_blind_spots(fresh),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
+from ledgerhound.distributed.ordering import largest_first
 from ledgerhound.distributed.scratch import checkpointed
 from ledgerhound.operators import alerts, cases, flows, lookups, profiles, trends
 from ledgerhound.rules import DEFAULT_RULES, Rules
@@ -34,8 +35,8 @@ def run_alerts(
     structuring = alerts.structuring_alerts(transfers, rules)
     jurisdiction = alerts.jurisdiction_alerts(transfers, rules)
     lists = {
-        "structuring_alerts": structuring.orderBy(F.desc("txn_count"), "account_from"),
-        "jurisdiction_alerts": jurisdiction.orderBy(F.desc("total_amount"), "account_from"),
+        "structuring_alerts": largest_first(structuring, "txn_count"),
+        "jurisdiction_alerts": largest_first(jurisdiction, "total_amount"),
         "velocity_alerts": alerts.velocity_alerts(transfers, rules),
     }
     return alerts.combined_alerts(*publish_bundle(spark, output, lists).values(), rules)
@@ -58,13 +59,12 @@ def run_analysis(
     transfers = read_table(spark, ledger, schemas.TRANSFERS)
     activity = checkpointed(profiles.sender_activity(transfers, rules))
     risk_view = profiles.account_risk_view(activity, read_table(spark, scores, schemas.SCORES))
-    by_turnover = [F.desc("total_amount"), "account_from"]
     reports = {
-        "account_profiles": profiles.account_profiles(activity).orderBy(*by_turnover),
-        "account_ranking": profiles.account_ranking(activity).orderBy(*by_turnover),
+        "account_profiles": largest_first(profiles.account_profiles(activity), "total_amount"),
+        "account_ranking": largest_first(profiles.account_ranking(activity), "total_amount"),
         "daily_trend": trends.daily_trend(trends.daily_volume(transfers)).orderBy("txn_date"),
         "top_flows": flows.largest_flows(flows.flow_matrix(transfers)),
-        "account_risk_view": risk_view.orderBy(F.desc("risk_score"), *by_turnover),
+        "account_risk_view": largest_first(risk_view, "risk_score", "total_amount"),
     }
     written = publish_bundle(spark, output, reports)
     return reduce(DataFrame.union, [_control_row(name, rows) for name, rows in written.items()])
@@ -89,8 +89,7 @@ def draft_cases(
     if count:
         with Output(spark, output).replacement() as folder:
             drafts.write_drafts(cases.case_drafts(transfers, candidates, run_time), folder)
-    index = drafts.read_index(spark, folder).orderBy(F.desc("score"), "account")
-    return DraftReport(count, folder, index)
+    return DraftReport(count, folder, largest_first(drafts.read_index(spark, folder), "score"))
 
 
 def answer_request_log(

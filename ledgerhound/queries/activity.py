@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhound.distributed.ordering import largest_first
 from ledgerhound.distributed.scratch import scratch_path
 from ledgerhound.operators import flows, profiles, trends
 from ledgerhound.plans.reports import run_analysis
@@ -16,7 +17,8 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sender's activity and value segment."""
-    return profiles.account_profiles(profiles.sender_activity(load(spark, data_dir, "transfers")))
+    activity = profiles.sender_activity(load(spark, data_dir, "transfers"))
+    return largest_first(profiles.account_profiles(activity), "total_amount")
 
 
 def account_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,8 @@ def account_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_risk_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sender's activity beside its stored score."""
     activity = profiles.sender_activity(load(spark, data_dir, "transfers"))
-    return profiles.account_risk_view(activity, load(spark, data_dir, "stored_scores"))
+    view = profiles.account_risk_view(activity, load(spark, data_dir, "stored_scores"))
+    return largest_first(view, "risk_score", "total_amount")
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +40,7 @@ def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily volume against its moving average, with anomalous days marked."""
-    return trends.daily_trend(daily_volume(spark, data_dir))
+    return trends.daily_trend(daily_volume(spark, data_dir)).orderBy("txn_date")
 
 
 def account_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

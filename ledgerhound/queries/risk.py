@@ -3,8 +3,8 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ledgerhound.distributed.ordering import largest_first
 from ledgerhound.distributed.scratch import scratch_path
 from ledgerhound.operators import alerts, calibration, score_audit, scoring
 from ledgerhound.plans.reports import run_alerts
@@ -16,12 +16,13 @@ logger = logging.getLogger(__name__)
 
 def structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders with repeated transfers just under the reporting threshold."""
-    return alerts.structuring_alerts(load(spark, data_dir, "transfers"))
+    return largest_first(alerts.structuring_alerts(load(spark, data_dir, "transfers")), "txn_count")
 
 
 def jurisdiction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's exposure to high-risk countries, by country and currency."""
-    return alerts.jurisdiction_alerts(load(spark, data_dir, "transfers"))
+    exposures = alerts.jurisdiction_alerts(load(spark, data_dir, "transfers"))
+    return largest_first(exposures, "total_amount")
 
 
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +57,7 @@ def account_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which accounts are risky and why, highest score first."""
-    scores = scoring.risk_scores(load(spark, data_dir, "transfers"))
-    return scores.orderBy(F.desc("score"), "account")
+    return largest_first(scoring.risk_scores(load(spark, data_dir, "transfers")), "score")
 
 
 def score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
