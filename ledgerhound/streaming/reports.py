@@ -6,44 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
+from ledgerhound.distributed.joins import rows_matching
 from ledgerhound.functions.conditions import between_accounts
 from ledgerhound.functions.money import mean_of
+from ledgerhound.graph.build import attach_risk, graph_vertices
 from ledgerhound.operators.scoring import scores_from_days, sender_days
 from ledgerhound.operators.trends import daily_trend, daily_volume
 from ledgerhound.schemas import TOTAL
+from ledgerhound.sources.bundles import save_graph
 from ledgerhound.sources.tables import Table
 from ledgerhound.streaming.job import StreamJob, TypedFeedJob
-from ledgerhound.streaming.tables import LiveTable
+from ledgerhound.streaming.tables import BatchLog, LiveTable
+
+
+def _added_up(rows: DataFrame, *keys: str) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
 
 
 class ScoreStream(StreamJob):
     """The score table from a stream of distinct transfers in any order.
 
-    Spark's state holds the totals per sender and day. Only senders with a changed day are
-    rescored.
+    Each batch's totals per sender and day are logged, and its senders are rescored from that log.
     """
 
     input_schema = schemas.TRANSFERS
-    output_mode = "update"
 
     @cached_property
-    def _days(self) -> LiveTable:
+    def _days(self) -> BatchLog:
         schema = (
             "account string, txn_date date, dated_count bigint, in_band_count bigint, "
             f"exposure {TOTAL}"
         )
-        return self.live_table("days", schema, "account", "txn_date")
+        return self.batch_log("days", schema)
 
     @cached_property
     def _scores(self) -> LiveTable:
         return self.live_table("scores", schemas.SCORES, "account")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return sender_days(stream, self.rules)
+        return stream.select("account_from", "ts", "amount", "currency", "country")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.add(batch, batch_id)
-        their_days = self._days.rows_for(batch, ["account"])
+        self._days.add(sender_days(batch, self.rules), batch_id)
+        senders = batch.selectExpr("account_from AS account").distinct()
+        logged = rows_matching(self._days.read(), senders, "account")
+        their_days = _added_up(logged, "account", "txn_date")
         self._scores.add(scores_from_days(their_days, self.rules), batch_id)
 
     def result(self) -> DataFrame:
@@ -108,13 +116,16 @@ class EdgeStream(TypedFeedJob):
         self._edges.add(_pair_totals(self._ledger), self._LEDGER_BATCH)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def combine(rows: DataFrame) -> DataFrame:
-            sums = [F.sum(name).alias(name) for name in ("weight", "txn_count", "amount_count")]
-            return rows.groupBy("src", "dst").agg(*sums)
-
         counted = self.first_arrivals(batch, batch_id, self._ledger)
-        self._edges.merge(_pair_totals(counted), combine, batch_id)
+        self._edges.merge(
+            _pair_totals(counted), lambda rows: _added_up(rows, "src", "dst"), batch_id
+        )
 
     def result(self) -> DataFrame:
         mean = mean_of(F.col("weight"), F.col("amount_count"))
         return self._edges.read().withColumn("avg_amount", mean).drop("amount_count")
+
+    def save(self, scores: DataFrame, graph: str) -> None:
+        """Save the current edges, with their accounts' risk, as the graph for the network jobs."""
+        edges = self.result()
+        save_graph(attach_risk(graph_vertices(edges), scores), edges, graph)

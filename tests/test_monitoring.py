@@ -8,14 +8,14 @@ import pytest
 from ledgerhound import cli, schemas
 from ledgerhound.plans.monitoring import open_store, run_monitoring
 from ledgerhound.plans.store import Store
-from ledgerhound.queries import ledger_sql, risk_sql
+from ledgerhound.queries import activity_sql, ledger_sql, network_sql, risk_sql
 from ledgerhound.sources.bundles import read_from_bundle
 from ledgerhound.sources.dataset import table_path
 from ledgerhound.sources.outputs import Output
 from ledgerhound.sources.tables import read_table
 from tests import brute_force
-from tests.builders import feed_file, read_rows, transfer
-from tests.comparison import connect, rows_of
+from tests.builders import feed_file, read_rows, transfer, write_dataset
+from tests.comparison import assert_matches_sql, connect, rows_of
 from tests.interruptions import stopped_at
 
 
@@ -42,6 +42,16 @@ def loaded_graph(small_dir):
     return brute_force.graph_of([dict(zip(loaded.columns, row)) for row in loaded.fetchall()])
 
 
+@pytest.fixture(scope="module")
+def tables_after_cycle(spark, cycle, tmp_path_factory):
+    at, _ = cycle
+    return write_dataset(
+        tmp_path_factory.mktemp("after"),
+        transfers=rows_of(read_table(spark, at.ledger, schemas.TRANSFERS)),
+        stored_scores=rows_of(read_table(spark, at.scores, schemas.SCORES)),
+    )
+
+
 def test_the_overview_combines_every_stage(cycle, small_dir, loaded_graph):
     fresh = connect(small_dir).sql(risk_sql.scores_of(f"({ledger_sql.LOADED_LEDGER})")).fetchall()
     stored = [tuple(row.values()) for row in read_rows(small_dir, "stored_scores")]
@@ -92,6 +102,29 @@ def test_the_network_table_gets_fresh_measures_and_keeps_closed_accounts(
     assert closed and all(table[row["account"]].asDict() == row for row in closed)
 
 
+@pytest.mark.parametrize(
+    ("bundle", "name", "statement"),
+    [
+        ("alerts", "structuring_alerts", risk_sql.STRUCTURING_ALERTS),
+        ("alerts", "jurisdiction_alerts", risk_sql.JURISDICTION_ALERTS),
+        ("alerts", "velocity_alerts", risk_sql.VELOCITY_ALERTS),
+        ("reports", "account_profiles", activity_sql.ACCOUNT_PROFILES),
+        ("reports", "account_ranking", activity_sql.ACCOUNT_RANKING),
+        ("reports", "daily_trend", activity_sql.DAILY_TREND),
+        ("reports", "top_flows", activity_sql.LARGEST_FLOWS),
+        ("reports", "account_risk_view", activity_sql.ACCOUNT_RISK_VIEW),
+        ("graph", "vertices", network_sql.GRAPH_VERTICES),
+        ("graph", "edges", network_sql.GRAPH_EDGES),
+    ],
+    ids=lambda value: "sql" if "SELECT" in value else value,
+)
+def test_each_stage_works_on_what_the_earlier_ones_left(
+    spark, cycle, tables_after_cycle, bundle, name, statement
+):
+    published = read_from_bundle(spark, getattr(cycle[0], bundle), name)
+    assert_matches_sql(published, statement, tables_after_cycle)
+
+
 def test_jobs_run_from_the_command_line(spark, tmp_path, capsys):
     def run(command: str) -> str:
         cli.main(command.replace("@", f"{tmp_path}/").split(), spark)

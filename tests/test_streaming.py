@@ -5,9 +5,11 @@ import pytest
 from ledgerhound import schemas
 from ledgerhound.plans.monitoring import open_store
 from ledgerhound.queries import ledger_sql, risk_sql, streams_sql
+from ledgerhound.sources.bundles import load_graph
 from ledgerhound.sources.dataset import TABLES, table_path
 from ledgerhound.streaming import tables
 from ledgerhound.streaming.alerts import BurstStream, StructuringStream, VelocityStream
+from ledgerhound.streaming.reports import EdgeStream
 from ledgerhound.streaming.runner import stream_job
 from tests.builders import at, frame, read_rows, transfer, write_table
 from tests.comparison import assert_matches_sql, rows_of
@@ -90,6 +92,19 @@ def test_a_late_transfer_bridges_two_runs_unless_it_is_too_late(spark, tmp_path)
     assert rows_of(job.set_aside.read(), "reason") == [("late",), ("no_sender",), ("no_time",)]
 
 
+def test_streamed_edges_can_be_saved_as_the_graph(spark, tmp_path):
+    booked = transfer("A", "B", 100)
+    history = write_table(tmp_path / "ledger.parquet", schemas.TRANSFERS, [booked])
+    job = EdgeStream(spark, str(tmp_path / "job"), history)
+    arrivals = [booked, transfer("A", "B", 50), transfer("B", "C", None)]
+    deliver(job, tmp_path / "inbox", arrivals)
+    job.save(frame(spark, schemas.SCORES, [("C", 70, "HIGH", "")]), str(tmp_path / "graph"))
+
+    vertices, edges = load_graph(spark, str(tmp_path / "graph"))
+    assert rows_of(vertices) == [("A", 0, "NO ALERT"), ("B", 0, "NO ALERT"), ("C", 70, "HIGH")]
+    assert rows_of(edges) == [("A", "B", 150, 2, 75), ("B", "C", None, 1, None)]
+
+
 def test_a_live_table_stays_in_few_folders_and_keeps_the_latest_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
     live = tables.LiveTable(spark, str(tmp_path), schemas.SCORES, ["account"])
