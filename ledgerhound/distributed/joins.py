@@ -24,7 +24,9 @@ def skew_join(
     aggregation, window or join next to it. Joining on the key's hash as well gives this
     join a partitioning of its own, and its neighbours keep their partial aggregation.
     """
-    keys = _names(on)
+    keys, types = _names(on), [dict(side.dtypes) for side in (facts, lookup)]
+    if unequal := [key for key in keys if types[0][key] != types[1][key]]:
+        raise TypeError(f"Join keys {unequal} differ in type, so equal values would hash apart")
     key_hash = F.xxhash64(*keys)
     return (
         facts.withColumn("_key_hash", key_hash)

@@ -38,12 +38,14 @@ DEFAULT_TRIP_RULES = TripRules()
 def _legs(transfers: DataFrame, rules: TripRules) -> DataFrame:
     """The transfers that could be part of a trip, with how busy each end is.
 
-    ``moment`` and ``size`` are scaled so that the legs of one trip differ by less than 0.5.
+    Both ends must send as well as receive large sums. ``moment`` and ``size`` are scaled so that
+    the legs of one trip differ by less than 0.5.
     """
     large = F.col("amount") >= rules.min_amount * rules.min_share
     size_range = max(-log(rules.min_share), 1e-6)
     time_range = max(micros(rules.max_stop), 1) * (_MOST_LEGS - 1)
-    legs = transfers.where(between_accounts() & large).dropna(subset=["ts", "currency"]).select(
+    usable = transfers.where(between_accounts() & large).dropna(subset=["ts", "currency"])
+    legs = usable.select(
         F.col("account_from").alias("src"),
         F.col("account_to").alias("dst"),
         "currency",
@@ -51,8 +53,13 @@ def _legs(transfers: DataFrame, rules: TripRules) -> DataFrame:
         (F.log("amount") / (2.02 * size_range)).alias("size"),
         F.array(F.struct("ts", "txn_id", "account_from", "amount")).alias("path"),
     )
-    ends = legs.select(F.explode(F.array("src", "dst")).alias("account"))
-    traffic = ends.groupBy("account").agg(F.struct(F.count("*"), "account").alias("traffic"))
+    traffic = (
+        legs.selectExpr("stack(2, src, true, dst, false) AS (account, sending)")
+        .groupBy("account")
+        .agg(F.count("*").alias("legs"), F.count_if("sending").alias("sent"))
+        .where("0 < sent AND sent < legs")
+        .select("account", F.struct("legs", "account"))
+    )
     for end in ("src", "dst"):
         legs = skew_join(legs, traffic.toDF(end, f"{end}_traffic"), end)
     return stored(legs)

@@ -47,7 +47,9 @@ def conform_files(files: DataFrame) -> DataFrame:
     A file without records still has one row, with a null index, which says whether it was
     ``readable`` as a JSON array.
     """
-    parsed = files.withColumn("records", records.parse_record_array(F.col("body"))).select(
+    # Archived JSON compresses so well that the splits of its scan are too coarse for parsing.
+    spread = files.hint("rebalance")
+    parsed = spread.withColumn("records", records.parse_record_array(F.col("body"))).select(
         "file_id", "received_at", "records", F.col("records").isNotNull().alias("readable")
     )
     each_record = F.posexplode_outer("records").alias("record_index", "record")

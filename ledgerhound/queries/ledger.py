@@ -9,7 +9,7 @@ from ledgerhound.distributed.scratch import checkpointed, scratch_path
 from ledgerhound.operators import ingest, quality
 from ledgerhound.plans import backfill, loading
 from ledgerhound.sources.dataset import load, table_path, working_copy
-from ledgerhound.sources.feeds import read_feed_archive, read_payloads
+from ledgerhound.sources.feeds import read_payloads
 from ledgerhound.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ def conform_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file loads, what it adds, and the ledger's size after it."""
-    conformed = ingest.conform_files(read_feed_archive(spark, table_path(data_dir, "feed_files")))
+    conformed = ingest.conform_files(load(spark, data_dir, "feed_files"))
     verdicts = conformed.select(*ingest.FILE_ORDER, "readable", "reject_reason", "txn_id")
     return ingest.feed_file_audit(checkpointed(verdicts), load(spark, data_dir, "transfers"))
 

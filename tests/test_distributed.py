@@ -102,6 +102,19 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure):
     assert "skew=true" in final_plan(joins.skew_join(facts, sizes, "key").groupBy("key").max())
 
 
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    with pytest.raises(TypeError):
+        joins.skew_join(frame(spark, "key int", [(1,)]), frame(spark, "key bigint", [(1,)]), "key")
+
+
+def test_a_key_that_is_frequent_on_both_sides_gives_each_pair_once(spark):
+    left = [(key, number) for number, key in enumerate("aaaaaaabc")]
+    right = [(key, number) for number, key in enumerate("aaaaaaaaabd")]
+    sides = frame(spark, "key string, x int", left), frame(spark, "key string, y int", right)
+    expected = [(key, x, y) for key, x in left for other, y in right if key == other]
+    assert rows_of(joins.many_to_many_join(*sides, "key", block_rows=2)) == expected
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
