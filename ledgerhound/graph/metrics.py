@@ -51,16 +51,21 @@ def network_role(rules: RoleRules = DEFAULT_ROLE_RULES) -> Column:
 
 
 def network_roles(
-    graph: IndexedGraph, rules: RoleRules = DEFAULT_ROLE_RULES, sources: int = SAMPLED_SOURCES
+    graph: IndexedGraph,
+    rules: RoleRules = DEFAULT_ROLE_RULES,
+    sources: int = SAMPLED_SOURCES,
+    refine: bool = True,
 ) -> DataFrame:
     """The graph's vertices with ``pagerank``, ``betweenness`` and ``network_role``.
 
-    Betweenness starts from ``sources`` searches and is refined until every role is certain.
+    Betweenness is estimated from ``sources`` searches. With ``refine``, searches are added until
+    no role is in doubt, which costs as much as the exact measure if a vertex is on the threshold.
     """
+    threshold = rules.hub_betweenness if refine else None
     ranks, passages = side_by_side(
         graph.edges.sparkSession,
         lambda: pagerank(graph, tolerance=RANK_TOLERANCE),
-        lambda: betweenness_estimate(graph, sources, threshold=rules.hub_betweenness),
+        lambda: betweenness_estimate(graph, sources, threshold=threshold),
     )
     measures = graph.vertices.join(ranks, "id").join(passages, "id")
     return measures.withColumn("network_role", network_role(rules))
@@ -72,10 +77,15 @@ def graph_metrics(
     rules: RoleRules = DEFAULT_ROLE_RULES,
     sources: int = SAMPLED_SOURCES,
 ) -> DataFrame:
-    """One row of the network table for each vertex. ``vertices`` carry the accounts' risk."""
+    """One row of the network table for each vertex. ``vertices`` carry the accounts' risk.
+
+    Betweenness takes ``sources`` searches and no more, so a scheduled run has a known cost.
+    """
     graph = index_graph(edges)
     roles, groups = side_by_side(
-        edges.sparkSession, lambda: network_roles(graph, rules, sources), lambda: communities(graph)
+        edges.sparkSession,
+        lambda: network_roles(graph, rules, sources, refine=False),
+        lambda: communities(graph),
     )
     rounded = {
         "degree_centrality": F.bround(degree_centrality(graph.vertex_count), 4),
