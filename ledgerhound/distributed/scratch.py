@@ -1,31 +1,26 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgerhound.distributed.files import Files
 
-_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+_tables_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
+_path_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder that the session names in ``spark.checkpoint.dir``.
-
-    Only a session on a single machine may go without one; it gets a temporary folder.
-    """
+    """The shared folder in ``spark.checkpoint.dir``, or else one in the session's warehouse."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="ledgerhound-")
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
     if not in_use:
         context.setCheckpointDir(root)
     return root
@@ -50,23 +45,41 @@ def stored(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "table")
-    _tables_in_scope.get([]).append(path)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _path_of_table[table] = path
+    _tables_in_scope.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`stored` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _path_of_table.pop(table, None):
+            Files(table.sparkSession, path).remove(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that :func:`stored` makes within the block, which must not outlive it."""
-    made: list[str] = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that :func:`stored` makes within the block, when it ends.
+
+    The block is given a function that stores a result so that it outlives the block.
+    """
+    made: list[DataFrame] = []
+    enclosing = _tables_in_scope.get([])
+
+    def keep(rows: DataFrame) -> DataFrame:
+        table = rows if rows in made else stored(rows)
+        made.remove(table)
+        enclosing.append(table)
+        return table
+
     outer = _tables_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _tables_in_scope.reset(outer)
-        files = Files(spark, scratch_root(spark))
-        for path in made:
-            files.remove(path)
+        release(*made)
 
 
 def measured[Result](

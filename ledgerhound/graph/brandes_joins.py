@@ -67,7 +67,7 @@ def dependencies(edges: DataFrame, vertex_count: int, sources: DataFrame) -> Dat
         for first in range(0, source_count, batch_size):
             batch = searches.where(F.col("search").between(first, first + batch_size - 1))
             roots = batch.select(F.expr(f"(search - {first}) * {n} + id AS id"), zero)
-            with scratch_scope(spark):
+            with scratch_scope():
                 cells = _cell_dependencies(_shortest_path_steps(adjacency, roots, n), roots)
                 found = cells.selectExpr(f"id % {n} AS id", "dependency")
                 sums = checkpointed(sums.union(found).groupBy("id").agg(total))

@@ -28,7 +28,7 @@ class GraphReport:
 def build_graph(spark: SparkSession, ledger: str, scores: str, graph: str) -> GraphReport:
     """Build the flow graph with each account's stored risk, and save it in place of the last."""
     risk = read_table(spark, scores, schemas.SCORES)
-    with scratch_scope(spark):
+    with scratch_scope():
         edges = stored(build.graph_edges(read_table(spark, ledger, schemas.TRANSFERS)))
         save_graph(build.attach_risk(build.graph_vertices(edges), risk), edges, graph)
     vertices, edges = load_graph(spark, graph)
@@ -59,7 +59,7 @@ def refresh_metrics(
 
     Betweenness is exact if ``sources`` is at least the number of vertices.
     """
-    with scratch_scope(spark):
+    with scratch_scope():
         measured = graph_metrics(*load_graph(spark, graph), role_rules, sources)
         fresh = Table(spark, metrics, schemas.METRICS).upsert(measured, "account")
     return MetricsReport(

@@ -72,7 +72,7 @@ class StreamJob(ABC):
     def _receive(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch out commits Spark's state exactly once, also for a batch that the
         # tables will skip. Read back in the job's own session, it gets adaptive execution.
-        with scratch_scope(self.spark):
+        with scratch_scope():
             self.process(stored(batch, self.spark), batch_id)
 
 

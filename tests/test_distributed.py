@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerhound import schemas
 from ledgerhound.distributed import joins, ordering
 from ledgerhound.distributed.concurrency import side_by_side
-from ledgerhound.distributed.scratch import scratch_root, scratch_scope, stored
+from ledgerhound.distributed.scratch import release, scratch_root, scratch_scope, stored
 from ledgerhound.functions.money import rounded_ratio
 from ledgerhound.queries import casework, risk
 from tests.builders import frame
@@ -115,10 +115,12 @@ def test_a_key_that_is_frequent_on_both_sides_gives_each_pair_once(spark):
     assert rows_of(joins.many_to_many_join(*sides, "key", block_rows=2)) == expected
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+def test_scratch_tables_lie_in_the_warehouse_unless_a_shared_folder_is_named():
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    settings = {"spark.sql.warehouse.dir": "hdfs://cluster/warehouse/"}
+    root = scratch_root(SimpleNamespace(sparkContext=context, conf=settings))
+    assert [root] == chosen == ["hdfs://cluster/warehouse/scratch"]
 
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
@@ -127,11 +129,17 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
 
     stored(spark.range(1))
     before = tables()
-    with scratch_scope(spark):
+    with scratch_scope():
         side_by_side(spark, lambda: stored(spark.range(1)), lambda: stored(spark.range(2)))
         assert len(tables() - before) == 2
     assert tables() == before
 
+    with scratch_scope() as keep:
+        result = keep(stored(spark.range(3)).where("id > 0"))
+    assert len(tables() - before) == 1 and result.count() == 2
+    release(result, spark.range(1))
+    assert tables() == before
+
 
 def test_scoring_scans_five_columns_of_the_ledger_once(spark, sample_dir):
     plan = final_plan(risk.risk_scores(spark, sample_dir))
