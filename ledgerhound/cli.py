@@ -16,7 +16,18 @@ from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhound.plans import backfill, database, loading, monitoring, network, reports, scores
+from ledgerhound.plans import (
+    backfill,
+    database,
+    enquiries,
+    filings,
+    handover,
+    loading,
+    monitoring,
+    network,
+    reports,
+    scores,
+)
 from ledgerhound.queries.catalog import run_query
 from ledgerhound.rules import RoleRules, Rules
 from ledgerhound.session import build_session
@@ -30,13 +41,19 @@ COMMANDS = {
     "score": scores.refresh_scores,
     "rescore": scores.rescore_delivery,
     "drafts": reports.draft_cases,
+    "handover": handover.hand_over_cases,
+    "filings": filings.file_large_transfers,
     "analysis": reports.run_analysis,
     "graph": network.build_graph,
     "metrics": network.refresh_metrics,
     "answer": reports.answer_request_log,
+    "lookup": enquiries.summarise_accounts,
+    "dossiers": enquiries.build_dossiers,
+    "dossier": enquiries.look_up_dossiers,
     "open-store": monitoring.open_store,
     "monitor": monitoring.run_monitoring,
     "import-database": database.import_database,
+    "migrate": database.migrate_ledger,
     "publish-scores": database.publish_scores,
     "publish-metrics": database.publish_metrics,
     "stream": run_stream,
@@ -52,6 +69,7 @@ def _from_json_file(settings: type) -> Callable[[str], Any]:
 
 
 _OPTION_TYPES = {
+    list[str]: {"nargs": "+"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     **{

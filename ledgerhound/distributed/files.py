@@ -2,7 +2,16 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, without leaving the JVM."""
+    spark = scan.sparkSession
+    paths = Column(spark._jvm.org.apache.spark.sql.functions.lit(scan._jdf.inputFiles()))
+    listed = spark.range(0, 1, numPartitions=1).select(F.explode(paths).alias("path"))
+    return listed.withColumn("path", F.regexp_replace("path", r"^(\w+):///", "$1:/"))
 
 
 class Files:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.distributed.partitions import shuffle_partitions
 from ledgerhound.distributed.scratch import checkpointed, measured
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -95,3 +96,28 @@ def many_to_many_join(
     dealt = skew_join(right, blocks, on).withColumn("_block", one_block).drop("_blocks")
     repeated = skew_join(left, blocks, on).withColumn("_block", every_block).drop("_blocks")
     return skew_join(repeated, dealt, [on, "_block"]).drop("_block")
+
+
+def blocked_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = 1_000
+) -> DataFrame:
+    """An inner join for small tables whose keys may have a huge product; both are read twice.
+
+    Both sides of a frequent key are dealt into blocks, and each pair of blocks is joined on its
+    own. The number of tasks is fixed, since adaptive execution would merge them by input size.
+    """
+    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    blocks = sides.groupBy(*on).agg(
+        F.expr(f"ceil(count_if(_left) / {block_rows}) AS _rows"),
+        F.expr(f"ceil(count_if(NOT _left) / {block_rows}) AS _columns"),
+    )
+    blocks, keys = blocks.where("_rows > 0 AND _columns > 0"), [*on, "_row", "_column"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        one = F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")).alias(own)
+        every = F.expr(f"explode(sequence(0L, {other}s - 1))").alias(other)
+        repeated = skew_join(side, blocks, on).select(*side.columns, one, every)
+        return repeated.repartition(shuffle_partitions(side.sparkSession), *keys)
+
+    joined = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row").hint("merge"), keys)
+    return joined.drop("_row", "_column")

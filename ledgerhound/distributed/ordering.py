@@ -37,28 +37,69 @@ def _earlier_slices() -> WindowSpec:
     return Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_totals(rows: DataFrame, order: Order, values: Mapping[str, Column]) -> DataFrame:
+def _with_tie_starts(summaries: DataFrame) -> DataFrame:
+    """Tell each slice the last value of the slice before, and how many rows precede that tie."""
+    ahead = "min(_rows_before + _last._place - _first) OVER (PARTITION BY _last.value)"
+    return (
+        summaries.selectExpr("*", "sum(_size) OVER (ORDER BY _slice) - _size AS _rows_before")
+        .selectExpr("*", f"{ahead} AS _ahead")
+        .selectExpr("*", "lag(struct(_last.value, _ahead)) OVER (ORDER BY _slice) AS _tie")
+    )
+
+
+def running_totals(
+    rows: DataFrame, order: Order, values: Mapping[str, Column], rank_by: str | None = None
+) -> DataFrame:
     """Add running sums over all rows in the given order, counting nulls as 0.
 
     Each name in ``values`` becomes two columns: ``name``, the sum up to and including the
-    row, and ``name_overall``, the sum of all rows.
+    row, and ``name_overall``, the sum of all rows. If the order begins with a falling column,
+    nulls last, naming that in ``rank_by`` also adds its ``rank``, with gaps after ties.
     """
     zero = F.lit(0)
     sliced = _sliced(rows, order).withColumns({n: F.coalesce(v, zero) for n, v in values.items()})
     all_slices = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier, so_far = _earlier_slices(), _up_to_row()
-    summaries = (
-        sliced.groupBy("_slice")
-        .agg(*[F.sum(name).alias(name) for name in values])
-        .select(
-            "_slice",
-            F.struct(*[F.sum(name).over(earlier).alias(name) for name in values]).alias("_before"),
-            *[F.sum(name).over(all_slices).alias(f"{name}_overall") for name in values],
-        )
+    overall = {f"{name}_overall": F.sum(name).over(all_slices) for name in values}
+    before = F.struct(*[F.sum(name).over(earlier).alias(name) for name in values])
+    summaries = sliced.groupBy("_slice").agg(
+        *[F.sum(name).alias(name) for name in values],
+        F.expr("count(*) AS _size"),
+        F.expr("min(_place) AS _first"),
+        F.expr(f"min(struct({rank_by or 0} AS value, _place)) AS _last"),
     )
-    totals = {n: F.sum(n).over(so_far) + F.coalesce(f"_before.{n}", zero) for n in values}
+    summaries = summaries.withColumns({"_before": before, **overall}).drop(*values)
+    added = {n: F.sum(n).over(so_far) + F.coalesce(f"_before.{n}", zero) for n in values}
+    if rank_by:
+        summaries = _with_tie_starts(summaries)
+        added["rank"] = F.expr(
+            f"""coalesce(IF(_tie.value <=> {rank_by}, _tie._ahead + 1, NULL),
+                _rows_before + rank() OVER (PARTITION BY _slice ORDER BY {rank_by} DESC))"""
+        )
     joined = sliced.join(F.broadcast(summaries), "_slice")
-    return joined.withColumns(totals).drop("_slice", "_place", "_before")
+    return joined.withColumns(added).select(*rows.columns, *added, *overall)
+
+
+def running_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
+) -> DataFrame:
+    """Add a running sum among the rows with the same keys, counting nulls as 0."""
+    sliced = _sliced(rows, [*keys, *order]).withColumn(name, F.coalesce(value, F.lit(0)))
+    key = F.struct(*keys)
+    summaries = (
+        sliced.groupBy("_slice", *keys)
+        .agg(F.sum(name).alias("_sum"), F.max("_place").alias("_end"))
+        .groupBy("_slice")
+        .agg(F.max_by(key, "_end").alias("key"), F.max_by("_sum", "_end").alias("_sum"))
+        .selectExpr("*", "sum(_sum) OVER (PARTITION BY key ORDER BY _slice) AS total")
+        .selectExpr("_slice", "lag(struct(key, total)) OVER (ORDER BY _slice) AS _before")
+    )
+    inherited = F.when(F.col("_before.key") == key, F.col("_before.total")).otherwise(0)
+    return (
+        sliced.withColumn(name, F.sum(name).over(_up_to_row(*keys)))
+        .join(F.broadcast(summaries), "_slice")
+        .select(*rows.columns, (F.col(name) + inherited).alias(name))
+    )
 
 
 def numbered(rows: DataFrame, order: Order, name: str, first: int = 0) -> DataFrame:

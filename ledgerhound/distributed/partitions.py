@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-FEWEST_ROWS_PER_TASK = 100_000
+FEWEST_ROWS_PER_TASK = 25_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -13,7 +13,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Partitions for data that adaptive execution cannot resize, such as a cached table.
 
-    That is the session's number, unless it leaves more tasks than cores nearly empty.
+    That is the session's number, unless it leaves the tasks nearly empty.
     """
-    worthwhile = max(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS_PER_TASK)
-    return min(shuffle_partitions(spark), worthwhile)
+    return min(shuffle_partitions(spark), max(2, rows // FEWEST_ROWS_PER_TASK))

@@ -22,6 +22,11 @@ def epoch_micros(column: str) -> Column:
     return F.expr(f"CAST(CAST({elapsed} AS DECIMAL(19, 6)) * 1000000 AS BIGINT)")
 
 
+def from_epoch_micros(elapsed: Column) -> Column:
+    """The timestamp so many microseconds after the start of 1970."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + elapsed * interval(timedelta(microseconds=1))
+
+
 def day_of(timestamp: Column | str) -> Column:
     """The calendar day of a timestamp."""
     return (F.col(timestamp) if isinstance(timestamp, str) else timestamp).cast("date")

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.distributed.loops import loop_session, moved
 from ledgerhound.distributed.partitions import partitions_for
 from ledgerhound.distributed.scratch import checkpointed, measured
 
@@ -32,7 +33,7 @@ class Adjacency:
         self._partitions = partitions = partitions_for(edges.sparkSession, messages)
         shard_size = ceil(max(SMALLEST_SHARD, messages / (2 * partitions)) / values_per_vertex)
         self._hubs = self._find_hubs(edges, shard_size) if edge_count > shard_size else None
-        self._keys = ["src"]
+        edges, self._keys = moved(edges, loop_session(edges.sparkSession, partitions)), ["src"]
         if self._hubs is not None:
             self._keys.append("_shard")
             edges = self._with_shard(edges, "pmod(xxhash64(*), coalesce(_shards, 1))")
@@ -52,7 +53,11 @@ class Adjacency:
         self._edges.unpersist()
 
     def follow(self, values: DataFrame) -> DataFrame:
-        """Pair each row of ``values`` with the edges that leave its vertex, ``id``."""
+        """Pair each row of ``values`` with the edges that leave its vertex, ``id``.
+
+        The result belongs to a :func:`~ledgerhound.distributed.loops.loop_session`. Whatever is
+        to be joined on hot keys after the loop must be ``moved`` back.
+        """
         values = values.withColumnRenamed("id", "src")
         if self._hubs is not None:
             values = self._with_shard(values, "explode(sequence(0L, coalesce(_shards, 1) - 1))")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.distributed.joins import skew_join
-from ledgerhound.distributed.scratch import checkpointed, stored
+from ledgerhound.distributed.scratch import checkpointed, release, scratch_scope, stored
 from ledgerhound.graph.adjacency import Adjacency
 from ledgerhound.graph.build import both_directions
 from ledgerhound.graph.indexed import index_graph
@@ -40,7 +40,9 @@ def smallest_reaching(edges: DataFrame, symmetric: bool = False) -> DataFrame:
             offered = label_of_label.select("id", "value").union(along_edges)
             return offered.union(fresh.select("held", "value")) if symmetric else offered
 
-        return spread_minimum(start, offers, save=stored)
+        labels = spread_minimum(start, offers, save=stored)
+    release(start)
+    return labels
 
 
 def _named_groups(members: DataFrame) -> DataFrame:
@@ -85,14 +87,15 @@ def circular_flow_groups(edges: DataFrame) -> DataFrame:
     order = [F.least("in_degree", "out_degree").desc(), F.xxhash64("account"), "account"]
     graph = index_graph(edges, order)
     remaining, found = graph.edges.select("src", "dst"), []
-    while remaining is not None:
-        relatives = _smallest_relatives(remaining)
-        found.append(relatives.where("ancestor = descendant").selectExpr("id", "ancestor AS label"))
-        undecided = relatives.where("ancestor <> descendant")
-        pieces = undecided.select("id", F.array("ancestor", "descendant"))
-        from_undecided = skew_join(remaining, pieces.toDF("src", "piece"), "src")
-        within_piece = skew_join(from_undecided, pieces.toDF("dst", "piece"), ["dst", "piece"])
-        labels, remaining = solve_small_pieces(within_piece)
-        found.append(labels)
-    members = graph.vertices.join(reduce(DataFrame.union, found), "id")
-    return _named_groups(checkpointed(members.select("account", "label")))
+    with scratch_scope() as keep:
+        while remaining is not None:
+            relatives = _smallest_relatives(remaining)
+            complete = relatives.where("ancestor = descendant")
+            undecided = relatives.where("ancestor <> descendant")
+            pieces = undecided.select("id", F.array("ancestor", "descendant"))
+            from_undecided = skew_join(remaining, pieces.toDF("src", "piece"), "src")
+            within_piece = skew_join(from_undecided, pieces.toDF("dst", "piece"), ["dst", "piece"])
+            labels, remaining = solve_small_pieces(within_piece)
+            found += [complete.selectExpr("id", "ancestor AS label"), labels]
+        members = graph.vertices.join(reduce(DataFrame.union, found), "id")
+        return _named_groups(keep(members.select("account", "label")))

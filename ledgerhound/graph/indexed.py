@@ -30,9 +30,15 @@ class IndexedGraph:
         return self.vertices.select("id", "account").join(values, "id", "left").drop("id")
 
 
-def index_graph(edges: DataFrame, order: Order = ("account",)) -> IndexedGraph:
-    """Number the vertices from 0, by default so that smaller accounts have smaller ids."""
-    weighted = checkpointed(edges.select("src", "dst", "weight"))
+def index_graph(
+    edges: DataFrame, order: Order = ("account",), weight: str | None = "weight"
+) -> IndexedGraph:
+    """Number the vertices from 0, by default so that smaller accounts have smaller ids.
+
+    Measures use the ``weight`` column, such as ``txn_count``. With ``None`` all edges weigh 1.
+    """
+    weighted = edges.select("src", "dst", (F.col(weight) if weight else F.lit(1)).alias("weight"))
+    weighted = checkpointed(weighted)
     vertices, sizes = measured(
         checkpointed,
         numbered(degrees(weighted), order, "id"),

@@ -5,21 +5,28 @@ the same modularity in a few dozen parallel steps: vertices move to the neighbou
 that suits them best, communities are contracted to vertices, and both are repeated. Seeded
 hashes make every choice, and sums are exact, so the result is repeatable.
 
+Levels are added until no two communities gain by merging. On the way back down, the vertices of
+the finest levels may move again, since contraction had tied them together.
+
 ``volume`` is the sum of all degrees. A vertex's ``fit`` in a community is the number of links
-that it has into it, less the number expected by chance. Its ``surplus`` is the same for its own
-community, itself included; the surpluses add up to the modularity times the volume.
+that it has into it, less the number expected by chance, times the volume. Its ``surplus`` is the
+same for its own community, itself included; the surpluses add up to modularity times volume².
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.distributed.joins import skew_join
+from ledgerhound.distributed.loops import moved
 from ledgerhound.distributed.ordering import numbered
-from ledgerhound.distributed.scratch import checkpointed, measured, stored
+from ledgerhound.distributed.partitions import shuffle_partitions
+from ledgerhound.distributed.scratch import checkpointed, measured, scratch_scope, stored
+from ledgerhound.errors import NotConverged
 from ledgerhound.graph.adjacency import Adjacency
 from ledgerhound.graph.build import both_directions
 from ledgerhound.graph.components import smallest_reaching
@@ -27,134 +34,180 @@ from ledgerhound.graph.indexed import IndexedGraph
 from ledgerhound.graph.pieces import solve_small_pieces
 
 # Vertices that all move at once chase each other, so only this share moves in a step.
-MOVING_SHARE = 0.7
-SMALLEST_MOVING_SHARE = 0.1
-STEPS_PER_LEVEL = 8
-ATTEMPTS_PER_LEVEL = 20
-# A level ends, or is not begun, when all wanted moves together promise less modularity than this.
-GAIN_TO_CONTINUE = 0.02
-GAIN_TO_BEGIN = 0.004
-# Luck evens out on a large graph but not on a small one. That is solved in as many independent
-# copies as fit in this many links, all in the same steps, and the best result is kept.
-TRIAL_VOLUME = 16_000
-MOST_TRIALS = 32
+MOVING_SHARE = 0.6
+# Once all wanted moves together promise less modularity than this, the next level takes over.
+GAIN_TO_CONTINUE = 0.01
+REVISITED_LEVELS = 2
+# A level that has not settled after so many steps raises an error.
+MOST_STEPS = 1_000
 
-_EXACT_SUM = "double(sum(CAST({} AS DECIMAL(28, 9))))"
+_LINKS_PER_SHARD = 100_000
+
+
+@dataclass(frozen=True)
+class _Level:
+    """A graph whose ``links`` go both ways, have ``dst_degree`` and include a loop per vertex."""
+
+    links: DataFrame
+    size: int
+    volume: int
+    depth: int
 
 
 @dataclass(frozen=True)
 class _Partition:
-    """``choices`` has each vertex's ``id, degree, community`` and the ``best`` one for it."""
+    """``choices`` has each vertex's ``id, degree, community, total`` and its ``best`` community.
+
+    ``total`` is the degree of its community. The ``keenest`` vertex, if any, gains most by moving.
+    """
 
     choices: DataFrame
-    modularity: float
+    surplus: Decimal
     promised_gain: float
+    keenest: int | None
 
 
-def _assess(adjacency: Adjacency, members: DataFrame, volume: int, seed: int) -> _Partition:
-    """Rate a partition, given as ``id, community, community_degree``, and each vertex's options."""
+def _with_totals(members: DataFrame) -> DataFrame:
+    """Add to ``id, degree, community`` the ``total``, handing it out in salted parts."""
+    salts = shuffle_partitions(members.sparkSession)
+    salted = members.selectExpr("*", f"pmod(xxhash64(id), {salts}) AS salt")
+    totals = salted.groupBy("community", "salt").agg(
+        F.expr("sum(sum(degree)) OVER (PARTITION BY community) AS total")
+    )
+    return (
+        totals.unionByName(salted.drop("degree"), allowMissingColumns=True)
+        .selectExpr("id", "community", "max(total) OVER (PARTITION BY community, salt) AS total")
+        .where("id IS NOT NULL")
+    )
+
+
+def _assess(adjacency: Adjacency, members: DataFrame, volume: int, seed: str) -> _Partition:
+    """Rate a partition, given as ``id, community, total``, and each vertex's options."""
     options = (
         adjacency.follow(members)
-        .groupBy(F.col("dst").alias("id"), "community")
+        .groupBy(F.expr("dst AS id"), "community")
         .agg(
             F.expr("sum(weight) AS weight"),
             F.expr("sum(IF(src = dst, 0, weight)) AS shared"),
             F.expr("bool_or(src = dst) AS own"),
             F.expr("max(dst_degree) AS degree"),
-            F.expr("max(community_degree) AS total"),
+            F.expr("max(total) AS total"),
         )
-        .selectExpr("*", f"shared - degree / {volume} * (total - IF(own, degree, 0)) AS fit")
+        .selectExpr("*", f"shared * {volume}D - double(degree) * (total - IF(own, degree, 0)) AS fit")
     )
     choices = options.groupBy("id").agg(
         F.expr("max(degree) AS degree"),
-        F.expr("max(community) FILTER (WHERE own) AS community"),
-        F.expr(f"max_by(community, struct(fit, own, xxhash64({seed}, community))) AS best"),
-        F.expr("2 * (max(fit) - max(fit) FILTER (WHERE own)) AS gain"),
-        F.expr(f"max(weight - degree / {volume} * total) FILTER (WHERE own) AS surplus"),
+        *[F.expr(f"max({n}) FILTER (WHERE own) AS {n}") for n in ("community", "total", "weight")],
+        F.expr(f"max_by(community, struct(fit, own, xxhash64('{seed}', community))) AS best"),
+        F.expr("max(fit) - max(fit) FILTER (WHERE own) AS gain"),
     )
-    sums = {name: F.expr(_EXACT_SUM.format(name)) for name in ("surplus", "gain", "degree")}
-    choices, total = measured(stored, choices, **sums)
-    return _Partition(choices, total["surplus"] / total["degree"], total["gain"] / total["degree"])
-
+    exact = "CAST({} AS DECIMAL(18, 0))".format
+    choices, summary = measured(
+        checkpointed,
+        choices,
+        surplus=F.expr(f"sum({exact('weight')} * {volume} - {exact('degree')} * {exact('total')})"),
+        promised_gain=F.expr(f"2 * double(sum(CAST(gain AS DECIMAL(38, 0)))) / {volume**2}D"),
+        keenest=F.expr(f"max(IF(gain > degree * {volume}e-14, (gain, id), NULL)).id"),
+    )
+    return _Partition(choices, **summary)
 
-def _with_community_degree(members: DataFrame) -> DataFrame:
-    totals = members.groupBy("community").agg(F.expr("sum(degree) AS community_degree"))
-    return skew_join(members.drop("degree"), totals, "community")
 
+def _improved(
+    adjacency: Adjacency, start: _Partition, volume: int, seeds: Iterator[str], insist: bool
+) -> _Partition:
+    """Move vertices while that promises enough, and if told to ``insist``, at least once.
 
-def _improved(adjacency: Adjacency, start: _Partition, volume: int, seed: int) -> _Partition:
-    """Move vertices for as long as it pays; returns ``start`` itself if it never does."""
-    if start.promised_gain < GAIN_TO_BEGIN and start.modularity > -GAIN_TO_BEGIN:
-        return start
+    A step that does not gain is tried again with fewer vertices. The keenest always moves, and
+    on its own it is sure to gain.
+    """
     best, share = start, MOVING_SHARE
-    for step in range(1, ATTEMPTS_PER_LEVEL + 1):
-        chosen = f"IF(pmod(xxhash64(id, {seed + step}), 1000) < {share * 1000}, best, community)"
-        members = best.choices.selectExpr("id", "degree", f"{chosen} AS community")
-        attempt = _assess(adjacency, _with_community_degree(members), volume, seed + step)
-        if attempt.modularity > best.modularity + 1e-8:
+    for seed, _ in zip(seeds, range(MOST_STEPS)):
+        worthwhile = best.promised_gain >= GAIN_TO_CONTINUE or insist and best is start
+        if best.keenest is None or not worthwhile:
+            return best
+        # Values that change are decimal or text literals, which leave the generated code as it is.
+        lot = f"IF(id + 0.5 = {best.keenest}.5, -1, pmod(xxhash64(id, '{seed}'), {10**15}))"
+        chosen = f"IF({lot} + 0.5 < {share * 10**15:016.1f}, best, community) AS community"
+        members = _with_totals(best.choices.selectExpr("id", "degree", chosen))
+        attempt = _assess(adjacency, members, volume, seed)
+        if attempt.surplus > best.surplus:
             best = attempt
         else:
-            share = max(share * MOVING_SHARE, SMALLEST_MOVING_SHARE)
-        settled = best.promised_gain < GAIN_TO_CONTINUE or step >= STEPS_PER_LEVEL
-        if settled and best is not start:
-            break
-    return best
+            share *= MOVING_SHARE
+    raise NotConverged(f"Vertices were still moving after {MOST_STEPS} steps")
 
 
-def _level_links(pairs: DataFrame) -> DataFrame:
-    """Add ``dst_degree`` to distinct weighted pairs, and a loop to each vertex that has none."""
-    vertices = pairs.groupBy("dst").agg(
-        F.expr("sum(weight) AS dst_degree"), F.expr("sum(IF(src = dst, weight, 0)) AS weight")
+def _contracted(level: _Level, adjacency: Adjacency, members: DataFrame) -> _Level:
+    """The next level, whose vertices are the communities. A hub's links are joined in shards."""
+    shards = f"ceil({{}} / {_LINKS_PER_SHARD})".format
+    arriving = adjacency.follow(members.select("id", "community")).selectExpr(
+        "community", "dst AS id", "weight", f"pmod(xxhash64(src), {shards('dst_degree')}) AS shard"
     )
-    between = skew_join(pairs.where("src <> dst"), vertices.drop("weight"), "dst")
-    return stored(between.unionByName(vertices.withColumn("src", F.col("dst"))))
-
-
-def _with_communities(links: DataFrame, members: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        communities = members.selectExpr(f"id AS {end}", f"community AS {end}_community")
-        links = skew_join(links, communities, end)
-    return links
-
-
-def _coarsened(links: DataFrame, volume: int, seeds: Iterator[int]) -> DataFrame:
-    """Each vertex's ``id, degree, community`` after moving and contracting level upon level."""
-    vertices = links.where("src = dst").selectExpr("dst AS id", "dst_degree AS degree")
-    alone = vertices.selectExpr("id", "id AS community", "degree AS community_degree")
-    with Adjacency(links) as adjacency:
-        start = _assess(adjacency, alone, volume, next(seeds))
-        found = _improved(adjacency, start, volume, next(seeds))
-    members = found.choices.select("id", "degree", "community")
-    if found is start:
-        return members
-    contracted = (
-        _with_communities(links, members)
-        .groupBy(F.expr("src_community AS src"), F.expr("dst_community AS dst"))
+    ends = members.selectExpr(
+        "id", "community AS dst", "total", f"explode(sequence(0L, {shards('degree')} - 1)) AS shard"
+    )
+    links = (
+        arriving.join(ends, ["id", "shard"])
+        .groupBy(F.expr("community AS src"), "dst", F.expr("total AS dst_degree"))
         .agg(F.expr("sum(weight) AS weight"))
     )
-    parents = _coarsened(_level_links(contracted), volume, seeds)
-    parents = parents.selectExpr("id AS community", "community AS parent")
-    merged = skew_join(members, parents, "community")
-    return merged.selectExpr("id", "degree", "parent AS community")
+    links, seen = measured(stored, links, size=F.count("*"))
+    return _Level(links, seen["size"], level.volume, level.depth + 1)
+
+
+def _partitioned(level: _Level, start: DataFrame, seeds: Iterator[str]) -> DataFrame | None:
+    """Each vertex's ``id, community``, or None for a contracted level on which no move gains."""
+    spark = start.sparkSession
+    with Adjacency(level.links, level.size) as adjacency:
+        first = _assess(adjacency, start, level.volume, next(seeds))
+        if level.depth and first.keenest is None:
+            return None
+        found = _improved(adjacency, first, level.volume, seeds, insist=True).choices
+        above = _contracted(level, adjacency, found)
+        loops = moved(above.links.where("src = dst"), spark)
+        alone = loops.selectExpr("dst AS id", "dst AS community", "dst_degree AS total")
+        members = moved(found.select("id", "degree", "community"), spark)
+        if parents := _partitioned(above, alone, seeds):
+            members = skew_join(members, parents.toDF("community", "parent"), "community")
+            members = members.selectExpr("id", "degree", "parent AS community")
+            if level.depth < REVISITED_LEVELS:
+                coarse = _with_totals(stored(members))
+                coarse = _assess(adjacency, coarse, level.volume, next(seeds))
+                members = _improved(adjacency, coarse, level.volume, seeds, insist=False).choices
+    return moved(members.select("id", "community"), spark)
 
 
 def _louvain(links: DataFrame, volume: int, seed: int) -> DataFrame:
-    """Each vertex's ``id, community``, for links given in both directions."""
-    trials = max(1, min(MOST_TRIALS, TRIAL_VOLUME // volume))
-    copies = links.selectExpr("*", f"explode(sequence(0, {trials - 1})) AS trial").selectExpr(
-        f"src * {trials} + trial AS src", f"dst * {trials} + trial AS dst", "1L AS weight"
+    """Each vertex's ``id, community``, for links given in both directions.
+
+    A vertex with a single link is always best off with its neighbour, so it starts there.
+    """
+    vertices = stored(
+        links.groupBy("dst").agg(F.expr("count(*) AS dst_degree"), F.expr("min(src) AS neighbour"))
+    )
+    between = skew_join(links, vertices.drop("neighbour"), "dst").selectExpr("*", "1L AS weight")
+    loops = vertices.selectExpr("dst AS src", "dst", "dst_degree", "0L AS weight")
+    with_loops, seen = measured(stored, between.unionByName(loops), size=F.count("*"))
+    hosts = vertices.selectExpr("dst AS neighbour", "dst_degree AS host_degree")
+    follows = "dst_degree = 1 AND (host_degree > 1 OR neighbour < dst)"
+    start = skew_join(vertices, hosts, "neighbour").selectExpr(
+        "dst AS id", "dst_degree AS degree", f"IF({follows}, neighbour, dst) AS community"
     )
-    links, seeds = _level_links(copies), count(seed * 2**20, ATTEMPTS_PER_LEVEL + 1)
-    members = _with_community_degree(stored(_coarsened(links, volume, seeds)))
-    # Contraction ties vertices together for good, so in the end each may move once more.
-    with Adjacency(links) as adjacency:
-        coarse = _assess(adjacency, members, volume, next(seeds))
-        choices = _improved(adjacency, coarse, volume, next(seeds)).choices
-    if trials > 1:
-        results = choices.groupBy(F.col("id") % trials).agg(F.expr(_EXACT_SUM.format("surplus")))
-        _, winner = max((surplus, trial) for trial, surplus in results.collect())
-        choices = choices.where(F.col("id") % trials == winner)
-    return choices.selectExpr(f"id DIV {trials} AS id", "community")
+    seeds = (f"{seed}/{step}" for step in count())
+    return _partitioned(_Level(with_loops, seen["size"], volume, 0), _with_totals(stored(start)), seeds)
+
+
+def _connected_pieces(links: DataFrame, members: DataFrame) -> DataFrame:
+    """For each vertex ``id``, the ``smallest`` that it is connected with inside its community.
+
+    A community falls apart when the vertex that held it together moves away. Its pieces become
+    communities of their own, which can only raise the modularity.
+    """
+    links = skew_join(links, members.toDF("src", "piece"), "src")
+    connected, large = solve_small_pieces(skew_join(links, members.toDF("dst", "piece"), ["dst", "piece"]))
+    if large is not None:
+        connected = connected.union(smallest_reaching(large, symmetric=True))
+    return members.join(connected, "id", "left").selectExpr("id", "nvl(label, id) AS smallest")
 
 
 def communities(graph: IndexedGraph, seed: int = 0) -> DataFrame:
@@ -165,17 +218,8 @@ def communities(graph: IndexedGraph, seed: int = 0) -> DataFrame:
     links, size = measured(checkpointed, both_directions(graph.edges), volume=F.count("*"))
     if not size["volume"]:
         return graph.vertices.selectExpr("id", "id AS community_id", "1L AS community_size")
-    members = _louvain(links, size["volume"], seed)
-
-    # A community falls apart when the vertex that held it together moves away. Its pieces
-    # become communities of their own, which can only raise the modularity.
-    inside = _with_communities(links, members).where("src_community = dst_community")
-    connected, large = solve_small_pieces(inside.withColumnRenamed("src_community", "piece"))
-    if large is not None:
-        connected = connected.union(smallest_reaching(large, symmetric=True))
-    smallest = F.coalesce("label", "id").alias("smallest")
-    labels = members.join(connected, "id", "left").select("id", smallest)
-
+    with scratch_scope() as keep:
+        labels = keep(_connected_pieces(links, _louvain(links, size["volume"], seed)))
     sizes = labels.groupBy("smallest").agg(F.count("*").alias("community_size"))
     ranked = numbered(sizes, [F.desc("community_size"), "smallest"], "community_id")
     return skew_join(labels, ranked, "smallest").select("id", "community_id", "community_size")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound import schemas
 from ledgerhound.distributed.concurrency import side_by_side
-from ledgerhound.graph.brandes import SAMPLED_SOURCES, betweenness_estimate
+from ledgerhound.graph.brandes import Accuracy, betweenness_estimate
 from ledgerhound.graph.build import degree_centrality
 from ledgerhound.graph.indexed import IndexedGraph, index_graph
 from ledgerhound.graph.louvain import communities
@@ -51,40 +51,31 @@ def network_role(rules: RoleRules = DEFAULT_ROLE_RULES) -> Column:
 
 
 def network_roles(
-    graph: IndexedGraph,
-    rules: RoleRules = DEFAULT_ROLE_RULES,
-    sources: int = SAMPLED_SOURCES,
-    refine: bool = True,
+    graph: IndexedGraph, rules: RoleRules = DEFAULT_ROLE_RULES, refine: bool = True
 ) -> DataFrame:
     """The graph's vertices with ``pagerank``, ``betweenness`` and ``network_role``.
 
-    Betweenness is estimated from ``sources`` searches. With ``refine``, searches are added until
+    Betweenness has the default accuracy of an estimate. With ``refine``, searches are added until
     no role is in doubt, which costs as much as the exact measure if a vertex is on the threshold.
     """
-    threshold = rules.hub_betweenness if refine else None
+    accuracy = Accuracy(threshold=rules.hub_betweenness if refine else None)
     ranks, passages = side_by_side(
         graph.edges.sparkSession,
         lambda: pagerank(graph, tolerance=RANK_TOLERANCE),
-        lambda: betweenness_estimate(graph, sources, threshold=threshold),
+        lambda: betweenness_estimate(graph, accuracy),
     )
     measures = graph.vertices.join(ranks, "id").join(passages, "id")
     return measures.withColumn("network_role", network_role(rules))
 
 
 def graph_metrics(
-    vertices: DataFrame,
-    edges: DataFrame,
-    rules: RoleRules = DEFAULT_ROLE_RULES,
-    sources: int = SAMPLED_SOURCES,
+    vertices: DataFrame, edges: DataFrame, rules: RoleRules = DEFAULT_ROLE_RULES
 ) -> DataFrame:
-    """One row of the network table for each vertex. ``vertices`` carry the accounts' risk.
-
-    Betweenness takes ``sources`` searches and no more, so a scheduled run has a known cost.
-    """
+    """One row of the network table for each vertex. ``vertices`` carry the accounts' risk."""
     graph = index_graph(edges)
     roles, groups = side_by_side(
         edges.sparkSession,
-        lambda: network_roles(graph, rules, sources, refine=False),
+        lambda: network_roles(graph, rules, refine=False),
         lambda: communities(graph),
     )
     rounded = {

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.distributed.scratch import checkpointed, measured
+from ledgerhound.distributed.loops import moved
+from ledgerhound.distributed.scratch import checkpointed, measured, release
 
 
 def spread_minimum(
@@ -25,11 +26,13 @@ def spread_minimum(
     while True:
         current = state.selectExpr(*keys, "value", "value AS held")
         offered = offers(state).selectExpr(*keys, "value", "NULL AS held")
-        merged = current.union(offered).groupBy(*keys).agg(*smallest)
+        merged = offered.union(current).groupBy(*keys).agg(*smallest)
+        superseded = state
         state, progress = measured(
             save,
             merged.selectExpr("*", "value IS DISTINCT FROM held AS fresh"),
             changed=F.expr("count_if(fresh)"),
         )
+        release(superseded)
         if not progress["changed"]:
-            return state.select(*keys, "value")
+            return moved(state.select(*keys, "value"), start.sparkSession)

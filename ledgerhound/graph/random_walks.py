@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.distributed.joins import skew_join
-from ledgerhound.distributed.scratch import checkpointed, measured, stored
+from ledgerhound.distributed.loops import moved
+from ledgerhound.distributed.scratch import checkpointed, measured
+from ledgerhound.errors import NotConverged
 from ledgerhound.graph.adjacency import Adjacency
 from ledgerhound.graph.indexed import IndexedGraph
 from ledgerhound.rules import HIGH
@@ -26,10 +28,6 @@ EXTRAPOLATION_PERIOD = 36
 _NEGLIGIBLE = 1e-15
 
 
-class NotConverged(RuntimeError):
-    """The ranks were still changing after the permitted number of steps."""
-
-
 def _transitions(graph: IndexedGraph, restarts: DataFrame, damping: float) -> DataFrame:
     """The damped share of each edge, plus a loop per vertex that brings in its restart."""
     paid = graph.flows.groupBy("src").agg(F.sum("weight").cast("double").alias("paid"))
@@ -48,8 +46,8 @@ def _extrapolated(ranks: DataFrame, earlier: DataFrame, damping: float) -> DataF
     left = damping ** (2 * STEPS_PER_JOB)
     if left > 0.25:
         return ranks
-    both = ranks.join(earlier.selectExpr("id", "rank AS earlier"), "id")
-    return both.selectExpr("id", f"greatest(0, (rank - {left}D * earlier) / {1 - left}D) AS rank")
+    terms = ranks.select("id", "rank").union(earlier.selectExpr("id", f"-{left}D * rank"))
+    return terms.groupBy("id").agg(F.expr(f"greatest(0, sum(rank) / {1 - left}D) AS rank"))
 
 
 def _stationary(
@@ -71,10 +69,11 @@ def _stationary(
             ranks, seen = measured(checkpointed, ranks, change=change, total=F.sum("rank"))
             # The change still to come is a geometric series in the damping factor.
             if seen["change"] * damping / (1 - damping) <= tolerance:
-                return ranks.select("id", (F.col("rank") / (seen["total"] or 1.0)).alias("rank"))
+                normalised = (F.col("rank") / (seen["total"] or 1.0)).alias("rank")
+                return moved(ranks.select("id", normalised), restarts.sparkSession)
             history.append(ranks)
             if (done + STEPS_PER_JOB) % EXTRAPOLATION_PERIOD == FIRST_EXTRAPOLATION:
-                ranks = stored(_extrapolated(ranks, history[0], damping))
+                ranks = _extrapolated(ranks, history[0], damping)
     raise NotConverged(f"The ranks did not settle to {tolerance} within {max_steps} steps")
 
 

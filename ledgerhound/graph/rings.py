@@ -2,9 +2,9 @@
 
 A relay is recognised by conservation, not by matching single transfers: within a short episode
 it sends on nearly all that it received. That also holds where a sum is split or rejoined, and
-for an account that has ordinary business at other times. Relays that pay each other in such
-episodes form a ring. Sources and exits do not link rings, so a popular exchange cannot merge
-them all into one.
+for an account that has ordinary business at other times. Episodes that pay each other form a
+ring, so one account can serve in several. Sources and exits do not link rings, so a popular
+exchange cannot merge them all into one.
 """
 
 from dataclasses import dataclass
@@ -14,14 +14,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhound.distributed.concurrency import side_by_side
 from ledgerhound.distributed.joins import skew_join
-from ledgerhound.distributed.scratch import stored
+from ledgerhound.distributed.scratch import scratch_scope, stored
 from ledgerhound.functions.conditions import between_accounts, is_risky
 from ledgerhound.functions.money import sum_or_zero
 from ledgerhound.functions.times import interval
+from ledgerhound.graph.adjacency import Adjacency
 from ledgerhound.graph.components import connected_groups
-from ledgerhound.graph.reach import hops_from
+from ledgerhound.graph.propagation import spread_minimum
 from ledgerhound.operators.episodes import fragments, time_bucket, with_episode
 from ledgerhound.rules import NO_ALERT
 
@@ -30,15 +30,18 @@ from ledgerhound.rules import NO_ALERT
 class RingRules:
     """What makes a relay and a ring."""
 
-    # Smaller transfers are everyday business and are not followed.
-    min_amount: int = 2_000
     # An account's episode ends after this long without a transfer.
     quiet_gap: timedelta = timedelta(hours=48)
     longest_episode: timedelta = timedelta(days=10)
+    # Small payments can blur a busy account's episodes. So episodes are looked for twice: among
+    # all transfers, and among those of at least this amount.
+    large_amount: int = 2_000
     # The least share of its receipts that a relay sends on.
     min_share: Decimal = Decimal("0.9")
     # The least number of relays in a row, at least 2.
     min_layers: int = 3
+    # The least sum that enters a ring, however finely it is split.
+    min_inflow: int = 2_000
 
 
 DEFAULT_RING_RULES = RingRules()
@@ -46,8 +49,12 @@ DEFAULT_RING_RULES = RingRules()
 
 def _paying_episodes(moves: DataFrame, rules: RingRules) -> DataFrame:
     """The buckets of each short episode that opens with a receipt, with what it ``sent``."""
-    keys = ["account", "currency"]
-    events = moves.selectExpr("*", "stack(2, src, true, dst, false) AS (account, paying)")
+    keys = ["account", "currency", "floor"]
+    events = (
+        moves.selectExpr("*", "stack(2, src, true, dst, false) AS (account, paying)")
+        .selectExpr("*", f"explode(array_distinct(array(0, {rules.large_amount}))) AS floor")
+        .where("amount >= floor")
+    )
     payments = {
         "sent": F.expr("sum(amount) FILTER (WHERE paying)"),
         "first_sent": F.expr("min(ts) FILTER (WHERE paying)"),
@@ -68,66 +75,79 @@ def _paying_episodes(moves: DataFrame, rules: RingRules) -> DataFrame:
 
 
 def _relay_buckets(moves: DataFrame, rules: RingRules) -> DataFrame:
-    """The ``account, currency, bucket, last_sent`` of the episodes that pass their receipts on.
+    """For each ``account, currency, bucket``, the one or two ``relays`` that are active in it.
 
-    Money that arrives after the last payment, as at the end of a loop, is not part of that.
+    A relay is an episode that passes its receipts on. Money that arrives after the last payment,
+    as at the end of a loop, is not part of that. The relay among all transfers comes first.
     """
     episodes = stored(_paying_episodes(moves, rules))
-    bucket, episode = ["account", "currency", "bucket"], ["account", "currency", "episode"]
+    bucket, episode = ["account", "currency", "bucket"], ["account", "currency", "episode", "floor"]
     received = F.col("received")
     balanced = (
         skew_join(moves.withColumnRenamed("dst", "account"), episodes, bucket)
-        .where("ts < last_sent")
+        .where("ts < last_sent AND amount >= floor")
         .groupBy(*episode, "sent")
         .agg(F.sum("amount").alias("received"))
         .where(F.col("sent").between(received * rules.min_share, received))
     )
-    return episodes.join(balanced, episode, "left_semi").select(*bucket, "last_sent")
+    relay = F.struct("floor", "last_sent", F.to_json(F.struct(*episode)).alias("name"))
+    relaying = episodes.join(balanced, episode, "left_semi").groupBy(*bucket)
+    return relaying.agg(F.sort_array(F.collect_list(relay)).alias("relays"))
 
 
 def _ring_transfers(transfers: DataFrame, rules: RingRules) -> DataFrame:
-    """The transfers with a relay at either end, marked ``src_relays`` and ``dst_relays``."""
+    """The transfers with a relay at either end, named in ``src_relay`` and ``dst_relay``."""
     moves = (
-        transfers.where(between_accounts() & (F.col("amount") >= rules.min_amount))
+        transfers.where(between_accounts() & (F.col("amount") > 0))
         .selectExpr("account_from AS src", "account_to AS dst", "currency", "ts", "amount")
         .dropna()
         .withColumn("bucket", time_bucket(rules.quiet_gap))
     )
     relaying = stored(_relay_buckets(moves, rules))
-    for end, condition in (("src", "ts <= last_sent"), ("dst", "ts < last_sent")):
+    for end, before in (("src", "<="), ("dst", "<")):
+        involved = f"filter(relays, r -> amount >= r.floor AND ts {before} r.last_sent)"
         keys = [end, "currency", "bucket"]
         moves = (
             skew_join(moves, relaying.withColumnRenamed("account", end), keys, "left")
-            .withColumn(f"{end}_relays", F.expr(f"({condition}) IS TRUE"))
-            .drop("last_sent")
+            .withColumn(f"{end}_relay", F.expr(f"get({involved}, 0).name"))
+            .drop("relays")
         )
-    return moves.where("src_relays OR dst_relays").drop("bucket")
+    return moves.dropna(how="all", subset=["src_relay", "dst_relay"]).drop("bucket")
 
 
 def _layered_relays(moves: DataFrame) -> DataFrame:
-    """Each relay's ``ring_id`` and ``layer``, counted from 1 at those paid from outside."""
-    links = moves.where("src_relays AND dst_relays").select("src", "dst")
-    entries = moves.where("NOT src_relays").selectExpr("dst AS account").distinct()
-    groups, hops = side_by_side(
-        moves.sparkSession, lambda: connected_groups(links), lambda: hops_from(links, entries)
-    )
-    placed = groups.join(hops, "account")
-    return placed.selectExpr("account", "group_id AS ring_id", "hops + 1 AS layer")
+    """Each ``relay``'s ``ring``, and its ``layer`` on the longest route to it from outside.
+
+    A route's transfers follow each other in time, and it is never longer than its ring is large.
+    """
+    links = moves.selectExpr("src_relay AS src", "dst_relay AS dst", "ts").dropna()
+    groups = stored(connected_groups(links).toDF("relay", "ring", "size"))
+    entries = moves.where("src_relay IS NULL").groupBy(F.expr("dst_relay AS id"))
+    arrivals = entries.agg(F.lit(1).alias("layer"), F.min("ts").alias("value"))
+    with Adjacency(stored(skew_join(links, groups.selectExpr("relay AS src", "size"), "src"))) as held:
+
+        def onward(state: DataFrame) -> DataFrame:
+            later = held.follow(state.where("fresh")).where("ts > value AND layer < size")
+            return later.selectExpr("dst AS id", "layer + 1 AS layer", "ts AS value")
+
+        arrivals = spread_minimum(arrivals, onward, keys=("id", "layer"))
+    layers = arrivals.groupBy(F.expr("id AS relay")).agg(F.max("layer").alias("layer"))
+    return groups.drop("size").join(layers, "relay")
 
 
 def _members(moves: DataFrame, relays: DataFrame) -> DataFrame:
     """Sum the transfers at each ring's relays by account and role."""
-    anchored = moves.selectExpr("*", "IF(src_relays, src, dst) AS account")
-    ends = skew_join(anchored, relays, "account").selectExpr(
-        "ring_id",
+    anchored = moves.withColumn("relay", F.coalesce("src_relay", "dst_relay"))
+    ends = skew_join(anchored, relays, "relay").selectExpr(
+        "ring",
         "ts",
         """stack(2,
-            src, IF(src_relays, 'RELAY', 'SOURCE'), NULL, NULL, amount,
-            dst, IF(dst_relays, 'RELAY', 'EXIT'), IF(src_relays, layer + 1, 1), amount, NULL
+            src, nvl2(src_relay, 'RELAY', 'SOURCE'), nvl2(src_relay, layer, 0), NULL, amount,
+            dst, nvl2(dst_relay, 'RELAY', 'EXIT'), nvl2(dst_relay, 1, layer + 1), amount, NULL
         ) AS (account, role, layer, received, sent)""",
     )
-    return ends.groupBy("ring_id", "account", "role").agg(
-        F.expr("coalesce(min(layer), 0) AS layer"),
+    return ends.groupBy("ring", "account", "role").agg(
+        F.max("layer").alias("layer"),
         sum_or_zero("received").alias("received"),
         sum_or_zero("sent").alias("sent"),
         F.min("ts").alias("first_ts"),
@@ -135,23 +155,36 @@ def _members(moves: DataFrame, relays: DataFrame) -> DataFrame:
     )
 
 
+def _ring_summaries(members: DataFrame, rules: RingRules) -> DataFrame:
+    rings = members.groupBy("ring").agg(
+        F.expr("min(account) FILTER (WHERE role = 'RELAY') AS smallest"),
+        F.min("first_ts").alias("start"),
+        F.expr("max(layer) FILTER (WHERE role = 'RELAY') AS ring_layers"),
+        sum_or_zero(F.expr("IF(role = 'SOURCE', sent, NULL)")).alias("ring_inflow"),
+        F.count_distinct(F.when(is_risky("risk_level"), F.col("account"))).alias("ring_risky_members"),
+    )
+    number = F.row_number().over(Window.partitionBy("smallest").orderBy("start", "ring"))
+    return (
+        rings.where(f"ring_layers >= {rules.min_layers} AND ring_inflow >= {rules.min_inflow}")
+        .withColumn("ring_id", F.concat_ws(" #", "smallest", F.nullif(number, F.lit(1))))
+        .drop("smallest", "start")
+    )
+
+
 def laundering_rings(
     transfers: DataFrame, scores: DataFrame, rules: RingRules = DEFAULT_RING_RULES
 ) -> DataFrame:
     """One row per ring, account and role (SOURCE, RELAY or EXIT).
 
-    A ring is named after its smallest relay. Each row has the member's layer, the money that it
-    received and sent within the ring, its period and its stored level. It repeats the ring's
-    number of relay layers, the money that entered it and its number of risky members.
+    A ring is named after its smallest relay, with `` #2`` and so on for later rings of that
+    account. Each row has the member's layer, the money that it received and sent within the
+    ring, its period and its stored level. It repeats the ring's number of relay layers, the
+    money that entered it and its number of risky members.
     """
-    moves = stored(_ring_transfers(transfers, rules))
-    members = _members(moves, _layered_relays(moves))
-    levels = scores.selectExpr("account", "level AS risk_level")
-    rated = stored(skew_join(members, levels, "account", "left").fillna({"risk_level": NO_ALERT}))
-    risky_account = F.when(is_risky("risk_level"), F.col("account"))
-    rings = rated.groupBy("ring_id").agg(
-        F.expr("max(layer) FILTER (WHERE role = 'RELAY') AS ring_layers"),
-        sum_or_zero(F.expr("IF(role = 'SOURCE', sent, NULL)")).alias("ring_inflow"),
-        F.count_distinct(risky_account).alias("ring_risky_members"),
-    )
-    return skew_join(rated, rings.where(F.col("ring_layers") >= rules.min_layers), "ring_id")
+    with scratch_scope() as keep:
+        moves = stored(_ring_transfers(transfers, rules))
+        members = _members(moves, _layered_relays(moves))
+        levels = scores.selectExpr("account", "level AS risk_level")
+        rated = keep(skew_join(members, levels, "account", "left").fillna({"risk_level": NO_ALERT}))
+    in_rings = skew_join(rated, _ring_summaries(rated, rules), "ring")
+    return in_rings.selectExpr("ring_id", "* EXCEPT (ring, ring_id)")

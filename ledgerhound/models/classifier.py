@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.models.convergence import MOST_ITERATIONS, require_convergence
+
 
 @dataclass(frozen=True)
 class Quality:
@@ -45,7 +47,8 @@ def learn_probability(
     if not (positives and negatives):
         return F.lit(1.0 if positives else 0.0)
     vectors = training.withColumn("features", array_to_vector("features"))
-    model = learner.setWeightCol("weight").fit(vectors)
+    model = learner.setWeightCol("weight").setMaxIter(MOST_ITERATIONS).fit(vectors)
+    require_convergence("Logistic regression", model.summary.totalIterations)
     log_odds = weighted_sum(F.lit(model.coefficients.toArray())) + model.intercept
     return 1 / (1 + F.exp(-log_odds))
 

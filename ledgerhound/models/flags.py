@@ -51,7 +51,7 @@ def transfer_flag_model(
     training = patterns.sortWithinPartitions("label", *slots).withColumn("features", features)
     probability = learn_probability(
         checkpointed(training),
-        LogisticRegression(regParam=1e-5, standardization=False, maxIter=25, tol=1e-4),
+        LogisticRegression(regParam=1e-5, standardization=False, tol=1e-4),
         lambda coefficients: sum(F.get(coefficients, slot) for slot in slots),
     )
     scored = described.where(~earlier).withColumn("probability", probability)

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhound.distributed.joins import broadcast_if_small, skew_join
 from ledgerhound.distributed.ordering import first_per_key, top_per_key
+from ledgerhound.distributed.scratch import checkpointed
 from ledgerhound.functions.conditions import has_sender, in_band, to_listed_country
 from ledgerhound.functions.times import day_of
 from ledgerhound.operators import scoring
@@ -137,29 +139,47 @@ def review_sample(
     )
 
 
+def _with_all_digits(amounts: DataFrame, estimates: DataFrame) -> DataFrame:
+    """For each estimate, the ``exact`` amount nearest its ``position`` that rounds to ``found``.
+
+    At most a few hundred amounts round to the same double, which bounds each window.
+    """
+    alike = F.when(F.expr("double(amount) = found"), F.col("amount")).alias("exact")
+    reached = F.sum("count").over(Window.partitionBy("group", "quantile").orderBy("exact"))
+    return (
+        skew_join(amounts, broadcast_if_small(estimates), "group")
+        .where("double(amount) <= found")
+        .groupBy("group", "quantile", "position", alike)
+        .count()
+        .withColumn("reached", reached)
+        .groupBy("group", "quantile")
+        .agg(F.expr("nvl(min(exact) FILTER (WHERE reached >= position), max(exact)) AS exact"))
+    )
+
+
 def amount_quantiles(transfers: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of the amounts per currency and channel.
 
     Each is an amount of the group whose position is off by at most ``1 / accuracy`` of the
-    group's size. The sketch keeps 15 digits; a longer amount is exact only as an extreme.
+    group's size. The sketch holds doubles, so an amount of over 15 digits takes a second pass.
     """
-    shares = list(QUANTILES.values())
-    sketched = (
-        transfers.where(F.col("amount").isNotNull())
-        .groupBy("currency", "channel")
-        .agg(
-            F.count("*").alias("txn_count"),
-            F.min("amount").alias("lowest"),
-            F.max("amount").alias("highest"),
-            F.percentile_approx(F.col("amount").cast("double"), shares, accuracy).alias("found"),
-        )
+    keys, shares = ["currency", "channel"], F.array(*map(F.lit, QUANTILES.values()))
+    group = F.to_json(F.struct(*keys)).alias("group")
+    amounts = transfers.where(F.col("amount").isNotNull())
+    sketched = amounts.groupBy(*keys).agg(
+        F.count("*").alias("txn_count"),
+        F.percentile_approx(F.col("amount").cast("double"), shares, accuracy).alias("sketch"),
+    )
+    estimates = checkpointed(
+        sketched.select(*keys, "txn_count", group, F.posexplode("sketch").alias("quantile", "found"))
     )
-    lowest, highest = F.col("lowest"), F.col("highest")
-    amounts = F.transform(
-        "found",
-        lambda found: F.when(found >= highest, highest)
-        .when(found <= lowest, lowest)
-        .otherwise(found.cast(AMOUNT)),
+    position = (F.get(shares, "quantile") * F.col("txn_count")).alias("position")
+    rounded = estimates.where("abs(found) >= 1e13").select("group", "quantile", "found", position)
+    amount = F.col("found").try_cast(AMOUNT)
+    if not rounded.isEmpty():
+        exact = _with_all_digits(amounts.select(group, "amount"), rounded)
+        estimates = estimates.join(exact, ["group", "quantile"], "left")
+        amount = F.coalesce("exact", amount)
+    return estimates.groupBy(*keys, "txn_count").agg(
+        *[F.max(F.when(F.col("quantile") == i, amount)).alias(q) for i, q in enumerate(QUANTILES)]
     )
-    quantiles = [amounts[i].alias(name) for i, name in enumerate(QUANTILES)]
-    return sketched.select("currency", "channel", "txn_count", *quantiles)

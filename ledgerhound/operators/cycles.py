@@ -10,15 +10,18 @@ amount, and the exact conditions are checked once a cycle has closed.
 from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.distributed.joins import skew_join
-from ledgerhound.distributed.scratch import stored
+from ledgerhound.distributed.concurrency import side_by_side
+from ledgerhound.distributed.joins import blocked_join, skew_join
+from ledgerhound.distributed.scratch import scratch_scope, stored
 from ledgerhound.functions.conditions import between_accounts
-from ledgerhound.functions.times import epoch_micros, interval, micros
+from ledgerhound.functions.times import interval, micros
+from ledgerhound.operators.episodes import time_bucket
 
 _MOST_LEGS = 4
 
@@ -35,24 +38,49 @@ class TripRules:
 DEFAULT_TRIP_RULES = TripRules()
 
 
+def _connecting(legs: DataFrame, rules: TripRules) -> DataFrame:
+    """Mark the legs that are ``continued`` by another within a stop, or are ``continuing`` one.
+
+    Time cells are as long as a stop. So the first and last time of an account's legs in two
+    cells settle that exactly, without pairing any legs.
+    """
+    stop = interval(rules.max_stop)
+    for mark, own, other, step in (("continued", "dst", "src", 1), ("continuing", "src", "dst", -1)):
+        cells = legs.groupBy(F.col(other).alias(own), "currency", "time_cell").agg(
+            F.array(F.min("ts"), F.max("ts")).alias("times")
+        )
+        within_reach = (
+            cells.withColumn("time_cell", F.expr(f"explode(array(time_cell, time_cell - {step}))"))
+            .groupBy(own, "currency", "time_cell")
+            .agg(F.flatten(F.collect_list("times")).alias("times"))
+        )
+        gaps = F.expr(f"transform(times, time -> (time - ts) * {step})")
+        in_time = F.exists(gaps, lambda gap: (gap > stop * 0) & (gap <= stop))
+        legs = skew_join(legs, within_reach, [own, "currency", "time_cell"], "left")
+        legs = stored(legs.withColumn(mark, F.coalesce(in_time, F.lit(False))).drop("times"))
+    return legs
+
+
 def _legs(transfers: DataFrame, rules: TripRules) -> DataFrame:
     """The transfers that could be part of a trip, with how busy each end is.
 
-    Both ends must send as well as receive large sums. ``moment`` and ``size`` are scaled so that
-    the legs of one trip differ by less than 0.5.
+    Both ends must send as well as receive large sums. ``size`` is scaled so that the legs of
+    one trip differ by less than 0.5.
     """
     large = F.col("amount") >= rules.min_amount * rules.min_share
     size_range = max(-log(rules.min_share), 1e-6)
-    time_range = max(micros(rules.max_stop), 1) * (_MOST_LEGS - 1)
+    cell = max(rules.max_stop, timedelta(microseconds=1))
     usable = transfers.where(between_accounts() & large).dropna(subset=["ts", "currency"])
     legs = usable.select(
         F.col("account_from").alias("src"),
         F.col("account_to").alias("dst"),
         "currency",
-        (epoch_micros("ts") / (2.02 * time_range)).alias("moment"),
+        "ts",
+        F.call_function("div", time_bucket(cell), F.lit(micros(cell))).alias("time_cell"),
         (F.log("amount") / (2.02 * size_range)).alias("size"),
         F.array(F.struct("ts", "txn_id", "account_from", "amount")).alias("path"),
     )
+    legs = _connecting(stored(legs), rules).where("continued OR continuing")
     traffic = (
         legs.selectExpr("stack(2, src, true, dst, false) AS (account, sending)")
         .groupBy("account")
@@ -65,15 +93,16 @@ def _legs(transfers: DataFrame, rules: TripRules) -> DataFrame:
     return stored(legs)
 
 
-def _nearby(first: DataFrame, second: DataFrame, on: list[str]) -> DataFrame:
-    """Pair paths that are near in time and amount; the second is named ``other``."""
-    for axis in ("moment", "size"):
-        near = f"explode(array(floor({axis} - 0.5), floor({axis} - 0.5) + 1))"
-        first = first.selectExpr("*", f"{near} AS {axis}_cell")
-        second = second.selectExpr("*", f"floor({axis}) AS {axis}_cell").drop(axis)
-    cells = ["moment_cell", "size_cell"]
-    second = second.withColumnRenamed("path", "other")
-    return skew_join(first, second, [*on, "currency", *cells]).drop(*cells)
+def _nearby(first: DataFrame, second: DataFrame, on: list[str], cells_ahead: str) -> DataFrame:
+    """Pair paths of about one amount; the second, ``other``, lies so many time cells ahead."""
+    first = first.withColumn("ahead", F.expr(f"explode({cells_ahead})")).withColumn(
+        "size_cell", F.expr("explode(array(floor(size - 0.5), floor(size - 0.5) + 1))")
+    )
+    first = first.selectExpr("* EXCEPT (ahead)", "time_cell + ahead AS cell")
+    second = second.selectExpr(
+        "* EXCEPT (time_cell, size, path)", "time_cell AS cell", "floor(size) AS size_cell", "path AS other"
+    )
+    return blocked_join(first, second, [*on, "currency", "cell", "size_cell"]).drop("cell", "size_cell")
 
 
 def _in_time(previous: Column, leg: Column, rules: TripRules) -> Column:
@@ -96,17 +125,21 @@ def _halves(legs: DataFrame, rules: TripRules, outward: bool) -> DataFrame:
     """Paths of one or two legs from or to a ``pivot``, through quieter accounts only."""
     near, far = ("src", "dst") if outward else ("dst", "src")
     before, after = ("path", "other") if outward else ("other", "path")
-    shared = ["currency", "moment", "size", "path"]
+    shared = ["currency", "time_cell", "size", "path"]
     single = legs.where(f"{near}_traffic > {far}_traffic").selectExpr(
         f"{near} AS pivot", f"{near}_traffic AS pivot_traffic", f"{far} AS meeting", *shared
     )
     further = legs.selectExpr(f"{near} AS via", f"{far} AS meeting", f"{far}_traffic", *shared)
+    busiest = single.groupBy(F.expr("meeting AS via")).agg(F.expr("max(pivot_traffic) AS limit"))
+    further = skew_join(further, busiest, "via").where(f"{far}_traffic < limit").drop("limit")
+    # The next leg comes within one stop, unless it opened the trip several stops earlier.
+    reach = f"sequence({1 - _MOST_LEGS}, 1)" if outward else f"sequence(-1, {_MOST_LEGS - 1})"
     double = (
-        _nearby(single.withColumnRenamed("meeting", "via"), further, ["via"])
+        _nearby(single.withColumnRenamed("meeting", "via"), further, ["via"], reach)
         .where(F.expr(f"pivot_traffic > {far}_traffic") & _can_precede(before, after, rules))
         .withColumn("path", F.concat(before, after))
     )
-    return single.union(double.select(*single.columns)).drop("pivot_traffic")
+    return stored(single.union(double.select(*single.columns)).drop("pivot_traffic"))
 
 
 def _is_trip(path: Column, rules: TripRules) -> Column:
@@ -119,15 +152,19 @@ def _is_trip(path: Column, rules: TripRules) -> Column:
 
 def round_trips(transfers: DataFrame, rules: TripRules = DEFAULT_TRIP_RULES) -> DataFrame:
     """Every trip in one currency through distinct senders, with its ids joined by ``>``."""
-    legs = _legs(transfers, rules)
+    with scratch_scope() as keep:
+        legs = _legs(transfers, rules)
+        halves = [partial(_halves, legs, rules, outward) for outward in (True, False)]
+        outward, homeward = map(keep, side_by_side(legs.sparkSession, *halves))
     # A cycle of three legs must be found once, so the outward half is never the shorter.
     legs_back = F.explode(F.sequence(F.lit(1), F.size("path")))
-    outward = _halves(legs, rules, outward=True).withColumn("legs_back", legs_back)
-    homeward = _halves(legs, rules, outward=False).withColumn("legs_back", F.size("path"))
+    outward = outward.withColumn("legs_back", legs_back)
+    homeward = homeward.withColumn("legs_back", F.size("path"))
+    reach = "sequence(1 - size(path) - legs_back, size(path) + legs_back - 1)"
     earliest = "int(array_position(cycle.ts, array_min(cycle.ts)))"
     from_earliest = f"slice(concat(cycle, cycle), {earliest}, size(cycle))"
     return (
-        _nearby(outward, homeward, ["pivot", "meeting", "legs_back"])
+        _nearby(outward, homeward, ["pivot", "meeting", "legs_back"], reach)
         .where(_can_precede("path", "other", rules) & _can_precede("other", "path", rules))
         .selectExpr("concat(path, other) AS cycle")
         # The generator keeps the rotation from being repeated in every part of the filter.

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.distributed.joins import skew_join
-from ledgerhound.distributed.scratch import checkpointed
 from ledgerhound.functions.conditions import between_accounts, is_risky
 from ledgerhound.functions.money import mean_of, sum_or_zero
 from ledgerhound.functions.times import day_of
@@ -30,7 +29,8 @@ def flow_matrix(transfers: DataFrame) -> DataFrame:
 def _leading(flows: DataFrame, count: int) -> DataFrame:
     largest_first = F.desc_nulls_last("total_flow")
     rank = F.rank().over(Window.orderBy(largest_first)).cast("bigint")
-    leaders = flows.orderBy(largest_first, "account_from", "account_to").limit(count)
+    # Sorting by all columns keeps them from being pruned, which would prevent reuse of the shuffle.
+    leaders = flows.orderBy(largest_first, *flows.columns).limit(count)
     return leaders.select(rank.alias("flow_rank"), "*")
 
 
@@ -42,13 +42,10 @@ def largest_flows(flows: DataFrame, count: int = 10) -> DataFrame:
 def top_flows(flows: DataFrame, count: int = 10) -> DataFrame:
     """The rows of :func:`flow_matrix` that rank ``count`` or better, however many tie.
 
-    One row more than needed is fetched. Only if it ties with the last place are the flows
-    searched again for all with one of the leading totals.
+    The leading totals are found first, and then all flows with one of them. Both steps read
+    the same shuffle, so the ledger is summed once.
     """
-    leaders = checkpointed(_leading(flows, count + 1).where(F.col("flow_rank") <= count))
-    if leaders.count() <= count:
-        return leaders
-    ranks = leaders.select("flow_rank", F.col("total_flow").alias("leading_total")).distinct()
+    ranks = _leading(flows, count).selectExpr("flow_rank", "total_flow AS leading_total").distinct()
     tied = flows.join(F.broadcast(ranks), F.expr("total_flow <=> leading_total"))
     return tied.select("flow_rank", *flows.columns)
 

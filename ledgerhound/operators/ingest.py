@@ -14,7 +14,7 @@ from ledgerhound.distributed.joins import rows_absent_from, skew_join
 from ledgerhound.distributed.ordering import first_per_key, running_totals
 from ledgerhound.functions import records
 from ledgerhound.functions.text import fill
-from ledgerhound.schemas import TRANSFER_COLUMNS
+from ledgerhound.schemas import AMOUNT, TRANSFER_COLUMNS
 
 # The order of arrival in each kind of feed.
 FILE_ORDER = ("received_at", "file_id", "record_index")
@@ -38,6 +38,7 @@ def _validated(parsed: DataFrame) -> DataFrame:
 
 def conform_lines(lines: DataFrame) -> DataFrame:
     """Add to each line its typed transfer, or null values and a ``reject_reason``."""
+    records.allow_repeated_keys(lines.sparkSession)
     return _validated(lines.withColumn("record", records.parse_record(F.col("payload"))))
 
 
@@ -47,6 +48,7 @@ def conform_files(files: DataFrame) -> DataFrame:
     A file without records still has one row, with a null index, which says whether it was
     ``readable`` as a JSON array.
     """
+    records.allow_repeated_keys(files.sparkSession)
     # Archived JSON compresses so well that the splits of its scan are too coarse for parsing.
     spread = files.hint("rebalance")
     parsed = spread.withColumn("records", records.parse_record_array(F.col("body"))).select(
@@ -56,6 +58,25 @@ def conform_files(files: DataFrame) -> DataFrame:
     return _validated(parsed.select("file_id", "received_at", "readable", each_record))
 
 
+def conform_old_ledger(old: DataFrame) -> DataFrame:
+    """Type the rows of a ledger with text times, floating-point amounts and integer flags.
+
+    An amount is rounded from its shortest decimal form, so 1.005 becomes 1.01. A row that cannot
+    be converted has a ``reject_reason``, and its old values as JSON in ``content``.
+    """
+    ts, amount = records.parse_timestamp(F.col("timestamp")), F.col("amount").try_cast(AMOUNT)
+    reason = (
+        F.when(F.col("txn_id").isNull(), "null_id")
+        .when(F.col("timestamp").isNotNull() & ts.isNull(), "bad_timestamp")
+        .when(F.col("amount").isNotNull() & amount.isNull(), "bad_amount")
+        .when(F.expr("(flagged IN (0, 1)) IS NOT TRUE"), "bad_flag")
+    )
+    content = F.to_json(F.struct(*old.columns), {"ignoreNullFields": "false"})
+    typed = {"ts": ts, "amount": amount, "flagged": F.col("flagged") == 1}
+    verdict = {"reject_reason": reason, "content": F.when(reason.isNotNull(), content)}
+    return old.withColumns(typed | verdict).select(*TRANSFER_COLUMNS, *verdict)
+
+
 def require_valid(conformed: DataFrame) -> DataFrame:
     """The transfers of conformed lines; the job fails if any line was refused."""
     reason = F.col("reject_reason")

@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.distributed.joins import skew_join
 from ledgerhound.distributed.ordering import running_totals
 from ledgerhound.functions.conditions import has_sender, to_listed_country
 from ledgerhound.functions.money import mean_of, percent_text, rounded_ratio
@@ -19,36 +18,27 @@ _DAY = micros(timedelta(days=1))
 def sender_activity(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The statistics per sender that the reports below are made from.
 
-    Transfers are first summed by sender and codes, so that the three distinct counts multiply
-    those sums and not the ledger.
+    Currencies, countries and channels are short lists of codes, so they are counted as sets and
+    one shuffle is enough.
     """
-    by_codes = (
+    return (
         transfers.where(has_sender())
-        .groupBy("account_from", "currency", "country", "channel")
+        .groupBy("account_from")
         .agg(
-            F.count("*").alias("txn_count"),
+            F.count("*").alias("total_txn"),
             F.count("amount").alias("amount_count"),
-            F.sum("amount").alias("total_amount"),
+            F.count_if(to_listed_country(rules)).alias("high_risk_txn_count"),
+            F.sum("amount").cast(TOTAL).alias("total_amount"),
             F.min("amount").alias("min_amount"),
             F.max("amount").alias("max_amount"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
+            *[
+                F.size(F.collect_set(code)).cast("bigint").alias(f"{code}_count")
+                for code in ("currency", "country", "channel")
+            ],
         )
     )
-    listed_count = F.when(to_listed_country(rules), F.col("txn_count")).otherwise(0)
-    return by_codes.groupBy("account_from").agg(
-        F.sum("txn_count").alias("total_txn"),
-        F.sum("amount_count").alias("amount_count"),
-        F.sum(listed_count).alias("high_risk_txn_count"),
-        F.sum("total_amount").cast(TOTAL).alias("total_amount"),
-        F.min("min_amount").alias("min_amount"),
-        F.max("max_amount").alias("max_amount"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.count_distinct("currency").alias("currency_count"),
-        F.count_distinct("country").alias("country_count"),
-        F.count_distinct("channel").alias("channel_count"),
-    )
 
 
 def account_profiles(
@@ -118,15 +108,15 @@ def account_ranking(turnover: DataFrame) -> DataFrame:
     running = running_totals(
         turnover.select("account_from", "total_txn", "total_amount"),
         [F.desc_nulls_last("total_amount"), "account_from"],
-        {"place": F.lit(1), "running": F.col("total_amount")},
-    ).withColumn("tie", F.struct("total_amount"))
-    ranks = running.groupBy("tie").agg(F.min("place").alias("amount_rank"))
+        {"running": F.col("total_amount")},
+        rank_by="total_amount",
+    )
     grand_total = F.col("running_overall")
-    return skew_join(running, ranks, "tie").select(
+    return running.select(
         "account_from",
         F.col("total_txn").alias("txn_count"),
         "total_amount",
-        "amount_rank",
+        F.col("rank").alias("amount_rank"),
         percent_text(F.col("total_amount"), grand_total).alias("share"),
         percent_text(F.col("running"), grand_total).alias("cumulative_share"),
     )

@@ -20,7 +20,7 @@ COUNTRY_ENTRY = "high-risk country ({value}, +{points})"
 VELOCITY_ENTRY = "velocity ({value} txn/day, +{points})"
 ENTRY_SEPARATOR = " | "
 
-_LOWEST_POINTS = -(2**31)
+_SMALLEST_INT = -(2**31)
 
 
 def sender_days(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -97,21 +97,31 @@ def velocity_signal(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return totals.select("account", "max_daily").where(F.col("max_daily") > rules.max_per_day)
 
 
+def _country_points(rules: Rules) -> Column:
+    """The exact points for the ``exposure``, which have no lower bound if it is negative."""
+    exposure = F.coalesce("exposure", F.lit(0))
+    whole = (exposure - exposure % rules.exposure_per_point) / rules.exposure_per_point
+    return F.least(whole.cast("decimal(28,0)"), F.lit(rules.country_cap))
+
+
 def with_points(signals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add each signal's capped points and their sum, ``score``. A null signal earns 0."""
+    """Add each signal's capped points and their sum, ``score``. A null signal earns 0.
+
+    These are 32-bit columns, as in the score table. Refunds of over ten trillion would earn
+    less than they can hold, and leave them at their minimum; :func:`audit_trail` stays exact.
+    """
 
     def capped(points: Column, cap: int) -> Column:
         earned = F.least(F.coalesce(points, F.lit(0)), F.lit(cap))
-        return F.greatest(earned, F.lit(_LOWEST_POINTS)).cast("int")
+        return F.greatest(earned, F.lit(_SMALLEST_INT)).cast("int")
 
     structuring = F.col("in_band_count") * rules.points_per_band_transfer
-    country = F.call_function("div", F.col("exposure"), F.lit(rules.exposure_per_point))
     velocity = F.col("max_daily") * rules.points_per_daily_transfer
     total = F.expr("structuring_points + country_points + velocity_points")
     return signals.withColumns(
         {
             "structuring_points": capped(structuring, rules.structuring_cap),
-            "country_points": capped(country, rules.country_cap),
+            "country_points": capped(_country_points(rules), rules.country_cap),
             "velocity_points": capped(velocity, rules.velocity_cap),
         }
     ).withColumn("score", F.least(total, F.lit(rules.max_score)))
@@ -127,13 +137,13 @@ def risk_level(rules: Rules = DEFAULT_RULES) -> Column:
     )
 
 
-def audit_trail() -> Column:
+def audit_trail(rules: Rules = DEFAULT_RULES) -> Column:
     """One entry for each signal present, with its value and its points."""
     exposure = F.format_number(F.bround("exposure", 0), 0)
     return F.concat_ws(
         ENTRY_SEPARATOR,
         fill(STRUCTURING_ENTRY, value=F.col("in_band_count"), points=F.col("structuring_points")),
-        fill(COUNTRY_ENTRY, value=exposure, points=F.col("country_points")),
+        fill(COUNTRY_ENTRY, value=exposure, points=_country_points(rules)),
         fill(VELOCITY_ENTRY, value=F.col("max_daily"), points=F.col("velocity_points")),
     )
 
@@ -143,11 +153,16 @@ def account_signals(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return with_points(alerted_accounts(transfers, rules), rules)
 
 
+def scores_from_totals(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The score table for the senders in the result of :func:`sender_totals`."""
+    return with_points(alerted(totals, rules), rules).select(
+        "account", "score", risk_level(rules).alias("level"), audit_trail(rules).alias("signals")
+    )
+
+
 def scores_from_days(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The score table for the senders in the result of :func:`sender_days`."""
-    return with_points(alerted(sender_totals(days), rules), rules).select(
-        "account", "score", risk_level(rules).alias("level"), audit_trail().alias("signals")
-    )
+    return scores_from_totals(sender_totals(days), rules)
 
 
 def risk_scores(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

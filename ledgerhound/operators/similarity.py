@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.distributed.joins import many_to_many_join, skew_join
 from ledgerhound.distributed.ordering import numbered
-from ledgerhound.distributed.scratch import stored
+from ledgerhound.distributed.scratch import release, stored
 from ledgerhound.functions.conditions import between_accounts
 
 
@@ -66,6 +66,7 @@ def similar_accounts(
     twins = stored(_twins(payees, min_payees))
     leaders = twins.where("account = leader")
     shareable = stored(_shareable_payees(payees, leaders))
+    release(payees)
 
     paid_by_a = many_to_many_join(
         _candidates(shareable, threshold), shareable.selectExpr("account AS a", "payee"), "a"

@@ -8,11 +8,10 @@ from ledgerhound import schemas
 from ledgerhound.distributed.ordering import largest_first
 from ledgerhound.distributed.scratch import scratch_scope, stored
 from ledgerhound.graph import build
-from ledgerhound.graph.brandes import SAMPLED_SOURCES
 from ledgerhound.graph.metrics import graph_metrics
 from ledgerhound.operators.network_review import network_blind_spots, role_distribution
 from ledgerhound.rules import DEFAULT_ROLE_RULES, RoleRules
-from ledgerhound.sources.bundles import load_graph, save_graph
+from ledgerhound.sources.bundles import load_graph, publish_bundle
 from ledgerhound.sources.tables import Table, read_table
 
 
@@ -26,17 +25,21 @@ class GraphReport:
 
 
 def build_graph(spark: SparkSession, ledger: str, scores: str, graph: str) -> GraphReport:
-    """Build the flow graph with each account's stored risk, and save it in place of the last."""
+    """Build the flow graph with each account's stored risk, and save it in place of the last.
+
+    The tables of the report are published with it, under the same names.
+    """
     risk = read_table(spark, scores, schemas.SCORES)
     with scratch_scope():
         edges = stored(build.graph_edges(read_table(spark, ledger, schemas.TRANSFERS)))
-        save_graph(build.attach_risk(build.graph_vertices(edges), risk), edges, graph)
-    vertices, edges = load_graph(spark, graph)
-    return GraphReport(
-        build.graph_summary(edges),
-        build.top_connected(edges, risk),
-        build.alerted_vertices(vertices),
-    )
+        vertices = build.attach_risk(build.graph_vertices(edges), risk)
+        report = {
+            "summary": build.graph_summary(edges),
+            "top_connected": build.top_connected(edges, risk),
+            "alerted_vertices": build.alerted_vertices(vertices),
+        }
+        written = publish_bundle(spark, graph, {"vertices": vertices, "edges": edges, **report})
+    return GraphReport(*map(written.get, report))
 
 
 @dataclass(frozen=True)
@@ -49,21 +52,15 @@ class MetricsReport:
 
 
 def refresh_metrics(
-    spark: SparkSession,
-    graph: str,
-    metrics: str,
-    role_rules: RoleRules = DEFAULT_ROLE_RULES,
-    sources: int = SAMPLED_SOURCES,
+    spark: SparkSession, graph: str, metrics: str, role_rules: RoleRules = DEFAULT_ROLE_RULES
 ) -> MetricsReport:
     """Measure and classify every account of the saved graph, and upsert the network table.
 
-    Betweenness is exact if ``sources`` is at least the number of vertices.
+    This run's ``role_counts`` and ``blind_spots`` are published in the table's ``_report``.
     """
+    table = Table(spark, metrics, schemas.METRICS)
     with scratch_scope():
-        measured = graph_metrics(*load_graph(spark, graph), role_rules, sources)
-        fresh = Table(spark, metrics, schemas.METRICS).upsert(measured, "account")
-    return MetricsReport(
-        largest_first(fresh, "pagerank"),
-        role_distribution(fresh),
-        network_blind_spots(fresh),
-    )
+        fresh = table.upsert(graph_metrics(*load_graph(spark, graph), role_rules), "account")
+    report = {"role_counts": role_distribution(fresh), "blind_spots": network_blind_spots(fresh)}
+    written = publish_bundle(spark, f"{table.location}/_report", report)
+    return MetricsReport(largest_first(fresh, "pagerank"), **written)

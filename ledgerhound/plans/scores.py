@@ -17,7 +17,7 @@ def refresh_scores(
     source = existing_table(spark, ledger, schemas.TRANSFERS)
     folders = source.manifest().folders
     fresh = risk_scores(source.read_folders(folders), rules)
-    notes = {"scored": folders, "last_delivery": []}
+    notes = {"scored": folders}
     return Table(spark, scores, schemas.SCORES).upsert(fresh, "account", notes).count()
 
 
@@ -25,6 +25,11 @@ def _senders(transfers: DataFrame) -> DataFrame:
     return transfers.select(F.col("account_from").alias("account")).distinct()
 
 
+def _fingerprint(delivery: DataFrame) -> str:
+    """A name for a delivery that depends only on its rows."""
+    return str(delivery.selectExpr("sum(CAST(xxhash64(*) AS DECIMAL(38, 0)))").first()[0])
+
+
 def rescore_delivery(
     spark: SparkSession, pending: str, ledger: str, scores: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -32,7 +37,7 @@ def rescore_delivery(
 
     The score table notes which parts of the ledger it covers, so a stop between the two writes
     loses nothing; without that note the ledger is first scored in full. Returns the table, with
-    ``touched`` marking the senders in the last delivery that brought anything new.
+    ``touched`` marking the senders of the transfers that this delivery brought, on its first run.
     """
     source = existing_table(spark, ledger, schemas.TRANSFERS)
     target = Table(spark, scores, schemas.SCORES)
@@ -42,12 +47,15 @@ def rescore_delivery(
     delivery = read_table(spark, pending, schemas.PENDING_TRANSFERS)
     source.append(new_transfers(source.read(), delivery, ARRIVAL_ORDER))
 
-    folders, scored = source.manifest().folders, set(target.manifest().notes["scored"])
+    folders, notes = source.manifest().folders, target.manifest().notes
+    scored, brought, name = set(notes["scored"]), notes.get("brought", {}), _fingerprint(delivery)
     if unscored := [folder for folder in folders if folder not in scored]:
         senders = _senders(source.read_folders(unscored))
         fresh = scores_of(source.read_folders(folders), senders, rules)
-        target.upsert(fresh, "account", {"scored": folders, "last_delivery": unscored})
+        brought = {name: unscored} | brought
+        target.upsert(fresh, "account", {"scored": folders, "brought": brought})
 
-    touched = _senders(source.read_folders(target.manifest().notes["last_delivery"]))
+    added = source.read_folders(brought.get(name, []))
+    touched = _senders(added.join(delivery.select("txn_id").distinct(), "txn_id", "left_semi"))
     marked = target.read().join(touched.withColumn("touched", F.lit(True)), "account", "left")
     return marked.fillna({"touched": False})

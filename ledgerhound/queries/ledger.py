@@ -8,6 +8,7 @@ from ledgerhound import schemas
 from ledgerhound.distributed.scratch import checkpointed, scratch_path
 from ledgerhound.operators import ingest, quality
 from ledgerhound.plans import backfill, loading
+from ledgerhound.plans.store import Store
 from ledgerhound.sources.dataset import load, table_path, working_copy
 from ledgerhound.sources.feeds import read_payloads
 from ledgerhound.sources.tables import Table
@@ -31,6 +32,14 @@ def export_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.require_valid(ingest.conform_lines(read_payloads(spark, folder)))
 
 
+def restore_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new ledger, loaded from the folder of JSON array files that the ledger was exported to."""
+    source, store = table_path(data_dir, "transfers"), Store(scratch_path(spark, "store"))
+    folder = loading.export_ledger(spark, source, scratch_path(spark, "export"), "arrays")
+    logger.info("%s", loading.load_ledger(spark, folder, store.ledger, store.quarantine))
+    return Table(spark, store.ledger, schemas.TRANSFERS).read()
+
+
 def conform_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the JSON feed with its typed transfer, or the reason it is in quarantine."""
     quarantine = Table(spark, scratch_path(spark, "quarantine"), schemas.QUARANTINE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.distributed.ordering import largest_first
 from ledgerhound.distributed.scratch import scratch_path
-from ledgerhound.operators import alerts, calibration, score_audit, scoring
+from ledgerhound.operators import alerts, aliases, calibration, score_audit, scoring
 from ledgerhound.plans.reports import run_alerts
 from ledgerhound.plans.scores import refresh_scores, rescore_delivery
 from ledgerhound.sources.dataset import load, table_path, working_copy
@@ -110,3 +110,8 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper quantiles of amounts per currency and channel."""
     return calibration.amount_quantiles(load(spark, data_dir, "transfers"))
+
+
+def account_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that are spelled in several ways, with their risk apart and as one."""
+    return aliases.account_aliases(load(spark, data_dir, "transfers"))

@@ -167,3 +167,22 @@ FROM unnest(['structuring', 'jurisdiction', 'velocity', 'HIGH', 'MEDIUM', 'LOW',
     AS segments(segment)
 LEFT JOIN members USING (segment)
 GROUP BY segment"""
+
+_CANONICAL = r"""translate(regexp_replace({}, '[\pZ\t-\r\x85]', '', 'g'),
+    'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
+_RESPELLED = f"(SELECT * REPLACE ({_CANONICAL.format('account_from')} AS account_from) FROM transfers)"
+
+ACCOUNT_ALIASES = f"""
+WITH spellings AS (
+    SELECT account, {_CANONICAL.format("account")} AS canonical, count(*) AS txn_count
+    FROM (SELECT txn_id, account_from AS account FROM transfers
+          UNION SELECT txn_id, account_to FROM transfers)
+    GROUP BY ALL)
+SELECT s.account, canonical, count(*) OVER (PARTITION BY canonical) AS spellings, txn_count,
+    coalesce(own.score, 0) AS own_score, coalesce(own.level, 'NO ALERT') AS own_level,
+    coalesce(merged.score, 0) AS merged_score, coalesce(merged.level, 'NO ALERT') AS merged_level
+FROM spellings s
+LEFT JOIN ({RISK_SCORES}) own ON own.account = s.account
+LEFT JOIN ({scores_of(_RESPELLED)}) merged ON merged.account = canonical
+WHERE canonical <> ''
+QUALIFY count(*) OVER (PARTITION BY canonical) > 1"""

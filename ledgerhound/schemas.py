@@ -10,7 +10,12 @@ TRANSFERS = (
 PENDING_TRANSFERS = f"arrival_id bigint, received_at timestamp_ntz, {TRANSFERS}"
 FEED_FILES = "file_id bigint, received_at timestamp_ntz, body string"
 FEED_LINES = "line_id bigint, received_at timestamp_ntz, payload string"
-QUARANTINE = "delivery_id string, received_at timestamp_ntz, reason string, content string"
+OLD_LEDGER = (
+    "txn_id string, timestamp string, account_from string, account_to string, amount double, "
+    "currency string, country string, channel string, flagged bigint"
+)
+DELIVERIES = "delivery_id string, received_at timestamp_ntz"
+QUARANTINE = f"{DELIVERIES}, reason string, content string"
 LOAD_LOG = (
     "load_date date, received_count bigint, inserted_count bigint, ignored_count bigint, "
     "ledger_count bigint"
@@ -32,6 +37,19 @@ CASE_DECISIONS = (
     "decision_id bigint, account string, decided_at timestamp_ntz, decision string, "
     "rationale string"
 )
+DOSSIERS = (
+    f"{SCORES}, network_role string, action string, sent_txn bigint, received_txn bigint, "
+    f"sent_amount {TOTAL}, received_amount {TOTAL}, last_activity timestamp_ntz, "
+    "last_decision string, decided_at timestamp_ntz"
+)
+STATEMENTS = (
+    "account string, position bigint, txn_id string, ts timestamp_ntz, direction string, "
+    f"counterparty string, amount {AMOUNT}, currency string, running_net {TOTAL}"
+)
+FILINGS = (
+    "txn_id string, filing_no int, line_no bigint, ts timestamp_ntz, account_from string, "
+    f"account_to string, amount {AMOUNT}"
+)
 
 
 def column_types(schema: str) -> dict[str, str]:

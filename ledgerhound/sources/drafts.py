@@ -1,27 +1,58 @@
-"""Draft reports as UTF-8 text files, each in a folder of its own, with an index."""
+"""Draft reports as named UTF-8 text files, with an index that leads to each.
 
+Executors write the files, spread over at most 256 folders. Readers follow the index, so nothing
+ever has to list them.
+"""
+
+from collections.abc import Iterator
+from posixpath import dirname
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.distributed.scratch import checkpointed
+from ledgerhound.distributed.files import Files
+from ledgerhound.distributed.task_files import file_system
+from ledgerhound.schemas import column_types
 from ledgerhound.sources.tables import no_rows
 
 INDEX = "account string, score int, level string, reference string, filename string, draft string"
-TEXTS = "content string, draft string"
 
+Batches = Iterator[pa.RecordBatch]
 
-def _draft_name() -> Column:
-    """A folder name that is safe on any file system and differs for every account."""
+
+def file_stem() -> Column:
+    """The start of an ``account``'s file name. It is safe on any file system, but not unique."""
     label = F.regexp_replace(F.substring("account", 1, 20), "[^A-Za-z0-9]", "_")
-    return F.concat_ws("-", F.lit("SAR"), label, F.substring(F.sha2("account", 256), 1, 32))
+    return F.concat(F.lit("SAR_DRAFT_"), label)
+
 
+def write_drafts(drafts: DataFrame, folder: str, name: Column | None = None) -> None:
+    """Write each ``content`` to a new folder, and an ``index`` with its relative path as ``draft``.
 
-def write_drafts(drafts: DataFrame, folder: str) -> None:
-    """Write ``texts/draft=<name>/`` for each account, and an ``index`` table of those names."""
-    writers = drafts.sparkSession.sparkContext.defaultParallelism
-    named = checkpointed(drafts.withColumn("draft", _draft_name()).repartition(writers, "draft"))
-    named.select("draft", "content").write.partitionBy("draft").text(f"{folder}/texts")
-    named.drop("content").write.parquet(f"{folder}/index")
+    ``name`` must differ for every account. By default it ends in a hash of the account.
+    """
+    folder = Files(drafts.sparkSession, folder).absolute(folder)
+    digest = F.sha2("account", 256)
+    if name is None:
+        name = F.format_string("%s-%s.txt", file_stem(), digest.substr(1, 32))
+
+    def write(batches: Batches) -> Batches:
+        system, root = file_system(folder)
+        for batch in batches:
+            for draft, content in zip(batch["draft"].to_pylist(), batch["content"].to_pylist()):
+                system.create_dir(shelf := dirname(f"{root}/{draft}"))
+                # A second attempt of this task may be writing the same file.
+                unfinished = f"{shelf}/_{TaskContext.get().taskAttemptId()}"
+                with system.open_output_stream(unfinished) as file:
+                    file.write(content.encode())
+                system.move(unfinished, f"{root}/{draft}")
+            yield batch.drop_columns("content")
+
+    placed = drafts.withColumn("draft", F.concat_ws("/", F.lit("texts"), digest.substr(1, 2), name))
+    index = placed.select(*column_types(INDEX), "content").mapInArrow(write, INDEX)
+    index.write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str | None) -> DataFrame:
@@ -31,6 +62,14 @@ def read_index(spark: SparkSession, folder: str | None) -> DataFrame:
 
 def read_drafts(spark: SparkSession, folder: str | None) -> DataFrame:
     """The index with the ``content`` of each account's file."""
-    reader = spark.read.schema(TEXTS)
-    texts = reader.text(f"{folder}/texts", wholetext=True) if folder else no_rows(spark, TEXTS)
-    return read_index(spark, folder).join(texts, "draft").drop("draft")
+    location = folder and Files(spark, folder).absolute(folder)
+
+    def read(batches: Batches) -> Batches:
+        for batch in batches:
+            (system, root), contents = file_system(location), []
+            for draft in batch["draft"].to_pylist():
+                with system.open_input_stream(f"{root}/{draft}") as file:
+                    contents.append(file.read())
+            yield batch.append_column("content", pa.array(contents, pa.string()))
+
+    return read_index(spark, folder).mapInArrow(read, f"{INDEX}, content string").drop("draft")

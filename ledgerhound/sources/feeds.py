@@ -2,20 +2,21 @@
 
 from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
+from ledgerhound.distributed.files import listed_paths
 from ledgerhound.distributed.joins import broadcast_if_small
 from ledgerhound.functions.records import FEED_KEYS
+from ledgerhound.functions.times import from_epoch_micros
 
 RECORDS_PER_ARRAY = 20_000
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def _in_utc(instant: str) -> Column:
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL 1 MICROSECOND")
+    return from_epoch_micros(F.unix_micros(instant))
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,8 +32,7 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
     # Spark lists empty files but does not scan them. They must still be accounted for.
-    paths = [path.replace(":///", ":/", 1) for path in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_id": pa.array(paths, pa.string())}))
+    listed = listed_paths(files).toDF("file_id")
     empty = listed.join(delivered.select("file_id"), "file_id", "left_anti")
     return delivered.unionByName(empty, allowMissingColumns=True)
 

@@ -35,13 +35,14 @@ class Output:
         self.spark = spark
         self._files = Files(spark, location)
         self.location = self._files.absolute(location)
+        self._seen = 0
 
     def manifest(self) -> Manifest:
         """The newest state. Files that another tool wrote to the location count as version 0."""
-        names = self._files.names(f"{self.location}/_manifests")
-        if not names:
+        version = self._newest_version()
+        if not version:
             return Manifest(folders=[self.location] if self._files.names(self.location) else [])
-        content = json.loads(self._files.read_text(f"{self.location}/_manifests/{names[-1]}"))
+        content = json.loads(self._files.read_text(self._manifest_path(version)))
         folders = [self._resolved(folder) for folder in content["folders"]]
         return Manifest(content["version"], folders, content["notes"])
 
@@ -59,8 +60,7 @@ class Output:
             "folders": [self._relative(folder) for folder in folders],
             "notes": manifest.notes,
         }
-        path = f"{self.location}/_manifests/{manifest.version:012d}.json"
-        self._files.create_text(path, json.dumps(content, indent=1))
+        self._files.create_text(self._manifest_path(manifest.version), json.dumps(content, indent=1))
         return manifest
 
     @contextmanager
@@ -77,6 +77,18 @@ class Output:
             raise FileNotFoundError(f"Nothing has been published at {self.location}")
         return folders[-1]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.location}/_manifests/{version:012d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so the newest is found by probing ahead of the last one seen."""
+        step, growing = 1, True
+        while step:
+            found = self._files.exists(self._manifest_path(self._seen + step))
+            self._seen, growing = self._seen + step * found, growing and found
+            step = 2 * step if growing else step // 2
+        return self._seen
+
     def _relative(self, folder: str) -> str:
         inside = f"{folder}/".startswith(f"{self.location}/")
         return "." + folder.removeprefix(self.location) if inside else folder

@@ -1,22 +1,65 @@
 """Alerts that are raised and corrected while transfers arrive."""
 
+import sys
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
-from ledgerhound.distributed.ordering import top_per_key
 from ledgerhound.functions.conditions import has_sender, in_band
-from ledgerhound.functions.times import interval
+from ledgerhound.functions.times import epoch_micros, from_epoch_micros, interval, micros
 from ledgerhound.operators.alerts import busy_days, jurisdiction_alerts
-from ledgerhound.operators.episodes import fragments, with_episode
 from ledgerhound.streaming.job import StreamJob, TypedFeedJob
+from ledgerhound.streaming.state import folded
 from ledgerhound.streaming.tables import BatchLog, LiveTable
 
+# Tasks receive this code with their closure, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _VOLUME = f"txn_count bigint, total_amount {schemas.TOTAL}"
-_SUMMED_VOLUME = ("sum(txn_count) AS txn_count", "sum(total_amount) AS total_amount")
+_NEVER = 2**62
+
+
+def _as_runs(transfers: DataFrame) -> DataFrame:
+    """Each transfer as a run of its own. Cents are text, since their sums may outgrow 64 bits."""
+    moment = F.coalesce(epoch_micros("ts"), F.lit(_NEVER))
+    return transfers.select(
+        "account_from",
+        moment.alias("first"),
+        moment.alias("last"),
+        F.expr("1L AS txn_count"),
+        F.expr("bigint(amount IS NOT NULL) AS amounts"),
+        F.expr("string(bigint(nvl(amount, 0) * 100)) AS cents"),
+    )
+
+
+def _joined(run: tuple, later: tuple) -> tuple:
+    first, last, count, amounts, cents = run
+    _, end, more, more_amounts, more_cents = later
+    total = str(int(cents) + int(more_cents))
+    return first, max(last, end), count + more, amounts + more_amounts, total
+
+
+def _join_close_runs(gap: int, runs: list[tuple]) -> list[tuple]:
+    merged = []
+    for run in sorted(runs):
+        close = merged and run[0] <= merged[-1][1] + gap
+        merged.append(_joined(merged.pop(), run) if close else run)
+    return merged
+
+
+def _join_from(number: int, runs: list[tuple]) -> list[tuple]:
+    """Keep the earliest transfers apart, and join the one with this number with all later ones."""
+    runs = sorted(runs, key=lambda run: (run[0], run[2]))
+    earliest, rest = runs[: number - 1], runs[number - 1 :]
+    return [*earliest, reduce(_joined, rest)] if rest else earliest
+
+
+def _total_amount() -> Column:
+    return F.expr("IF(amounts > 0, CAST(cents AS DECIMAL(28, 0)) * 0.01, NULL)")
 
 
 class StructuringStream(StreamJob):
@@ -27,34 +70,27 @@ class StructuringStream(StreamJob):
     """
 
     input_schema = schemas.TRANSFERS
+    output_mode = "update"
 
     @cached_property
     def _senders(self) -> LiveTable:
-        schema = f"account_from string, {_VOLUME}, earliest array<timestamp_ntz>"
+        schema = f"account_from string, {_VOLUME}, third_ts timestamp_ntz"
         return self.live_table("senders", schema, "account_from")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         banded = stream.where(has_sender() & in_band(self.rules))
-        return banded.select("account_from", "ts", "amount")
+        return folded(_as_runs(banded), partial(_join_from, self.rules.min_band_count))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        needed = self.rules.min_band_count
-        volumes = batch.groupBy("account_from").agg(
-            F.count("*").alias("txn_count"), F.sum("amount").alias("total_amount")
+        senders = batch.groupBy("account_from").agg(
+            F.sum("txn_count").alias("txn_count"),
+            F.sum(_total_amount()).alias("total_amount"),
+            from_epoch_micros(F.nullif(F.max("first"), F.lit(_NEVER))).alias("third_ts"),
         )
-        firsts = top_per_key(batch, ["account_from"], [F.asc_nulls_last("ts")], needed)
-        times = firsts.groupBy("account_from").agg(F.collect_list("ts").alias("earliest"))
-        earliest = f"slice(sort_array(flatten(collect_list(earliest))), 1, {needed}) AS earliest"
-
-        def combine(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("account_from").agg(*map(F.expr, (*_SUMMED_VOLUME, earliest)))
-
-        self._senders.merge(volumes.join(times, "account_from"), combine, batch_id)
+        self._senders.add(senders.where(F.col("txn_count") >= self.rules.min_band_count), batch_id)
 
     def result(self) -> DataFrame:
-        needed = self.rules.min_band_count
-        alerted = self._senders.read().where(F.col("txn_count") >= needed)
-        return alerted.withColumn("third_ts", F.get("earliest", needed - 1)).drop("earliest")
+        return self._senders.read()
 
 
 class VelocityStream(StreamJob):
@@ -87,18 +123,18 @@ class VelocityStream(StreamJob):
 class JurisdictionStream(TypedFeedJob):
     """Running exposure to high-risk countries from the typed feed, which repeats transfers."""
 
+    output_mode = "update"
+
     @cached_property
     def _exposure(self) -> LiveTable:
         schema = f"account_from string, country string, currency string, {_VOLUME}"
-        return self.live_table("exposure", schema, "account_from", "country")
+        return self.live_table("exposure", schema, "account_from", "country", "currency")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        def combine(rows: DataFrame) -> DataFrame:
-            by_corridor = rows.groupBy("account_from", "country", "currency")
-            return by_corridor.agg(*map(F.expr, _SUMMED_VOLUME))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return jurisdiction_alerts(super().prepare(stream), self.rules)
 
-        counted = self.first_arrivals(batch, batch_id)
-        self._exposure.merge(jurisdiction_alerts(counted, self.rules), combine, batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._exposure.add(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._exposure.read()
@@ -108,9 +144,10 @@ class BurstStream(TypedFeedJob):
     """Unbroken runs of too many transfers by one sender, regardless of calendar days.
 
     Transfers that lack a sender or a time, or come more than ``max_delay`` late, are set aside.
-    Short runs are kept too, because a later transfer may bridge two of them.
+    Short runs are remembered too, because a later transfer may bridge two of them.
     """
 
+    output_mode = "update"
     max_gap = timedelta(hours=3)
     max_delay = timedelta(hours=24)
 
@@ -125,23 +162,27 @@ class BurstStream(TypedFeedJob):
         schema = f"{self.input_schema}, reason string"
         return self.batch_log("set_aside", schema)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         reason = (
             F.when(~has_sender(), "no_sender")
             .when(F.col("ts").isNull(), "no_time")
             .when(F.col("received_at") > F.col("ts") + interval(self.max_delay), "late")
         )
-        counted = self.first_arrivals(batch, batch_id)
-        self.set_aside.add(counted.withColumn("reason", reason).dropna(subset="reason"), batch_id)
-
-        volume = {"txn_count": F.count("*"), "total_amount": F.sum("amount")}
-        pieces = fragments(counted.where(reason.isNull()), ["account_from"], self.max_gap, volume)
-        self._runs.merge(pieces.drop("bucket"), self._joined_up, batch_id)
+        counted = super().prepare(stream).withColumn("reason", reason)
+        usable = _as_runs(counted.where("reason IS NULL"))
+        runs = folded(usable, partial(_join_close_runs, micros(self.max_gap)))
+        bursts = runs.where(F.col("txn_count") > self.rules.max_per_day).select(
+            "account_from",
+            from_epoch_micros(F.col("first")).alias("first_ts"),
+            from_epoch_micros(F.col("last")).alias("last_ts"),
+            "txn_count",
+            _total_amount().alias("total_amount"),
+        )
+        return bursts.unionByName(counted.dropna(subset="reason"), allowMissingColumns=True)
 
-    def _joined_up(self, pieces: DataFrame) -> DataFrame:
-        period = ("min(first_ts) AS first_ts", "max(last_ts) AS last_ts")
-        runs = with_episode(pieces, ["account_from"], self.max_gap)
-        return runs.groupBy("account_from", "episode").agg(*map(F.expr, period + _SUMMED_VOLUME))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.set_aside.add(batch.dropna(subset="reason"), batch_id)
+        self._runs.add(batch.where("reason IS NULL"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._runs.read().where(F.col("txn_count") > self.rules.max_per_day)
+        return self._runs.read()

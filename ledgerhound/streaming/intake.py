@@ -14,7 +14,8 @@ from ledgerhound.streaming.tables import merge_small_folders
 class LedgerStream(StreamJob):
     """Loads a stream of JSON lines into the ledger, each transfer once, and quarantines bad lines.
 
-    A repeated batch finds its transfers and its refusals already stored.
+    A repeated batch finds its transfers and its refusals already stored. Other jobs append to
+    the same ledger, so every batch is checked against the ledger's own column of ids.
     """
 
     input_schema = schemas.FEED_LINES
@@ -57,8 +58,7 @@ class ScreeningStream(TypedFeedJob):
         self._hits = self.batch_log("hits", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counted = self.first_arrivals(batch, batch_id)
-        hits = screen_transfers(counted, self._scores.read(), self._metrics.read(), self.rules)
+        hits = screen_transfers(batch, self._scores.read(), self._metrics.read(), self.rules)
         self._hits.add(hits, batch_id)
 
     def result(self) -> DataFrame:

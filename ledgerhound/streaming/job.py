@@ -1,20 +1,21 @@
 """What all streaming jobs share.
 
-No job uses a watermark: a transfer counts however late it comes. A batch that Spark repeats
-after a stop is recognised by the tables it is written to, so it takes effect exactly once.
+No job uses a watermark: a transfer counts however late it comes. What a job must remember lies
+in Spark's state store, and its tables are only written to. A batch that Spark repeats after a
+stop is recognised by those tables, so it takes effect exactly once.
 """
 
 from abc import ABC, abstractmethod
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhound import schemas
-from ledgerhound.distributed.scratch import checkpointed, scratch_scope, stored
-from ledgerhound.operators.ingest import ARRIVAL_ORDER, new_transfers
+from ledgerhound.distributed.scratch import scratch_scope, stored
+from ledgerhound.operators.ingest import ARRIVAL_ORDER
 from ledgerhound.rules import DEFAULT_RULES, Rules
+from ledgerhound.streaming.state import first_arrivals
 from ledgerhound.streaming.tables import BatchLog, LiveTable
 
 
@@ -81,18 +82,6 @@ class TypedFeedJob(StreamJob):
 
     input_schema = schemas.PENDING_TRANSFERS
 
-    def first_arrivals(
-        self, batch: DataFrame, batch_id: int, ledger: DataFrame | None = None
-    ) -> DataFrame:
-        """The first row of each transfer that neither an earlier batch nor ``ledger`` has.
-
-        ``dropDuplicates`` would keep any copy within a batch, but copies may differ. A repeated
-        batch gets the same answer as before.
-        """
-        seen = self.batch_log("seen", "txn_id string")
-        known = seen.table.read().where(F.col("batch_id") < batch_id).select("txn_id")
-        if ledger is not None:
-            known = known.union(ledger.select("txn_id"))
-        counted = checkpointed(new_transfers(known, batch, ARRIVAL_ORDER))
-        seen.add(counted, batch_id)
-        return counted
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The first row of each transfer."""
+        return first_arrivals(stream, "txn_id", ARRIVAL_ORDER)

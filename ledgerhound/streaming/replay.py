@@ -35,4 +35,6 @@ def replay(
         if files.exists(delivery := f"{waiting}/delivery={number}"):
             files.move(delivery, f"{inbox}/{number}")
             job.catch_up(inbox, files_per_batch=len(files.names(f"{inbox}/{number}")))
+    if not files.names(inbox):
+        job.catch_up(inbox)
     return job.result()

@@ -6,53 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
-from ledgerhound.distributed.joins import rows_matching
-from ledgerhound.functions.conditions import between_accounts
-from ledgerhound.functions.money import mean_of
-from ledgerhound.graph.build import attach_risk, graph_vertices
-from ledgerhound.operators.scoring import scores_from_days, sender_days
+from ledgerhound.functions.conditions import has_sender, in_band, to_listed_country
+from ledgerhound.graph.build import attach_risk, graph_edges, graph_vertices
+from ledgerhound.operators.ingest import ARRIVAL_ORDER
+from ledgerhound.operators.scoring import scores_from_totals
 from ledgerhound.operators.trends import daily_trend, daily_volume
 from ledgerhound.schemas import TOTAL
 from ledgerhound.sources.bundles import save_graph
-from ledgerhound.sources.tables import Table
+from ledgerhound.sources.tables import Table, read_table
 from ledgerhound.streaming.job import StreamJob, TypedFeedJob
-from ledgerhound.streaming.tables import BatchLog, LiveTable
+from ledgerhound.streaming.tables import LiveTable
 
-
-def _added_up(rows: DataFrame, *keys: str) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*sums)
+# Spark's frequent-items aggregate counts exactly up to so many distinct days, over two millennia.
+_DAYS_COUNTED = 1_000_000
+_EDGE_FACTS = (
+    "txn_id string, ts timestamp_ntz, account_from string, account_to string, "
+    f"amount {schemas.AMOUNT}"
+)
 
 
 class ScoreStream(StreamJob):
     """The score table from a stream of distinct transfers in any order.
 
-    Each batch's totals per sender and day are logged, and its senders are rescored from that log.
+    A sender's state is its in-band count, its exposure and a count for each of its days.
     """
 
     input_schema = schemas.TRANSFERS
-
-    @cached_property
-    def _days(self) -> BatchLog:
-        schema = (
-            "account string, txn_date date, dated_count bigint, in_band_count bigint, "
-            f"exposure {TOTAL}"
-        )
-        return self.batch_log("days", schema)
+    output_mode = "update"
 
     @cached_property
     def _scores(self) -> LiveTable:
         return self.live_table("scores", schemas.SCORES, "account")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("account_from", "ts", "amount", "currency", "country")
+        busiest = f"approx_top_k(date(ts), 1, {_DAYS_COUNTED}) FILTER (WHERE ts IS NOT NULL)"
+        exposed = F.when(to_listed_country(self.rules), F.col("amount"))
+        totals = (
+            stream.where(has_sender())
+            .groupBy(F.col("account_from").alias("account"))
+            .agg(
+                F.count_if(in_band(self.rules)).alias("in_band_count"),
+                F.sum(exposed).cast(TOTAL).alias("exposure"),
+                F.expr(f"get({busiest}, 0).count AS max_daily"),
+            )
+        )
+        return scores_from_totals(totals, self.rules)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.add(sender_days(batch, self.rules), batch_id)
-        senders = batch.selectExpr("account_from AS account").distinct()
-        logged = rows_matching(self._days.read(), senders, "account")
-        their_days = _added_up(logged, "account", "txn_date")
-        self._scores.add(scores_from_days(their_days, self.rules), batch_id)
+        self._scores.add(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._scores.read()
@@ -86,44 +87,32 @@ class DailyTrendStream(StreamJob):
         return self._report.read()
 
 
-def _pair_totals(transfers: DataFrame) -> DataFrame:
-    return (
-        transfers.where(between_accounts())
-        .groupBy(F.col("account_from").alias("src"), F.col("account_to").alias("dst"))
-        .agg(
-            F.sum("amount").alias("weight"),
-            F.count("*").alias("txn_count"),
-            F.count("amount").alias("amount_count"),
-        )
-    )
-
-
 class EdgeStream(TypedFeedJob):
     """The graph's edges over a ledger and the typed feed that continues it.
 
-    The ledger is taken as it was when the job was first created. Transfers that it or the feed
-    already had do not count again.
+    The ledger is taken as it was when the job was first created, and arrives in the first batch,
+    ahead of the feed. Transfers that it or the feed already had do not count again.
     """
 
-    _LEDGER_BATCH = -1
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, location: str, ledger: str):
         super().__init__(spark, location)
-        history = Table(spark, f"{self.location}/ledger", schemas.TRANSFERS).start_from(ledger)
-        schema = f"src string, dst string, weight {TOTAL}, txn_count bigint, amount_count bigint"
-        self._ledger = history.read()
-        self._edges = self.live_table("edges", schema, "src", "dst")
-        self._edges.add(_pair_totals(self._ledger), self._LEDGER_BATCH)
+        self._history = Table(spark, f"{self.location}/history", _EDGE_FACTS)
+        if not self._history.manifest().folders:
+            self._history.replace(read_table(spark, ledger, schemas.TRANSFERS))
+        self._edges = self.live_table("edges", schemas.EDGES, "src", "dst")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        history = self.spark.readStream.schema(_EDGE_FACTS).parquet(self._history.current_folder())
+        feed = stream.select(*history.columns, *ARRIVAL_ORDER)
+        return graph_edges(super().prepare(feed.unionByName(history, allowMissingColumns=True)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counted = self.first_arrivals(batch, batch_id, self._ledger)
-        self._edges.merge(
-            _pair_totals(counted), lambda rows: _added_up(rows, "src", "dst"), batch_id
-        )
+        self._edges.add(batch, batch_id)
 
     def result(self) -> DataFrame:
-        mean = mean_of(F.col("weight"), F.col("amount_count"))
-        return self._edges.read().withColumn("avg_amount", mean).drop("amount_count")
+        return self._edges.read()
 
     def save(self, scores: DataFrame, graph: str) -> None:
         """Save the current edges, with their accounts' risk, as the graph for the network jobs."""

@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerhound.distributed.joins import rows_matching
-from ledgerhound.distributed.scratch import checkpointed
 from ledgerhound.sources.tables import Table
 
 FOLDERS_PER_MERGE = 16
@@ -74,18 +72,6 @@ class LiveTable(BatchLog):
         unchanged = first.select("*", key).join(changes.select(key), "key", "left_anti").drop("key")
         return unchanged.union(self._current(changes)).drop("batch_id")
 
-    def rows_for(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that agree with a wanted row in the given key columns."""
-        return self._current(rows_matching(self.table.read(), wanted, on)).drop("batch_id")
-
-    def merge(
-        self, summary: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
-    ) -> None:
-        """Replace the rows of a batch's keys by ``combine`` of those rows and its summary."""
-        if not self.has(batch_id):
-            summary = checkpointed(summary)
-            self.add(combine(self.rows_for(summary, self.keys).unionByName(summary)), batch_id)
-
     def _current(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
         return rows.withColumn("age", age).where("age = 1").drop("age")

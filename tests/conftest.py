@@ -54,14 +54,32 @@ def many_slices(configure):
     )
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _sample_folder("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(sample_dir) -> str:
+    """The copy of the sample with more nulls and repeats, where the test data include it."""
+    folder = _sample_folder("odd")
+    return folder if Path(folder).is_dir() else sample_dir
 
 
 @pytest.fixture(scope="session")

@@ -17,7 +17,7 @@ from ledgerhound.distributed import joins, ordering
 from ledgerhound.distributed.concurrency import side_by_side
 from ledgerhound.distributed.scratch import release, scratch_root, scratch_scope, stored
 from ledgerhound.functions.money import rounded_ratio
-from ledgerhound.queries import casework, risk
+from ledgerhound.queries import activity, casework, risk
 from tests.builders import frame
 from tests.comparison import plan_of, rows_of
 
@@ -156,3 +156,20 @@ def test_the_band_is_pushed_into_the_scan(spark, sample_dir, configure):
 def test_top_transfers_are_limited_before_their_shuffle(spark, sample_dir):
     plan = final_plan(casework.case_top_transfers(spark, sample_dir))
     assert "row_number(), 5, Partial" in plan.split("Exchange hashpartitioning")[1]
+
+
+def test_a_blocked_join_spreads_one_keys_product_over_tasks(spark):
+    left, right = (spark.range(40).selectExpr("0 AS key", f"id AS {name}") for name in "xy")
+    joined = joins.blocked_join(left, right, ["key"], block_rows=10)
+    found = rows_of(joined.selectExpr("x", "y", "spark_partition_id()"))
+    assert [row[:2] for row in found] == [(x, y) for x in range(40) for y in range(40)]
+    assert len({task for *_, task in found}) > 2
+
+
+def test_profiles_take_one_shuffle(spark, sample_dir):
+    plan = final_plan(activity.account_profiles(spark, sample_dir))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
+
+
+def test_top_flows_scan_the_ledger_once(spark, sample_dir):
+    assert final_plan(activity.top_flows(spark, sample_dir)).count("FileScan") == 1

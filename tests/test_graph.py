@@ -1,15 +1,17 @@
 from collections import defaultdict
 from decimal import Decimal
 from itertools import combinations, pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from ledgerhound import schemas
+from ledgerhound.distributed.scratch import scratch_root
+from ledgerhound.errors import NotConverged
 from ledgerhound.graph import (
     adjacency,
     brandes,
-    brandes_joins,
     build,
     components,
     louvain,
@@ -21,7 +23,7 @@ from ledgerhound.graph import (
 from ledgerhound.graph.indexed import index_graph
 from ledgerhound.queries import network
 from tests import brute_force
-from tests.builders import edges, frame, read_rows
+from tests.builders import edges, frame, read_rows, transfer, write_dataset
 from tests.comparison import rows_of
 
 DIAMOND = {("A", "B"): 1, ("A", "C"): 1, ("B", "D"): 1, ("C", "D"): 1}
@@ -94,7 +96,7 @@ def test_pagerank_with_split_hubs_and_unusable_weights(tangled, as_if_large):
 
 
 def test_pagerank_fails_rather_than_return_unsettled_ranks(tangled):
-    with pytest.raises(random_walks.NotConverged):
+    with pytest.raises(NotConverged):
         random_walks.pagerank(tangled, max_steps=2)
 
 
@@ -134,25 +136,42 @@ def test_betweenness_matches_its_definition(spark, sample_dir, sample_graph):
     assert found == pytest.approx(brute_force.betweenness(sample_graph), rel=1e-9)
 
 
-@pytest.mark.parametrize("broadcast_edges", [0, 1000], ids=["joins", "arrays"])
-def test_both_betweenness_methods_handle_ties(tangled, broadcast_edges, monkeypatch):
-    monkeypatch.setattr(brandes_joins, "DISTANCES_PER_PARTITION", 200)
-    found = values(tangled, brandes.betweenness(tangled, broadcast_edges))
+def test_ties_are_shared_whatever_the_batches_of_sources(tangled, as_if_large, monkeypatch):
+    monkeypatch.setattr(brandes, "DISTANCES_PER_PARTITION", 100)
+    found = values(tangled, brandes.betweenness(tangled))
     assert found == pytest.approx(brute_force.betweenness(tangled_graph()), rel=1e-9)
 
 
-def test_estimates_are_close_repeatable_and_zero_where_the_measure_is(spark, sample_graph):
-    graph, exact = index_graph(edges(spark, sample_graph)), brute_force.betweenness(sample_graph)
-    first, again = [values(graph, brandes.betweenness_estimate(graph, 300)) for _ in range(2)]
-    assert first != pytest.approx(exact, rel=1e-3)
-    assert first == pytest.approx(exact, abs=0.05) and first == pytest.approx(again, rel=1e-12)
-    assert sum(first.values()) == pytest.approx(sum(exact.values()), rel=0.1)
-    assert all(first[account] == 0 for account, value in exact.items() if value == 0)
+def test_routes_can_be_measured_in_hops(spark):
+    graph = index_graph(edges(spark, tangled_graph(seed=2)), weight=None)
+    expected = brute_force.betweenness(dict.fromkeys(tangled_graph(seed=2), 1))
+    assert values(graph, brandes.betweenness(graph)) == pytest.approx(expected, rel=1e-9)
+
+
+def test_estimates_are_close_repeatable_and_zero_where_the_measure_is(spark):
+    # Two linked hubs, each trading with its own 10,000 customers.
+    spokes = [(hub, f"{hub}{number}") for hub in "AB" for number in range(10_000)] + [("A", "B")]
+    graph = index_graph(edges(spark, {pair[::way]: 1 for pair in spokes for way in (1, -1)}))
+    exact = (10_000 * 9_999 + 2 * 10_000 * 10_001) / (20_001 * 20_000)
+    first, again = [values(graph, brandes.betweenness_estimate(graph)) for _ in range(2)]
+    hubs = {account: value for account, value in first.items() if value != 0}
+    assert hubs == pytest.approx({"A": exact, "B": exact}, abs=0.05) and first == again
+    assert hubs["A"] != pytest.approx(exact, rel=1e-9)
+
+
+def test_a_few_sources_behind_many_dead_ends_are_not_missed(spark, tmp_path):
+    pairs = [*pairwise("abcde"), *(("e", f"leaf {number}") for number in range(20_000))]
+    pairs += [(f"payer {number}", f"payee {number}") for number in range(10_000)]
+    data_dir, n = write_dataset(tmp_path, transfers=[transfer(*pair) for pair in pairs]), 40_005
+    found = dict(rows_of(network.betweenness_estimate(spark, data_dir).where("betweenness > 0")))
+    passing = {name: place * (20_004 - place) for place, name in enumerate("bcde", 1)}
+    assert found == pytest.approx({name: p / (n - 1) / (n - 2) for name, p in passing.items()})
 
 
 def test_an_estimate_near_its_threshold_is_refined_until_exact(tangled):
     exact = brute_force.betweenness(tangled_graph())
-    refined = brandes.betweenness_estimate(tangled, sources=4, threshold=exact["hub"] * 0.999)
+    accuracy = brandes.Accuracy(threshold=exact["hub"] * 0.999, first_sample=12)
+    refined = brandes.betweenness_estimate(tangled, accuracy)
     assert values(tangled, refined) == pytest.approx(exact, rel=1e-9)
 
 
@@ -175,6 +194,29 @@ def test_communities_are_connected_and_as_good_as_greedy_merging(spark, sample_d
     assert_good_communities(rows_of(network.communities(spark, sample_dir)), sample_graph)
 
 
+def test_a_star_is_one_community_and_only_the_result_stays_on_disk(spark):
+    before = set(Path(scratch_root(spark)).glob("table-*"))
+    graph = index_graph(edges(spark, {("hub", f"v{number}"): 1 for number in range(4_200)}))
+    assert set(rows_of(louvain.communities(graph), "community_size")) == {(4_201,)}
+    assert len(set(Path(scratch_root(spark)).glob("table-*")) - before) == 1
+
+
+def test_a_graph_of_many_links_is_as_good_as_greedy_merging(spark):
+    random = Random(3)
+    ends = [random.randrange(400) for _ in range(9_000)]
+    pairs = [(v, (v + random.choice([20, 20, 1]) * random.randrange(1, 20)) % 400) for v in ends]
+    weights = {(f"v{src}", f"v{dst}"): 1 for src, dst in pairs}
+    assert len(brute_force.links(weights)) > 5_000
+    graph = index_graph(edges(spark, weights))
+    assert_good_communities(rows_of(graph.by_account(louvain.communities(graph))), weights)
+
+
+def test_communities_fail_rather_than_stop_while_moves_gain(tangled, monkeypatch):
+    monkeypatch.setattr(louvain, "MOST_STEPS", 1)
+    with pytest.raises(NotConverged):
+        louvain.communities(tangled)
+
+
 def test_planted_communities_are_recovered(spark):
     cliques = ["abcde", "fghi", "jklm"]
     pairs = [pair for clique in cliques for pair in combinations(clique, 2)]

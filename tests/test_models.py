@@ -148,3 +148,9 @@ def test_unusual_accounts_rank_first_although_no_rule_fires(spark):
 @pytest.mark.parametrize("query", [learning.peer_groups, learning.account_anomaly_scores])
 def test_an_empty_ledger_has_no_accounts_to_cluster(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_training_fails_rather_than_stop_short(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(convergence, "MOST_ITERATIONS", 2)
+    with pytest.raises(NotConverged):
+        learning.transfer_flag_model(spark, small_dir)

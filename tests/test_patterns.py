@@ -7,9 +7,10 @@ import pytest
 from ledgerhound import schemas
 from ledgerhound.graph.reach import fund_tracing
 from ledgerhound.graph.rings import laundering_rings
-from ledgerhound.operators import patterns
+from ledgerhound.operators import cycles, patterns
 from ledgerhound.queries import patterns as pattern_queries
 from ledgerhound.queries.activity import account_ranking
+from ledgerhound.queries.casework import case_handover_run
 from ledgerhound.queries.ledger import feed_file_audit
 from ledgerhound.queries.network import percentile_roles
 from tests.builders import at, frame, ledger, transfer, write_dataset
@@ -55,6 +56,7 @@ def test_only_the_latest_strictly_earlier_receipt_can_be_passed_through(spark):
         account_ranking,
         percentile_roles,
         feed_file_audit,
+        case_handover_run,
     ],
     ids=lambda query: query.__name__,
 )
@@ -151,5 +153,37 @@ def test_a_ring_may_end_at_its_first_relay(spark):
     ]
 
 
+def test_a_ring_is_followed_through_small_parts(spark):
+    rows = [transfer("source", "a", 38_000, 0), transfer("z", "exit", 37_000, 30)]
+    for mule in range(20):
+        route = pairwise(["a", f"m{mule}", f"n{mule}", "z"])
+        rows += [transfer(*pair, 1_900, 5 * step) for step, pair in enumerate(route, 1)]
+    pocket_money = [transfer(*pair, 50, step) for step, pair in enumerate(pairwise("pqrst"))]
+    rings = laundering_rings(ledger(spark, rows + pocket_money), frame(spark, schemas.SCORES, []))
+    assert rows_of(rings, "ring_id", "ring_layers", "ring_inflow") == [("a", 4, 38_000)] * 44
+
+
+def test_an_account_can_relay_again_without_shortening_or_merging_rings(spark):
+    def weeks_later(weeks: int, accounts: str) -> list[dict]:
+        return [row | {"ts": row["ts"] + timedelta(weeks=weeks)} for row in chain(list(accounts))]
+
+    rows = weeks_later(0, "sabcx") + weeks_later(6, "pcq") + weeks_later(9, "saefgx")
+    rings = laundering_rings(ledger(spark, rows), frame(spark, schemas.SCORES, []))
+    assert set(rows_of(rings, "ring_id", "ring_layers")) == {("a", 3), ("a #2", 4)}
+
+
+def test_the_sample_has_rings_that_pass_on_what_enters_them(spark, sample_dir):
+    relays = pattern_queries.laundering_ring_discovery(spark, sample_dir).where("role = 'RELAY'")
+    flows = rows_of(relays, "sent", "received")
+    assert flows and all(0.9 <= sent / received <= 1 for sent, received in flows)
+
+
+def test_a_busy_pair_that_pays_back_too_late_is_not_paired_up(spark):
+    rows = [transfer(*pair, 60_000, hours) for pair, hours in [("AB", 0), ("BA", 30)] * 30_000]
+    assert cycles._legs(ledger(spark, rows), cycles.DEFAULT_TRIP_RULES).isEmpty()
+    in_time = transfer("B", "A", 59_000, 24)
+    assert cycles.round_trips(ledger(spark, [*rows, in_time])).count() == 30_000
+
+
 def test_an_empty_ledger_has_no_rings(spark, empty_dir):
     assert pattern_queries.laundering_ring_discovery(spark, empty_dir).collect() == []

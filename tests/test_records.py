@@ -33,6 +33,7 @@ REFUSED = {
         payload(amount=None, AMOUNT="1"),
         payload(country=None, fee='{"country": "PL"}'),
         payload(txn_id="null", flagged=None),
+        payload(note='1, "note": 2', channel=None),
     ],
     "null_id": [payload(txn_id="null", timestamp='"never"')],
     "bad_timestamp": [
@@ -68,6 +69,10 @@ ACCEPTED = [
     (payload(flagged="1"), "flagged", True),
     (payload(flagged="0"), "flagged", False),
     (payload(txn_id="12345678901234567890"), "txn_id", "12345678901234567890"),
+    (payload(account_to="1" * 40), "account_to", "1" * 40),
+    (payload(amount="1.004" + "9" * 40), "amount", 1),
+    (payload(amount='1, "amount": 2'), "amount", 2),
+    (payload(channel=json.dumps(f'"amount":{10**40},')), "channel", f'"amount":{10**40},'),
     (payload(txn_id='""'), "txn_id", ""),
     (payload(channel=r'" ż\"\n "'), "channel", ' ż"\n '),
     (payload(channel='"null"'), "channel", "null"),
@@ -110,6 +115,7 @@ def test_a_file_is_one_complete_array_of_valid_records(spark):
         " [ ]\n": ("loaded", 0, 0),
         f"[{VALID}, {VALID}]": ("loaded", 2, 0),
         f"[{VALID}, null]": ("invalid", 2, 1),
+        "[" + payload(note='1, "note": 2') + ", 17]": ("invalid", 2, 1),
         f'[17, {VALID}, "", [{VALID}], {json.dumps(VALID)}, {{}}]': ("invalid", 6, 5),
     }
     assert dict(zip(expected, verdicts(spark, list(expected)), strict=True)) == expected

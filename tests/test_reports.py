@@ -134,3 +134,14 @@ def test_the_review_sample_has_exact_sizes_and_depends_only_on_its_seed(spark, s
         assert (size, weight) == (sizes[level], sizes[level] / min(100, sizes[level]))
     assert rows_of(calibration.review_sample(transfers.repartition(7))) == sample
     assert rows_of(calibration.review_sample(transfers, seed=1)) != sample
+
+
+def test_quantiles_keep_every_digit_of_long_amounts(spark):
+    amounts = [Decimal("9999999999999999.00") + Decimal(cents) / 100 for cents in range(100)]
+    median = Decimal("1234567890123456.78")
+    rows = [transfer(amount=amount, currency=None) for amount in amounts]
+    rows += [transfer(amount=amount) for amount in (1, median, 2 * median)]
+    assert rows_of(calibration.amount_quantiles(ledger(spark, rows)), "p50", "p90", "p99") == [
+        (median, 2 * median, 2 * median),
+        (amounts[49], amounts[89], amounts[98]),
+    ]

@@ -92,3 +92,9 @@ def test_history_has_a_row_only_where_the_score_moves(spark):
         ("A", date(2025, 1, 3), 40, "MEDIUM", 0),
         ("A", date(2025, 1, 4), 20, "LOW", 40),
     ]
+
+
+def test_the_trail_keeps_points_that_are_too_low_for_the_score(spark):
+    refund = transfer(amount=-5 * 10**15, country="RU")
+    trail = "high-risk country (-5,000,000,000,000,000, +-1000000000000)"
+    assert rows_of(scoring.risk_scores(ledger(spark, [refund]))) == [("A", -(2**31), "LOW", trail)]

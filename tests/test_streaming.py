@@ -7,6 +7,7 @@ from ledgerhound.plans.monitoring import open_store
 from ledgerhound.queries import ledger_sql, risk_sql, streams_sql
 from ledgerhound.sources.bundles import load_graph
 from ledgerhound.sources.dataset import TABLES, table_path
+from ledgerhound.sources.tables import Table
 from ledgerhound.streaming import tables
 from ledgerhound.streaming.alerts import BurstStream, StructuringStream, VelocityStream
 from ledgerhound.streaming.reports import EdgeStream
@@ -20,10 +21,10 @@ JOBS = {
     "ledger": ("feed_lines", "quarantine", streams_sql.LEDGER_WITH_LINES),
     "screening": ("pending_transfers", "hits", streams_sql.SCREENING_HITS),
     "structuring": ("transfers", "senders", streams_sql.RAISED_STRUCTURING_ALERTS),
-    "jurisdiction": ("pending_transfers", "seen", streams_sql.FEED_EXPOSURE),
+    "jurisdiction": ("pending_transfers", "exposure", streams_sql.FEED_EXPOSURE),
     "velocity": ("transfers", "alerts", risk_sql.BUSY_DAYS),
     "bursts": ("pending_transfers", "runs", streams_sql.ACTIVITY_BURSTS),
-    "scores": ("transfers", "days", risk_sql.RISK_SCORES),
+    "scores": ("transfers", "scores", risk_sql.RISK_SCORES),
     "trend": ("transfers", "report", streams_sql.DAILY_REPORT),
     "edges": ("pending_transfers", "edges", streams_sql.EDGES_WITH_FEED),
 }
@@ -62,6 +63,27 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, odd_di
         assert_matches_sql(quarantined, refusals, odd_dir)
 
 
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"ledger"}))
+def test_a_batch_reads_none_of_the_jobs_history(spark, odd_dir, tmp_path, monkeypatch, name):
+    stored = [table_path(odd_dir, t) for t in ("transfers", "stored_scores", "stored_metrics")]
+    open_store(spark, str(tmp_path), *stored)
+    job, inbox, read = stream_job(spark, name, str(tmp_path)), tmp_path / "inbox", []
+    deliver(job, inbox, read_rows(odd_dir, JOBS[name][0]))
+
+    def watched(table, folders, read_folders=Table.read_folders):
+        read.append(table.location)
+        return read_folders(table, folders)
+
+    monkeypatch.setattr(Table, "read_folders", watched)
+    arrival = transfer(amount=12_000, country="RU", arrival_id=0, received_at=at(1))
+    write_table(inbox / "one.parquet", job.input_schema, [arrival])
+    query = job.watch(str(inbox), availableNow=True)
+    query.awaitTermination()
+    (batch,) = query.recentProgress
+    assert batch.numInputRows == 1 and not any("/streams/" in location for location in read)
+    assert {state.numRowsUpdated for state in batch.stateOperators} == {1}
+
+
 def test_a_velocity_alert_comes_at_once_and_is_corrected_months_later(spark, tmp_path):
     job, inbox = VelocityStream(spark, str(tmp_path / "job")), tmp_path / "inbox"
     deliver(job, inbox, [transfer(hours=hour) for hour in range(5, 10)])

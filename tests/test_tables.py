@@ -1,9 +1,11 @@
+import json
 from pathlib import Path
 from shutil import copytree
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerhound.distributed.files import Files
 from ledgerhound.sources.bundles import publish_bundle, read_from_bundle
 from ledgerhound.sources.tables import Table, read_table
 from tests.builders import frame, write_table
@@ -78,3 +80,14 @@ def test_a_partitioned_folder_of_another_tool_can_be_extended_and_copied(spark,
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path / "mistyped"), SCHEMA)
+
+
+def test_the_newest_state_is_found_with_few_probes(spark, tmp_path, monkeypatch):
+    (tmp_path / "_manifests").mkdir()
+    for version in range(1, 5_001):
+        manifest = {"version": version, "folders": [], "notes": {}}
+        (tmp_path / "_manifests" / f"{version:012d}.json").write_text(json.dumps(manifest))
+    probes, exists = [], Files.exists
+    monkeypatch.setattr(Files, "exists", lambda *call: probes.append(call) or exists(*call))
+    monkeypatch.delattr(Files, "names")
+    assert Table(spark, str(tmp_path), SCHEMA).manifest().version == 5_000 and len(probes) < 30
