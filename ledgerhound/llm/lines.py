@@ -163,25 +163,32 @@ def original_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
         return keep(settled(originals.groupBy("doc_id").agg(F.collect_list("line_no").alias("originals"))))
 
 
-def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, matching: LineMatching = LineMatching(), drop_emptied: bool = False
+) -> DataFrame:
     """Each document's ``text`` without the lines that match an earlier one, removed or not.
 
     Also returns ``n_lines``, ``n_removed_lines``, their numbers from 0 as ``removed_lines``,
     and all columns of the input in the struct ``row``. Lines end at ``\\n``. Lines without a
     word match nothing and stay. A null text stays null and has no lines, like an empty one.
+    With ``drop_emptied``, a document that loses all its words is left out.
 
     Null and repeated ids are treated as in :func:`~ledgerhound.llm.corpus.identified`, and an
     empty table gives an empty result.
     """
     docs = identified(docs)
-    lines = F.col("lines")
+    marked = with_findings(docs, original_lines(docs, matching))
+    if drop_emptied:
+        # A filter on the new text would be pushed down, and split the old one again for every line.
+        worded = F.coalesce("row.text", F.lit("")).rlike(WORD)
+        marked = marked.where(F.col("originals").isNotNull() | ~worded)
+    lines, originals = F.col("lines"), F.coalesce("originals", F.array())
     numbers = F.transform(lines, lambda _, number: number)
-    blank = F.filter(numbers, lambda number: ~lines[number].rlike(WORD))
-    staying = F.sort_array(F.concat(F.coalesce("originals", F.array()), blank))
+    blank = F.filter(F.array_except(numbers, originals), lambda number: ~lines[number].rlike(WORD))
+    staying = F.sort_array(F.concat(originals, blank))
     text = F.array_join(F.transform("staying", lambda number: lines[number]), "\n")
     return (
-        with_findings(docs, original_lines(docs, matching))
-        .withColumn("lines", F.expr("if(row.text <> '', split(row.text, '\\n'), array())"))
+        marked.withColumn("lines", F.expr("if(row.text <> '', split(row.text, '\\n'), array())"))
         .withColumn("staying", staying)
         .select(
             "doc_id",

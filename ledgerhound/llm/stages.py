@@ -9,7 +9,7 @@ other columns pass through, and an empty table gives an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.llm.corpus import WORD, identified, load, spread, with_findings
+from ledgerhound.llm.corpus import identified, load, spread, with_findings
 from ledgerhound.llm.decontamination import contamination
 from ledgerhound.llm.lines import remove_repeated_lines
 from ledgerhound.llm.minhash import near_duplicate_groups
@@ -29,11 +29,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove repeated lines and update ``n_chars``. A document that loses all its words goes."""
-    cleaned, changed = remove_repeated_lines(spread(docs)), F.col("n_removed_lines") > 0
-    row = F.col("row").withField("text", F.col("text"))
+    cleaned = remove_repeated_lines(spread(docs), drop_emptied=True)
+    row, changed = F.col("row").withField("text", F.col("text")), F.col("n_removed_lines") > 0
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(changed, F.length("text")).otherwise(row["n_chars"]))
-    return cleaned.where(~changed | F.col("text").rlike(WORD)).select(row.alias("row")).select("row.*")
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
