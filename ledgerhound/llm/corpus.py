@@ -98,9 +98,9 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(text, capitals, capitals.lower())
+    """Lower-case A to Z and nothing else. On pure ASCII, ``lower`` does so much faster."""
+    capitals, pure = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", F.octet_length(text) == F.length(text)
+    return F.when(pure, F.lower(text)).otherwise(F.translate(text, capitals, capitals.lower()))
 
 
 def words_of(text: Column, pattern: str = WORD) -> Column:

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from ledgerhound.distributed.joins import many_to_many_join, rows_matching, skew_join
 from ledgerhound.distributed.scratch import scratch_scope
-from ledgerhound.llm.corpus import ascii_lower, identified, settled, words_of
+from ledgerhound.llm.corpus import ascii_lower, identified, settled
 
-# After lower-casing, a term is a run of digits, a to z, and characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A term is a run of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased.
+TERM = "[a-zA-Z0-9\x80-\U0010ffff]+"
 END = ""
 """The term that closes every document, so that its position is the document's length."""
 
 
-def _terms(text: str) -> Column:
-    return words_of(ascii_lower(F.col(text)), TERM)
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TERM), 0)
 
 
 def positional_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
@@ -27,8 +27,8 @@ def positional_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> Da
 
     An index for one known set of phrases needs only the terms in their ``vocabulary``.
     """
-    entries = F.posexplode(F.array_append(_terms("text"), END)).alias("position", "term")
-    postings = docs.select("doc_id", entries)
+    entries = F.posexplode(F.array_append(_terms(F.col("text")), END)).alias("position", "term")
+    postings = docs.select("doc_id", entries).withColumn("term", ascii_lower(F.col("term")))
     if vocabulary is not None:
         closing = docs.sparkSession.range(1).select(F.lit(END))
         wanted = vocabulary.select("term").union(closing).distinct()
@@ -42,7 +42,7 @@ def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
     A shorter item is one window, and an item without terms has none.
     """
     return (
-        items.select("item_id", _terms("text").alias("terms"))
+        items.select("item_id", _terms(ascii_lower(F.col("text"))).alias("terms"))
         .withColumn("first", F.expr(f"explode(sequence(1, greatest(size(terms) - {size} + 1, 1)))"))
         .selectExpr("item_id", f"slice(terms, first, {size}) AS terms")
         .where("size(terms) > 0")
