@@ -103,6 +103,7 @@ def ascii_lower(text: Column) -> Column:
     return F.when(pure, F.lower(text)).otherwise(F.translate(text, capitals, capitals.lower()))
 
 
-def words_of(text: Column, pattern: str = WORD) -> Column:
+def words_of(text: Column) -> Column:
     """The words of a text as an array; null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " ")
+    return F.array_remove(F.split(spaced, " "), "")

@@ -7,6 +7,7 @@ labelled documents serve as the holdout. Everything here is DataFrame functions.
 
 from dataclasses import dataclass
 from math import log, log1p
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ LEVELS = 1_000
 """Scores and cutoffs are rounded up to so many steps."""
 
 _POOLED = "other"
+# Most of a text, and of no interest to the counts of symbols, capitals and digits.
+_UNCOUNTED = f"[ {ascii_lowercase}]+"
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,31 @@ class Guarantee:
     """Among safe cutoffs, losing a good document weighs as much as keeping so many bad ones."""
 
 
+def _hashed_triples(words: Column) -> Column:
+    """Each run of three words as one number, a hash above its start, in sorted order."""
+
+    def hashed(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[start + 1], words[start + 2]).cast("bigint"), 32) + start
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return F.sort_array(F.transform(first_words, hashed))
+
+
+def _colliding_triples(words: Column, hashed: Column) -> Column:
+    """The ``words, start`` of the triples that share a hash, sorted. Only these can be repeats."""
+
+    def collides(key: Column, index: Column) -> Column:
+        before, after = (key.bitwiseXOR(F.get(hashed, index + step)) for step in (-1, 1))
+        return (F.shiftright(before, 32) == 0) | (F.shiftright(after, 32) == 0)
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        joined = F.array_join(F.slice(words, start + 1, 3), " ")
+        return F.struct(joined.alias("words"), start.alias("start"))
+
+    return F.sort_array(F.transform(F.filter(hashed, collides), spelled))
+
+
 def _words_in_repeats(triples: Column) -> Column:
     """How many words the triples cover that are equal to a neighbour in sorted order."""
 
@@ -61,28 +89,24 @@ def text_statistics(docs: DataFrame, *carried: Column) -> DataFrame:
     in runs of three words that occur twice or more. ``base_failed`` marks texts of under 50
     words and texts that consist mostly of such repeats. A null text counts as empty.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-
-    def triple(word: Column, start: Column) -> Column:
-        joined = F.concat_ws(" ", word, words[start + 1], words[start + 2])
-        return F.struct(joined.alias("words"), start.alias("start"))
-
-    triples = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), triple)
+    text, words, lines, marks = map(F.col, ("text", "words", "lines", "marks"))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "n_symbols": F.regexp_count(marks, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeats(F.col("triples")),
         "n_lines": F.size(lines),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_digits": F.regexp_count(text, F.lit(r"\p{Nd}")),
+        "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
+        "n_digits": F.regexp_count(marks, F.lit(r"\p{Nd}")),
     }
     return (
         docs.select(F.struct("doc_id", *carried).alias("row"), F.expr("nvl(text, '') AS text"))
         .withColumn("words", words_of(text))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
-        .withColumn("triples", F.sort_array(triples))
+        .withColumn("marks", F.regexp_replace(text, _UNCOUNTED, ""))
+        .withColumn("hashed", _hashed_triples(words))
+        .withColumn("triples", _colliding_triples(words, F.col("hashed")))
         .select("row.*", *(count.cast("bigint").alias(name) for name, count in counts.items()))
         .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} OR 2 * n_repeat_words > n_words"))
     )
