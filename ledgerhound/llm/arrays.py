@@ -95,12 +95,19 @@ def even_runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(weights)]))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would hold their peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of about ``BLOCK_BYTES`` of text and ``MOST_BLOCK_ROWS`` at most."""
     for batch in batches:
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
         for rows in even_runs(np.maximum(sizes, BLOCK_BYTES // MOST_BLOCK_ROWS), BLOCK_BYTES):
             yield batch[rows]
+    _release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -113,6 +120,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
             yield rows[:last]
         pending = [rows[last:]]
     yield from pending
+    _release_memory()
 
 
 def columns(rows: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:

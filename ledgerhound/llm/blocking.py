@@ -5,17 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.distributed.joins import skew_join
+from ledgerhound.distributed.joins import BROADCAST_LIMIT_BYTES, skew_join
+
+_BYTES_PER_KEY = 96
 
 
 def meet_in_blocks(
-    probes: DataFrame, targets: DataFrame, key: str, identity: Sequence[str], share: Column
+    probes: DataFrame,
+    targets: DataFrame,
+    key: str,
+    identity: Sequence[str],
+    share: Column,
+    most_keys: int,
 ) -> DataFrame:
     """Repeat rows so that each probe meets each target of its key in exactly one ``block``.
 
     Each side is dealt by its ``identity`` columns into parts whose ``share`` adds up to about
     1, and a block holds one part of either side. The column ``probing`` tells the sides apart.
     Keys that lack one side are left out.
+
+    The key is an integer, of which the probes have at most ``most_keys`` values. If those are
+    few enough to broadcast, rows find their blocks without being shuffled.
     """
     rows = probes.withColumn("probing", F.lit(True)).unionByName(
         targets.withColumn("probing", F.lit(False))
@@ -25,6 +35,8 @@ def meet_in_blocks(
         F.ceil(F.sum(F.when(probing, share))).alias("probe_parts"),
         F.ceil(F.sum(F.when(~probing, share))).alias("target_parts"),
     )
+    if most_keys * _BYTES_PER_KEY <= BROADCAST_LIMIT_BYTES:
+        parts = F.broadcast(parts)
     own = F.pmod(F.xxhash64(*identity), F.expr("if(probing, probe_parts, target_parts)"))
     other = F.expr("explode(sequence(0L, if(probing, target_parts, probe_parts) - 1))")
     block = F.expr("if(probing, own * target_parts + other, other * target_parts + own)")

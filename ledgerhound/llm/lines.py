@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.distributed.joins import skew_join
-from ledgerhound.distributed.scratch import scratch_scope
+from ledgerhound.distributed.scratch import measured, scratch_scope
 from ledgerhound.llm import set_filters
 from ledgerhound.llm.arrays import text_blocks, whole_groups
 from ledgerhound.llm.blocking import meet_in_blocks
@@ -36,6 +36,7 @@ from ledgerhound.llm.corpus import (
 
 _LINE = ["doc_id", "line_no"]
 _CELLS_PER_PAGE = 2**14
+_CANDIDATE_GROWTH = 64
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -125,7 +126,7 @@ def _verified(searched: DataFrame, lines: DataFrame, threshold: Fraction) -> Dat
     """The lines that reach the threshold with one of their candidates, judged on the real words."""
     pairs = searched.select(F.struct(*_LINE).alias("later"), F.explode("earlier").alias("earlier"))
     texts = lines.select(F.struct(*_LINE), "line")
-    pairs = pairs.distinct().join(texts.toDF("later", "one"), "later")
+    pairs = pairs.repartition("later").distinct().join(texts.toDF("later", "one"), "later")
     pairs = skew_join(pairs, texts.toDF("earlier", "other"), "earlier")
     one, other = words_of(F.col("one")), words_of(F.col("other"))
     common, union = F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other))
@@ -152,11 +153,13 @@ def original_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
         while True:
             matched.append(settled(_verified(searched, texts, threshold)))
             unfinished = searched.where("unfinished").select(*targets.columns)
-            undecided = settled(unfinished.join(matched[-1], _LINE, "left_anti"))
-            if undecided.isEmpty():
+            undecided = unfinished.join(matched[-1], _LINE, "left_anti")
+            undecided, left = measured(settled, undecided, rows=F.count("*"))
+            if not left["rows"]:
                 break
-            wanted *= 16
-            blocks = meet_in_blocks(undecided, targets, "token", _LINE, F.lit(1 / matching.list_rows))
+            wanted *= _CANDIDATE_GROWTH
+            share = F.lit(1 / matching.list_rows)
+            blocks = meet_in_blocks(undecided, targets, "token", _LINE, share, left["rows"])
             lists = blocks.selectExpr(*targets.columns, "block AS shard", "probing", "false AS partial")
             searched = _search(_in_lists(lists), threshold, wanted)
         originals = lines.join(reduce(DataFrame.union, matched), _LINE, "left_anti")

@@ -97,11 +97,12 @@ def _blocks_for_outsiders(members: DataFrame, labels: DataFrame, block_docs: int
     labelled = members.join(labels, "doc_id", "left").selectExpr(
         "cell", "doc_id", "prefix", "n_shingles", "nvl(component, doc_id) AS component"
     )
-    labelled = settled(labelled)
+    labelled, size = measured(settled, labelled, rows=F.count("*"))
     sizes = labelled.groupBy("cell", "component").count()
     largest = sizes.groupBy("cell").agg(F.expr("max_by(component, (count, component)) AS component"))
     outsiders = skew_join(labelled, largest, ["cell", "component"], "left_anti")
-    return meet_in_blocks(outsiders, labelled, "cell", ["doc_id"], _share_of_block(block_docs))
+    share = _share_of_block(block_docs)
+    return meet_in_blocks(outsiders, labelled, "cell", ["doc_id"], share, size["rows"])
 
 
 def components(links: DataFrame) -> DataFrame:
