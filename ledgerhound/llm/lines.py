@@ -110,14 +110,15 @@ def _postings(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _in_lists(postings: DataFrame) -> DataFrame:
+    """Bring each shard's postings together. On a single integer, ``list``, Spark sorts by radix."""
     shards = postings.repartition("token", "shard")
-    return shards.sortWithinPartitions("token", "shard", "size", *_LINE)
+    return shards.withColumn("list", F.xxhash64("token", "shard")).sortWithinPartitions("list")
 
 
 def _search(lists: DataFrame, threshold: Fraction, wanted: int) -> DataFrame:
     def search(batches: Batches) -> Batches:
-        for postings in whole_groups(batches, ["token", "shard"]):
-            yield set_filters.search_lists(postings, threshold, wanted)
+        for postings in whole_groups(batches, ["list"]):
+            yield set_filters.search_lists(postings.drop_columns("list"), threshold, wanted)
 
     return settled(lists.mapInArrow(search, set_filters.SEARCHED))
 

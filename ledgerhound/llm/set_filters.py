@@ -107,10 +107,11 @@ def prefix_postings(
 def search_lists(postings: pa.RecordBatch, threshold: Fraction, wanted: int) -> pa.RecordBatch:
     """Give each ``probing`` posting the ``wanted`` likeliest ``earlier`` lines of its list.
 
-    The postings are whole shards, sorted by size within each. A posting is ``unfinished`` if
-    more lines pass the filters, or if its shard is ``partial``. The result has the postings
-    with candidates, and the whole of every shard with an unfinished one.
+    The postings are whole shards, in any order. A posting is ``unfinished`` if more lines pass
+    the filters, or if its shard is ``partial``. The result has the postings with candidates,
+    and the whole of every shard with an unfinished one.
     """
+    postings = postings.take(np.lexsort(columns(postings, "size", "shard", "token")))
     token, shard, doc_id, line_no = columns(postings, "token", "shard", "doc_id", "line_no")
     bitmap, probing, partial = columns(postings, "bitmap", "probing", "partial")
     size, remaining = (values.astype(np.int64) for values in columns(postings, "size", "remaining"))
