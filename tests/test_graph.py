@@ -19,6 +19,7 @@ from ledgerhound.graph import (
     pieces,
     random_walks,
     reach,
+    routes,
 )
 from ledgerhound.graph.indexed import index_graph
 from ledgerhound.queries import network
@@ -142,6 +143,40 @@ def test_ties_are_shared_whatever_the_batches_of_sources(tangled, as_if_large, m
     assert found == pytest.approx(brute_force.betweenness(tangled_graph()), rel=1e-9)
 
 
+def test_routes_through_several_hubs_are_not_searched_pair_by_pair(spark, monkeypatch):
+    random, searched, search = Random(5), [], routes._search
+    spokes = [(hub, f"{hub}{number}") for hub in "ABC" for number in range(30)]
+    spokes += [(hub, f"shared {number}") for hub in "ABC" for number in range(6)]
+    spokes += [("A0", "B0"), ("A1", "A2"), ("B1", "C1")]
+    weights = {pair[::way]: random.choice([1, 2]) for pair in spokes for way in (1, -1)}
+
+    def recorded(*arguments):
+        searched.append(search(*arguments))
+        return searched[-1]
+
+    monkeypatch.setattr(routes, "_search", recorded)
+    graph = index_graph(edges(spark, weights))
+    found = values(graph, brandes.betweenness(graph))
+    assert found == pytest.approx(brute_force.betweenness(weights), rel=1e-9, abs=0)
+    assert sum(done.cell_count for done in searched) < 10 * graph.vertex_count
+
+
+def test_a_batch_that_outgrows_its_room_is_split(spark, monkeypatch):
+    weights = {pair: 1 for end in "xy" for a, b in zip("abc", "def") for pair in pairwise((a, end, b))}
+    kept, dependencies = [], routes.Routes.dependencies
+
+    def recorded(*arguments):
+        kept.append(dependencies(*arguments))
+        return kept[-1]
+
+    monkeypatch.setattr(routes.Routes, "dependencies", recorded)
+    monkeypatch.setattr(brandes, "DISTANCES_PER_PARTITION", 18)
+    monkeypatch.setattr(brandes, "DISTANCES_PER_EDGE", 0.5)
+    graph = index_graph(edges(spark, weights))
+    assert values(graph, brandes.betweenness(graph)) == pytest.approx(brute_force.betweenness(weights))
+    assert len(kept) > 1 and all(cells <= 18 for _, cells in kept)
+
+
 def test_routes_can_be_measured_in_hops(spark):
     graph = index_graph(edges(spark, tangled_graph(seed=2)), weight=None)
     expected = brute_force.betweenness(dict.fromkeys(tangled_graph(seed=2), 1))
