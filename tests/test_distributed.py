@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerhound import schemas
 from ledgerhound.distributed import joins, ordering
 from ledgerhound.distributed.concurrency import side_by_side
+from ledgerhound.distributed.partitions import partitions_for
 from ledgerhound.distributed.scratch import release, scratch_root, scratch_scope, stored
 from ledgerhound.functions.money import rounded_ratio
 from ledgerhound.queries import activity, casework, risk
@@ -166,6 +167,12 @@ def test_a_blocked_join_spreads_one_keys_product_over_tasks(spark):
     assert len({task for *_, task in found}) > 2
 
 
+def test_a_loops_tasks_follow_its_rows_in_waves_of_the_cores(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    sizes = [0, 75_000, 500_000, 5_000_000, 30_000_000, 10**10]
+    assert [partitions_for(spark, rows) for rows in sizes] == [2, 3, 4, 12, 60, 200]
+
+
 def test_profiles_take_one_shuffle(spark, sample_dir):
     plan = final_plan(activity.account_profiles(spark, sample_dir))
     assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
