@@ -194,6 +194,20 @@ def test_estimates_are_close_repeatable_and_zero_where_the_measure_is(spark):
     assert hubs["A"] != pytest.approx(exact, rel=1e-9)
 
 
+def test_an_estimate_spares_the_ends_of_routes_and_leaves_no_searches_on_disk(spark):
+    graph = index_graph(edges(spark, dict.fromkeys(pairwise("abcd"), 1)))
+
+    def on_disk() -> set[Path]:
+        root = Path(scratch_root(spark))
+        return {*root.glob("table-*"), *root.glob("*/rdd-*")}
+
+    before = on_disk()
+    estimate = brandes.betweenness_estimate(graph)
+    # The payers and the result remain.
+    assert len(on_disk() - before) <= 2
+    assert values(graph, estimate) == pytest.approx(dict(a=0, b=1 / 3, c=1 / 3, d=0), abs=0, rel=1e-9)
+
+
 def test_a_few_sources_behind_many_dead_ends_are_not_missed(spark, tmp_path):
     pairs = [*pairwise("abcde"), *(("e", f"leaf {number}") for number in range(20_000))]
     pairs += [(f"payer {number}", f"payee {number}") for number in range(10_000)]
