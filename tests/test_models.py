@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
-from ledgerhound.models import anomalies, flags, outcomes, peers
+from ledgerhound.errors import NotConverged
+from ledgerhound.models import anomalies, convergence, flags, outcomes, peers
 from ledgerhound.queries import learning, risk_sql
 from ledgerhound.sources.dataset import load
 from tests.builders import frame, ledger, read_rows, transfer
