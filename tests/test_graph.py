@@ -224,6 +224,21 @@ def test_an_estimate_near_its_threshold_is_refined_until_exact(tangled):
     assert values(tangled, refined) == pytest.approx(exact, rel=1e-9)
 
 
+def test_an_estimate_over_long_routes_draws_enough_sources_at_once(spark, monkeypatch):
+    links = [*(("hub", f"v{number}") for number in range(9_000)), *pairwise(["hub", *"abcde"])]
+    batches, dependencies = [], routes.Routes.dependencies
+
+    def recorded(*arguments):
+        batches.append(dependencies(*arguments))
+        return batches[-1]
+
+    monkeypatch.setattr(routes.Routes, "dependencies", recorded)
+    graph = index_graph(edges(spark, {pair[::way]: 1 for pair in links for way in (1, -1)}))
+    found = values(graph, brandes.betweenness_estimate(graph))
+    assert found["a"] == pytest.approx(2 * 4 * 9_001 / (9_005 * 9_004), rel=1e-9)
+    assert len(batches) == 1
+
+
 def assert_good_communities(found: list[tuple], graph: dict) -> None:
     members = defaultdict(list)
     for account, community, _ in found:
